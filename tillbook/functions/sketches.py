@@ -1,0 +1,17 @@
+"""Aggregates that trade a little accuracy for a fixed, small amount of state."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# 2^15 HyperLogLog registers: a standard error of about 0.6% for at most 32 KB per group.
+_LOG2_REGISTERS = 15
+
+
+def approx_distinct(value: Column) -> Column:
+    """Aggregate: an estimate of the number of distinct non-null values, of any type.
+
+    `approx_count_distinct` needs thousands of buffer columns for this accuracy, which is slow.
+    Values are hashed first because the sketch accepts few types and ignores empty text.
+    """
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _LOG2_REGISTERS))

@@ -1,0 +1,24 @@
+"""Replacing rows by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import join_per_key
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+    """For each key, the one row with the greatest `by`.
+
+    Spark applies this filter on every input partition before the shuffle, so a key that fills the
+    table sends only one row from each.
+    """
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(by))
+    numbered = rows.withColumn("_age", F.row_number().over(newest_first))
+    return numbered.where(F.col("_age") == 1).drop("_age")
+
+
+def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`changes`, plus the stored rows whose key is not among them. Null is a key like any other."""
+    return join_per_key(stored, changes.select(*key), key, "left_anti").unionByName(changes)

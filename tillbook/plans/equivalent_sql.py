@@ -1,0 +1,16 @@
+"""The plain SQL statement of what a query returns.
+
+Where SQL can say it, the statement lies beside the query as `sql/<query name>.sql`. It is written
+for DuckDB, over views named after the tables, and the tests compare the query with it.
+"""
+
+import inspect
+from collections.abc import Callable
+from importlib import resources
+
+
+def equivalent_sql(query: Callable) -> str | None:
+    """The query's SQL statement, or None if it has none."""
+    package = inspect.getmodule(query).__package__
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -1,0 +1,78 @@
+"""Sharing one large CSV file among many tasks although its fields may hold line breaks.
+
+Spark gives such a file to a single task, because a reader that starts in the middle cannot tell
+whether it is inside a quoted field. Counting tells: a line with an odd number of double quotes
+opens or closes a record of several lines, so a line continues a record exactly if an odd number
+of such lines stand before it.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_ENDS_INSIDE_QUOTED_FIELD = r'^(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+
+
+def position_columns() -> list[Column]:
+    """The file, block and place of a row that is being read; places rise within a block."""
+    return [
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    ]
+
+
+def join_lines(text_scan: DataFrame, charset: str) -> DataFrame:
+    """Turn a scan of text lines into the non-empty CSV records: file, block, place and record.
+
+    A lone double quote in an unquoted field would throw the count off, so it fails the read.
+    """
+    lines = _count_odd_lines(
+        text_scan.select(
+            *position_columns(), F.decode(F.col("value").cast("binary"), charset).alias("record")
+        )
+    )
+    odd, continues = F.col("odd") == 1, F.col("odd_before") % 2 == 1
+    stray_quote = odd & ~continues & ~F.col("record").rlike(_ENDS_INSIDE_QUOTED_FIELD)
+    failure = F.raise_error(F.concat(F.lit("Double quote in an unquoted field of "), "file"))
+    line = F.when(stray_quote, failure).otherwise(F.struct("block", "place", "record"))
+
+    one_line_records = lines.where(~odd & ~continues).select("file", "block", "place", "record")
+    longer_records = (
+        lines.where(odd | continues)
+        .groupBy("file", F.shiftright("odd_before", 1))
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .select(
+            "file",
+            F.col("lines")[0]["block"],
+            F.col("lines")[0]["place"],
+            F.array_join("lines.record", "\n"),
+        )
+    )
+    return (
+        one_line_records.union(longer_records)
+        .withColumn("record", F.rtrim("record", F.lit("\r")))
+        .where(F.col("record") != "")
+    )
+
+
+def _count_odd_lines(lines: DataFrame) -> DataFrame:
+    """Add `odd`, 1 for an odd number of quotes, and `odd_before`, its sum over earlier lines.
+
+    Places are renumbered from 1 within each block.
+    """
+    n_quotes = F.octet_length("record") - F.octet_length(F.replace("record", F.lit('"')))
+    lines = lines.withColumn("odd", n_quotes % 2)
+
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("odd").alias("odd"))
+        .select("file", "block", (F.sum("odd").over(in_file) - F.col("odd")).alias("odd_before"))
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    return lines.join(blocks, ["file", "block"]).withColumns(
+        {
+            "odd_before": F.col("odd_before") + F.sum("odd").over(in_block) - F.col("odd"),
+            "place": F.row_number().over(in_block).cast("bigint"),
+        }
+    )
