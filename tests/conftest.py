@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folders of sample tables."""
+"""One Spark session for all tests, and the folders of tables that they run on."""
 
 import os
 from collections.abc import Iterator
@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests import made_up_tables
+from tillbook.session import session_builder
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tillbook-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
@@ -26,10 +28,24 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_dir() -> str:
+    """The sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables full of nulls, ties, repeats and conflicts."""
+    return made_up_tables.write_folder(tmp_path_factory.mktemp("awkward"), made_up_tables.awkward())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows."""
+    return made_up_tables.write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,12 +1,16 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tests.made_up_tables import to_arrow
 
 _SPARK_TYPES = {"VARCHAR": "string"}
 
@@ -14,6 +18,12 @@ _SPARK_TYPES = {"VARCHAR": "string"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def frame(spark: SparkSession, schema: StructType | str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of the given rows, which needs no Python worker to read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(to_arrow(rows, schema), schema)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -49,7 +59,7 @@ def in_order(result: DataFrame) -> list[tuple]:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan once the result is computed and adaptive execution has had its say."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -69,6 +79,13 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), (got, wanted)
 
 
+def failures_of(checks: Mapping[str, Callable[[], None]]) -> dict[str, BaseException | None]:
+    """Run checks side by side, which small Spark jobs leave room for, and give each one's error."""
+    with ThreadPoolExecutor(6) as pool:
+        running = {name: pool.submit(check) for name, check in checks.items()}
+    return {name: future.exception() for name, future in running.items()}
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for the statement."""
     expected = sql_over(data_dir).sql(sql)

@@ -1,27 +1,50 @@
-"""Expressions that work on columns of any name and type."""
+"""Expressions that work on columns of any name and type.
+
+An expression that is repeated for every column of a table is written as SQL text, here and
+elsewhere: it then takes one call into the JVM to build, rather than dozens per column.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark's functions take it, even if it holds dots, as CSV headers may."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks as CSV headers may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
+
+
+def sql_string(text: str) -> str:
+    """Any text as a SQL literal. Dollars are escaped too, or Spark would expand `${...}`."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def sql_column(name: str) -> str:
+    """SQL for the column of exactly this name."""
+    return f"IDENTIFIER({sql_string(quoted(name))})"
 
 
-def row_text(*values: Column) -> Column:
-    """One string for several values, equal for two rows only if every value is.
+def row_text(names: Sequence[str]) -> Column:
+    """One string for the named columns, equal for two rows only if every value is.
 
     Each value is prefixed with its length, so neither a null nor a separator inside a value can
     shift the others.
     """
-    texts = [value.cast("string") for value in values]
-    return F.concat(*(F.concat_ws(":", F.octet_length(text), text, F.lit(";")) for text in texts))
+    texts = [f"string({sql_column(name)})" for name in names]
+    parts = ", ".join(f"string(octet_length({text})), {text}, ';'" for text in texts)
+    return F.expr(f"concat_ws(':', {parts})")
 
 
-def fingerprint(*values: Column) -> Column:
-    """A 32-byte SHA-256 digest that stands in for long values in a shuffle or a state store."""
-    return F.unhex(F.sha2(row_text(*values), 256))
+def fingerprint(names: Sequence[str]) -> Column:
+    """A 32-byte SHA-256 digest that stands in for the named columns in a shuffle or in state."""
+    return F.unhex(F.sha2(row_text(names), 256))
 
 
 def seeded_integer(key: Column, low: int, high: int, seed: int) -> Column:

@@ -1,12 +1,11 @@
-"""A first look at a table. Each profile is one aggregation, however many columns there are."""
+"""A first look at a table. Each profile is one pass over it, however many columns there are."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from tillbook.functions.columns import column, fingerprint
+from tillbook.functions.columns import column, fingerprint, quoted
 from tillbook.functions.parsing import is_bigint, is_number
 from tillbook.functions.sketches import approx_distinct
 
@@ -18,72 +17,67 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 
 def column_info(rows: DataFrame) -> DataFrame:
-    """For each column, its data_type, its number of non_null cells and the table's n_rows."""
-    return _per_column(
-        rows,
-        data_type=lambda field: F.lit(field.dataType.simpleString()),
-        non_null=lambda field: F.count_if(~_is_missing(field)),
-        n_rows=lambda field: F.count("*"),
-    )
+    """For each column, its data_type, its number of non_null cells and the table's n_rows.
+
+    In a floating-point column, NaN counts as null.
+    """
+    filled = [
+        F.count_if(~F.isnan(quoted(name)) & F.isnotnull(quoted(name)))
+        if data_type in ("float", "double")
+        else F.count(quoted(name))
+        for name, data_type in rows.dtypes
+    ]
+    data_types = [F.lit(data_type) for _, data_type in rows.dtypes]
+    n_rows = [F.count("*")] * len(filled)
+    return _per_column(rows, data_type=data_types, non_null=filled, n_rows=n_rows)
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
-    """For each column, n_null: its nulls, and in a floating-point column also its NaNs."""
-    return _per_column(rows, n_null=_count_missing)
+    """For each column, n_null: the cells that `column_info` does not count as filled."""
+    return column_info(rows).selectExpr("column_name", "n_rows - non_null AS n_null")
 
 
-def text_profile(rows: DataFrame) -> DataFrame:
-    """For each text column, its column_position, the data_type that all values allow, and n_null.
+def infer_types(text_rows: DataFrame) -> DataFrame:
+    """For each text column: column_position, column_name, and the data_type that all values allow.
 
     The type is bigint, double or string. A column without any value is a double.
     """
-    return _per_column(
-        rows,
-        column_position=lambda field: F.lit(rows.columns.index(field.name) + 1).cast("bigint"),
-        data_type=_narrowest_type,
-        n_null=_count_missing,
+    names, text = F.lit(text_rows.columns), F.col("text")
+    breadth = F.when(is_bigint(text), 0).when(is_number(text), 1).when(text.isNotNull(), 2)
+    cells = text_rows.select(F.posexplode(F.array("*")).alias("index", "text"))
+    every_column = text_rows.sparkSession.range(len(text_rows.columns), numPartitions=1)
+    widest = F.max("breadth")
+    return (
+        cells.select("index", breadth.alias("breadth"))
+        .unionByName(every_column.toDF("index"), allowMissingColumns=True)
+        .groupBy("index")
+        .agg(F.when(widest == 2, "string").when(widest == 0, "bigint").alias("data_type"))
+        .select(
+            (F.col("index") + 1).alias("column_position"),
+            F.get(names, "index").alias("column_name"),
+            F.coalesce("data_type", F.lit("double")).alias("data_type"),
+        )
     )
 
 
 def approx_distinct_profile(rows: DataFrame) -> DataFrame:
     """For each column, its exact non_null count and an estimate of its distinct values."""
+    values = [column(name) for name in rows.columns]
     return _per_column(
         rows,
-        non_null=lambda field: F.count(column(field.name)),
-        approx_distinct=lambda field: approx_distinct(column(field.name)),
+        non_null=[F.count(value) for value in values],
+        approx_distinct=[approx_distinct(value) for value in values],
     )
 
 
 def duplicate_count(rows: DataFrame) -> DataFrame:
     """One row: n_duplicates, the rows that copy another in every column. Null equals null."""
-    copies = rows.groupBy(fingerprint(*map(column, rows.columns))).count()
+    copies = rows.groupBy(fingerprint(rows.columns)).count()
     return copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n_duplicates"))
 
 
-def _per_column(rows: DataFrame, **figures: Callable[[StructField], Column]) -> DataFrame:
-    """One row per column of `rows`: its column_name and the given aggregates of it."""
-    profiles = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *(figure(field).alias(name) for name, figure in figures.items()),
-        )
-        for field in rows.schema
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-
-
-def _is_missing(field: StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
-
-
-def _count_missing(field: StructField) -> Column:
-    return F.count_if(_is_missing(field))
-
-
-def _narrowest_type(field: StructField) -> Column:
-    text = column(field.name)
-    breadth = F.max(F.when(is_bigint(text), 0).when(is_number(text), 1).when(text.isNotNull(), 2))
-    return F.when(breadth == 2, "string").when(breadth == 0, "bigint").otherwise("double")
+def _per_column(rows: DataFrame, **figures: Sequence[Column]) -> DataFrame:
+    """One row per column of `rows`: its column_name, and its entry in each list of aggregates."""
+    lists = [F.array(*aggregates).alias(name) for name, aggregates in figures.items()]
+    totals = rows.agg(F.lit(rows.columns).alias("column_name"), *lists)
+    return totals.select(F.inline(F.arrays_zip(*totals.columns)))

@@ -6,13 +6,15 @@ the violations as (rule, key_value, n_rows); no rows means that the rule holds.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tillbook.functions.columns import column, sql_column
+
+_VIOLATION = ("rule", "key_value", "n_rows")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -59,18 +61,22 @@ class TableSpec:
         """The parent table of each foreign key column."""
         return {field.name: field.references for field in self.fields if field.references}
 
-    def null_faults(self) -> dict[str, Column]:
-        """For each required column, the condition that a row lacks it."""
-        return {field.name: F.col(field.name).isNull() for field in self.fields if field.required}
+    def rule_name(self, name: str) -> str:
+        """How reports refer to a rule on column `name`."""
+        return f"{self.name}.{name}"
 
-    def check_faults(self) -> dict[str, Column]:
-        """For each checked column, the condition that a row fails the check."""
-        return {f.name: F.expr(f.check).eqNullSafe(False) for f in self.fields if f.check}
+    def null_faults(self) -> dict[str, str]:
+        """For each required column, the SQL condition that a row lacks it."""
+        return {f.name: f"{sql_column(f.name)} IS NULL" for f in self.fields if f.required}
 
+    def check_faults(self) -> dict[str, str]:
+        """For each checked column, the SQL condition that a row fails the check."""
+        return {f.name: f"({f.check}) IS FALSE" for f in self.fields if f.check}
 
-def any_fault(faults: Mapping[str, Column]) -> Column:
+
+def any_fault(faults: Mapping[str, str]) -> Column:
     """The condition that a row has at least one of the faults."""
-    return reduce(or_, faults.values(), F.lit(False))
+    return F.expr(" OR ".join(faults.values()) or "false")
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, omitted: str | None = None) -> DataFrame:
@@ -78,13 +84,16 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, omitted: str | None = None)
 
     A column is omitted if `rows` lacks it, or in the rows where the flag column `omitted` is true.
     """
+
+    def default(field: Field) -> Column:
+        return F.lit(field.default).cast(field.data_type)
+
     filled = {}
     for field in spec.fields:
-        default = F.lit(field.default).cast(field.data_type)
         if field.name not in rows.columns:
-            filled[field.name] = default
+            filled[field.name] = default(field)
         elif omitted and field.default is not None:
-            filled[field.name] = F.when(F.col(omitted), default).otherwise(F.col(field.name))
+            filled[field.name] = F.when(column(omitted), default(field)).otherwise(column(field.name))
     return rows.withColumns(filled)
 
 
@@ -119,27 +128,22 @@ def check_foreign_key(rows: DataFrame, spec: TableSpec, name: str, parent: DataF
         values.groupBy(name)
         .agg(F.count("*").alias("n_rows"), F.bool_or("is_parent").alias("exists"))
         .where(~F.col("exists"))
-        .select(_rule(spec, name), F.col(name).alias("key_value"), "n_rows")
+        .select(F.lit(spec.rule_name(name)), name, "n_rows")
+        .toDF(*_VIOLATION)
     )
 
 
-def _rule(spec: TableSpec, name: str) -> Column:
-    return F.lit(f"{spec.name}.{name}").alias("rule")
-
-
 def _count_values(rows: DataFrame, spec: TableSpec, name: str) -> DataFrame:
-    counts = rows.groupBy(F.col(name).alias("key_value")).agg(F.count("*").alias("n_rows"))
-    return counts.select(_rule(spec, name), "key_value", "n_rows")
+    counts = rows.groupBy(name).count()
+    return counts.select(F.lit(spec.rule_name(name)), "*").toDF(*_VIOLATION)
 
 
-def _count_faults(rows: DataFrame, spec: TableSpec, faults: Mapping[str, Column]) -> DataFrame:
-    broken = F.array(*(F.when(fault, _rule(spec, name)) for name, fault in faults.items()))
+def _count_faults(rows: DataFrame, spec: TableSpec, faults: Mapping[str, str]) -> DataFrame:
+    broken = [F.when(F.expr(fault), spec.rule_name(name)) for name, fault in faults.items()]
     return (
         rows.where(any_fault(faults))
-        .select(
-            F.explode(broken.cast("array<string>")).alias("rule"),
-            F.col(spec.primary_key).alias("key_value"),
-        )
+        .select(F.explode(F.array(*broken).cast("array<string>")), spec.primary_key)
+        .toDF("rule", "key_value")
         .where(F.col("rule").isNotNull())
         .groupBy("rule", "key_value")
         .agg(F.count("*").alias("n_rows"))

@@ -56,7 +56,7 @@ def parse_prices(listings: DataFrame) -> DataFrame:
 
 def with_amounts(listings: DataFrame, position: str | None = None, seed: int = SEED) -> DataFrame:
     """Parse the prices, and add a drawn quantity and the total_amount that it costs."""
-    key = column(position) if position else row_text(*map(column, listings.columns))
+    key = column(position) if position else row_text(listings.columns)
     priced = parse_prices(listings.withColumn("quantity", draw_quantity(key, seed)))
     return priced.withColumn("total_amount", line_amount(F.col("final_price"), F.col("quantity")))
 
@@ -74,7 +74,7 @@ def top_rated(listings: DataFrame, above: float = TOP_RATING) -> DataFrame:
 
 def count_duplicates(listings: DataFrame) -> DataFrame:
     """One row: the copies beyond the first, as sent (n_raw_duplicates) and once repaired."""
-    identity = fingerprint(*map(column, listings.columns))
+    identity = fingerprint(listings.columns)
     repaired = repair(listings.withColumn("_as_sent", identity), position="_as_sent")
     variants = repaired.groupBy(identity.alias("_repaired"), "_as_sent").count()
     n_rows = F.coalesce(F.sum("count"), F.lit(0))
@@ -89,7 +89,7 @@ def summarize_categories(listings: DataFrame) -> DataFrame:
 
     The long texts only serve to tell listings apart, so a digest goes through the shuffle for them.
     """
-    identity = fingerprint(*map(column, listings.columns))
+    identity = fingerprint(listings.columns)
     distinct = repair(listings).select("category", "final_price", "rating", identity).distinct()
     return (
         parse_prices(distinct)

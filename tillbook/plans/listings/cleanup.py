@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.concurrency import run_concurrently
-from tillbook.operators.profiling import table_shape, text_profile
+from tillbook.operators.profiling import infer_types, null_counts, table_shape
 from tillbook.plans.listings.cleaning import SEED, clean_listings, count_duplicates
 from tillbook.sources import files
 from tillbook.sources.csv import scan_csv, write_csv
@@ -25,7 +25,8 @@ def clean_export(
 
     The files may have any columns besides final_price and rating, unless `header` prescribes them.
     `output_dir` gets the `cleaned` CSV folder, the `quarantine` of records with too many fields,
-    and the input's `profile`: its shape, columns and duplicates. A rerun replaces all three.
+    and the input's `profile`: its shape, types, missing values and duplicates. A rerun replaces
+    all three.
     """
     files.require_outside(spark, csv_dir, output_dir)
     output, profile = TableFolder(spark, output_dir), TableFolder(spark, f"{output_dir}/profile")
@@ -37,7 +38,8 @@ def clean_export(
             "cleaned": partial(write_csv, cleaned, f"{output_dir}/cleaned"),
             "quarantine": partial(output.replace, "quarantine", scan.rejected),
             "shape": partial(profile.replace, "shape", table_shape(listings)),
-            "columns": partial(profile.replace, "columns", text_profile(listings)),
+            "types": partial(profile.replace, "types", infer_types(listings)),
+            "missing": partial(profile.replace, "missing", null_counts(listings)),
             "duplicates": partial(profile.replace, "duplicates", count_duplicates(listings)),
         }
         return run_concurrently(spark, writes)["cleaned"]

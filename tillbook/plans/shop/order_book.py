@@ -100,10 +100,17 @@ class OrderBook:
 
 
 def place_waiting_orders(
-    spark: SparkSession, shop_dir: str, book_dir: str, run_date: date | None = None
+    spark: SparkSession,
+    shop_dir: str,
+    book_dir: str,
+    run_date: date | None = None,
+    batches_dir: str | None = None,
 ) -> OrderBook:
-    """Place the batches that wait in a shop folder, and confirm that accepted orders are stored."""
-    batches = OrderBatches.read(spark, shop_dir)
+    """Place the waiting batches, and confirm that the accepted orders can be read back by key.
+
+    The batches wait in `batches_dir`, by default beside the opening tables in `shop_dir`.
+    """
+    batches = OrderBatches.read(spark, batches_dir or shop_dir)
     book = OrderBook.open(read_shop(spark, shop_dir), book_dir).place(batches, run_date)
     if n_missing := book.read_back(batches).where(F.col("status").isNull()).count():
         raise ValueError(

@@ -1,7 +1,8 @@
-"""CSV exports with a header line, read and written without loss.
+"""Reading and writing CSV exports that have a header line.
 
 Commas separate fields. Double quotes may enclose a field, which can then hold commas and line
-breaks, and are doubled inside it. A backslash is plain text and nothing is trimmed.
+breaks, and are doubled inside it. A backslash is plain text and nothing is trimmed. In a file
+whose lines end in CRLF, a CRLF inside a field is read as a line feed.
 """
 
 from collections.abc import Collection, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.columns import column
+from tillbook.functions.columns import sql_column, sql_string
 from tillbook.sources import large_csv
 from tillbook.sources.encodings import TextEncoding
 
@@ -87,20 +88,22 @@ def scan_csv(
     names = [text.name_as_read(name) for name in header]
     records = _parse_records(spark, path, names, text, large_file_bytes)
 
-    fields = [column(name) for name in names]
-    is_header = F.array(*fields) == F.lit(names)
-    too_long = F.coalesce(_count_fields(F.col(_IRREGULAR), fields[0]) > len(names), F.lit(False))
-    values = [
-        F.when(~field.isin("", *missing_tokens), text.decode(field)).alias(name)
-        for field, name in zip(fields, header)
-    ]
+    fields = [sql_column(name) for name in names]
+    missing = ", ".join(map(sql_string, ["", *missing_tokens]))
+    values = {
+        name: f"if({field} IN ({missing}), NULL, {text.decode_sql(field)})"
+        for name, field in zip(header, fields)
+    }
     if position_column:
-        values.append(F.col("_position").alias(position_column))
+        values[position_column] = "_position"
+    is_header = F.expr(f"array({', '.join(fields)}) = array({', '.join(map(sql_string, names))})")
+    n_fields = _count_fields(F.col(_IRREGULAR), first_field=F.expr(fields[0]))
+    too_long = F.coalesce(n_fields > len(names), F.lit(False))
     return CsvScan(
-        rows=records.where(~too_long & ~is_header).select(*values),
+        rows=records.where(~too_long & ~is_header).selectExpr(*values.values()).toDF(*values),
         rejected=records.where(too_long).select(
             "_position.file",
-            text.decode(F.col(_IRREGULAR)).alias("record"),
+            F.expr(text.decode_sql(_IRREGULAR)).alias("record"),
             F.lit("too_many_fields").alias("reason"),
         ),
     )

@@ -6,8 +6,7 @@ which the two differ are translated afterwards. The session's settings stay as t
 
 import codecs
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillbook.functions.columns import sql_string
 
 
 class TextEncoding:
@@ -18,13 +17,13 @@ class TextEncoding:
         self.charset = "utf-8" if self.name == "utf-8" else "iso-8859-1"
         self._corrections = {} if self.name == "utf-8" else _differences_from_latin_1(name)
 
-    def decode(self, text: Column) -> Column:
-        """The true text of a column that Spark has read in `charset`."""
+    def decode_sql(self, text: str) -> str:
+        """SQL for the true text of a column, given as SQL, that Spark has read in `charset`."""
         if not self._corrections:
             return text
         wrong, right = "".join(self._corrections), "".join(self._corrections.values())
-        is_ascii = F.octet_length(text) == F.length(text)
-        return F.when(is_ascii, text).otherwise(F.translate(text, wrong, right))
+        is_ascii = f"octet_length({text}) = length({text})"
+        return f"if({is_ascii}, {text}, translate({text}, {sql_string(wrong)}, {sql_string(right)}))"
 
     def decode_name(self, name: str) -> str:
         """The true text of a column name that Spark has read in `charset`."""

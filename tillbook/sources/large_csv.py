@@ -48,11 +48,10 @@ def join_lines(text_scan: DataFrame, charset: str) -> DataFrame:
             F.array_join("lines.record", "\n"),
         )
     )
-    return (
-        one_line_records.union(longer_records)
-        .withColumn("record", F.rtrim("record", F.lit("\r")))
-        .where(F.col("record") != "")
-    )
+    record = F.col("record")
+    without_cr = F.when(record.endswith("\r"), F.regexp_replace(record, r"\r(?=\n|\z)", ""))
+    records = one_line_records.union(longer_records)
+    return records.withColumn("record", without_cr.otherwise(record)).where(record != "")
 
 
 def _count_odd_lines(lines: DataFrame) -> DataFrame:

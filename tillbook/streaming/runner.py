@@ -61,7 +61,7 @@ def drop_seen_rows(stream: DataFrame, keep: list[str] | None = None) -> DataFram
             digests = batch["_digest"]
             yield batch.take(pc.index_in(pc.unique(digests), digests))
 
-    digest = fingerprint(*map(column, stream.columns)).alias("_digest")
+    digest = fingerprint(stream.columns).alias("_digest")
     rows = stream.select(*map(column, keep or stream.columns), digest)
     return rows.mapInArrow(first_copies, rows.schema).dropDuplicates(["_digest"]).drop("_digest")
 
