@@ -31,9 +31,9 @@ from tillbook.sources.scratch import materialize
 REPLAY_LIMIT = 500_000
 
 
-def resource_name(key: str) -> Column:
-    """Name the `resource` that a value of column `key` stands for, apart from other columns'."""
-    return F.concat(F.lit(f"{key}:"), F.col(key).cast("string")).alias("resource")
+def resource_name(kind: Column, value: Column) -> Column:
+    """The `resource` that a value stands for, told apart from equal values of another kind."""
+    return F.concat_ws(":", kind, value.cast("string")).alias("resource")
 
 
 def refused_requests(

@@ -9,6 +9,7 @@ from tillbook.operators.admission import REPLAY_LIMIT, refused_requests, resourc
 from tillbook.operators.joins import flag_matches, join_per_key
 from tillbook.operators.rules import TableSpec, any_fault
 from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import no_rows
 
 
 def judge_inserts(
@@ -32,28 +33,17 @@ def judge_inserts(
         stored: The rows that the table already holds.
         parents: The tables that the spec's foreign keys refer to, by name.
     """
+    if stored is None:
+        stored = no_rows(rows.sparkSession, spec.schema)
     screened = materialize(_screen(rows, spec, turn, stored, parents or {}), f"{spec.name}-keys")
     if len(spec.keys) > 1:
         screened = _drop_outbid(screened, spec, turn, replay_limit)
-
-    reason = F.when(F.col("_fault").isNotNull(), F.col("_fault"))
-    judged = screened
-    for key in spec.keys:
-        judged = join_per_key(judged, _first_holders(screened, key, turn), key, "left")
-        is_taken = F.col(f"_stored_{key}") | (F.col(f"_holder_{key}") < F.col(turn))
-        reason = reason.when(is_taken, "primary_key" if key == spec.primary_key else "unique")
-    reason = reason.when(F.col("_orphan"), "foreign_key")
-
-    refusals = judged.select(turn, reason.alias("reason")).where(F.col("reason").isNotNull())
-    return rows.join(materialize(refusals, f"{spec.name}-refusals"), turn, "left")
+    refusals = materialize(_refusals(screened, spec, turn), f"{spec.name}-refusals")
+    return rows.join(refusals, turn, "left")
 
 
 def _screen(
-    rows: DataFrame,
-    spec: TableSpec,
-    turn: str,
-    stored: DataFrame | None,
-    parents: Mapping[str, DataFrame],
+    rows: DataFrame, spec: TableSpec, turn: str, stored: DataFrame, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Each row's keys and the faults that do not depend on the other inserts.
 
@@ -66,17 +56,15 @@ def _screen(
 
     for name, parent in spec.references.items():
         rows = flag_matches(rows, parents[parent], name, "_known")
-        is_orphan = F.col(name).isNotNull() & ~F.col("_known")
+        is_orphan = F.isnotnull(name) & ~F.col("_known")
         rows = rows.withColumn("_orphan", F.col("_orphan") | is_orphan).drop("_known")
 
-    is_contender = F.col("_fault").isNull() & ~F.col("_orphan")
+    is_contender = F.isnull("_fault") & ~F.col("_orphan")
     for key in spec.keys:
-        flag = f"_stored_{key}"
-        if stored is None:
-            rows = rows.withColumn(flag, F.lit(False))
-        else:
-            rows = flag_matches(rows, stored, key, flag)
-        is_contender &= ~F.col(flag)
+        # Of the stored rows' rules, only the primary key is taken on trust.
+        taken = stored if key == spec.primary_key else stored.select(key).distinct()
+        rows = flag_matches(rows, taken, key, f"_stored_{key}")
+        is_contender &= ~F.col(f"_stored_{key}")
     return rows.withColumn("_contender", is_contender)
 
 
@@ -86,16 +74,22 @@ def _drop_outbid(screened: DataFrame, spec: TableSpec, turn: str, replay_limit:
     With one key the first contender wins. With several, a row that loses one key frees its others
     for later rows, and such effects run in chains.
     """
-    claims = screened.where("_contender").select(
-        F.col(turn).alias("request"),
-        F.explode(F.array(*map(resource_name, spec.keys))).alias("resource"),
-        F.lit(1).alias("amount"),
-    )
-    refused = refused_requests(claims, replay_limit=replay_limit)
-    outbid = refused.select(F.col("request").alias(turn), F.lit(True).alias("_outbid"))
-    return screened.join(outbid, turn, "left").withColumn(
-        "_contender", F.col("_contender") & F.col("_outbid").isNull()
-    )
+    resources = [resource_name(F.lit(key), F.col(key)) for key in spec.keys]
+    claims = screened.where("_contender").select(turn, F.explode(F.array(*resources)), F.lit(1))
+    outbid = refused_requests(claims.toDF("request", "resource", "amount"), None, replay_limit)
+    flagged = flag_matches(screened, outbid.toDF(turn), turn, "_outbid")
+    return flagged.withColumn("_contender", F.col("_contender") & ~F.col("_outbid"))
+
+
+def _refusals(screened: DataFrame, spec: TableSpec, turn: str) -> DataFrame:
+    """The turn and the reason of every refused row."""
+    judged, reason = screened, F.when(F.isnotnull("_fault"), F.col("_fault"))
+    for key in spec.keys:
+        judged = join_per_key(judged, _first_holders(screened, key, turn), key, "left")
+        is_taken = F.col(f"_stored_{key}") | (F.col(f"_holder_{key}") < F.col(turn))
+        reason = reason.when(is_taken, "primary_key" if key == spec.primary_key else "unique")
+    reason = reason.when(F.col("_orphan"), "foreign_key")
+    return judged.select(turn, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def _first_holders(screened: DataFrame, key: str, turn: str) -> DataFrame:

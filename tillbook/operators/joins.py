@@ -49,9 +49,9 @@ def full_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add `flag`, true where a row of `other` has the same non-null `key` and otherwise false."""
-    found = other.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
-    return join_per_key(rows, found, key, "left").withColumn(flag, F.col(flag).isNotNull())
+    """Add `flag`: whether the row's non-null `key` is in `other`, which has each key only once."""
+    found = other.where(F.isnotnull(key)).select(key).withColumn(flag, F.lit(True))
+    return join_per_key(rows, found, key, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def _add_childless(

@@ -17,6 +17,9 @@ SortKey = Column | str
 
 _SLICE = "_slice"
 
+# `monotonically_increasing_id` counts each partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
+
 
 def top_k(rows: DataFrame, order_by: Sequence[SortKey], k: int) -> DataFrame:
     """The first `k` rows in the given order. Each task passes on only its own first `k`."""
@@ -67,7 +70,14 @@ def with_row_numbers(
     rows: DataFrame, name: str, order_by: Sequence[SortKey], per: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each `per` group, or of the whole table, from 1 in the given order."""
-    return with_running_totals(rows, order_by, {name: F.lit(1)}, per)
+    ones = {name: F.lit(1)}
+    if per:
+        return with_running_totals(rows, order_by, ones, per)
+    # Without groups, a row's place in its sorted slice is its number, which saves a shuffle.
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    numbered = _cut(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, place)
+    sliced = materialize(numbered, "slices")
+    return _add_carried_totals(sliced, sliced, ones, per)
 
 
 def with_running_totals(
@@ -81,34 +91,34 @@ def with_running_totals(
     Sums start afresh in each `per` group and count null as zero. Rows that tie in `order_by` are
     taken in any order and share a task, so include a column that tells most rows apart.
     """
-    # Spark draws the slices' limits from a sample. Storing the slices fixes them, so that both
-    # reads below, and any retried task, see the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*per, *order_by).withColumn(_SLICE, F.spark_partition_id()),
-        "slices",
-    )
     totals = {name: F.coalesce(value, F.lit(0)) for name, value in totals.items()}
+    sliced = materialize(_cut(rows, [*per, *order_by]), "slices")
     so_far = (
         Window.partitionBy(_SLICE, *per)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-    # At most one row per slice is broadcast, whatever the number of rows and groups.
-    carried = F.broadcast(_carried_totals(sliced, totals, per))
-    return (
-        join_per_key(local, carried, [_SLICE, *per], "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in totals}
-        )
-        .drop(_SLICE, "_carried")
-    )
+    return _add_carried_totals(local, sliced, totals, per)
+
 
+def _cut(rows: DataFrame, order_by: Sequence[SortKey]) -> DataFrame:
+    """Add each row's slice number.
 
-def _carried_totals(
-    sliced: DataFrame, totals: Mapping[str, Column], per: Sequence[str]
+    Spark draws the slices' limits from a sample, anew for every read. Materialize the result, so
+    that all reads and retried tasks see the same slices.
+    """
+    return rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _add_carried_totals(
+    local: DataFrame, sliced: DataFrame, totals: Mapping[str, Column], per: Sequence[str]
 ) -> DataFrame:
-    """What each slice takes over: the totals so far of the group that ends the slice before it."""
+    """Raise the totals in `local`, which start afresh in each slice, by those of earlier slices.
+
+    Only the group that ends a slice can go on in the next. So one row per slice is carried, and
+    broadcast, whatever the number of rows and groups.
+    """
     endings = sliced.groupBy(_SLICE, *per).agg(
         *(F.sum(value).alias(name) for name, value in totals.items())
     )
@@ -116,8 +126,11 @@ def _carried_totals(
         last_group = F.max(F.struct(*per, *totals)).alias("_last")
         endings = endings.groupBy(_SLICE).agg(last_group).select(_SLICE, "_last.*")
     so_far = Window.partitionBy(*per).orderBy(_SLICE)
-    return endings.select(
+    carried = endings.select(
         (F.col(_SLICE) + 1).alias(_SLICE),
         *per,
         F.struct(*(F.sum(name).over(so_far).alias(name) for name in totals)).alias("_carried"),
     )
+    raised = {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in totals}
+    joined = join_per_key(local, F.broadcast(carried), [_SLICE, *per], "left")
+    return joined.withColumns(raised).drop(_SLICE, "_carried")

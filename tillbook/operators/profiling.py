@@ -43,7 +43,7 @@ def infer_types(text_rows: DataFrame) -> DataFrame:
     The type is bigint, double or string. A column without any value is a double.
     """
     names, text = F.lit(text_rows.columns), F.col("text")
-    breadth = F.when(is_bigint(text), 0).when(is_number(text), 1).when(text.isNotNull(), 2)
+    breadth = F.when(~is_number(text), 2).when(is_bigint(text), 0).when(text.isNotNull(), 1)
     cells = text_rows.select(F.posexplode(F.array("*")).alias("index", "text"))
     every_column = text_rows.sparkSession.range(len(text_rows.columns), numPartitions=1)
     widest = F.max("breadth")

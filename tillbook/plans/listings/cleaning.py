@@ -69,7 +69,7 @@ def clean_listings(listings: DataFrame, position: str | None = None, seed: int =
 
 def top_rated(listings: DataFrame, above: float = TOP_RATING) -> DataFrame:
     """The distinct repaired listings that are rated strictly higher than `above`."""
-    return repair(listings).where(F.col("rating") > above).distinct()
+    return drop_duplicate_rows(repair(listings).where(F.col("rating") > above))
 
 
 def count_duplicates(listings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import mean, ratio
 from tillbook.functions.sketches import approx_distinct
 from tillbook.operators.averages import exceeds_mean
+from tillbook.operators.cleaning import drop_duplicate_rows
 from tillbook.operators.joins import join_per_key
 from tillbook.plans.sales.customers import ID, customer_figures, identified
 
@@ -20,7 +21,7 @@ _FLAT_SLOPE = -0.000001
 def category_summary(export: DataFrame) -> DataFrame:
     """Sales, profit and distinct orders per category."""
     return (
-        export.distinct()
+        drop_duplicate_rows(export)
         .groupBy("category")
         .agg(
             F.sum("sales").alias("total_sales"),
@@ -32,7 +33,7 @@ def category_summary(export: DataFrame) -> DataFrame:
 
 def above_average_by_category(export: DataFrame) -> DataFrame:
     """Per category, the number and the sales of the lines above the mean of all lines."""
-    rows = export.distinct()
+    rows = drop_duplicate_rows(export)
     return (
         rows.where(exceeds_mean(rows, "sales"))
         .groupBy("category")
@@ -43,7 +44,7 @@ def above_average_by_category(export: DataFrame) -> DataFrame:
 def regional_margin(export: DataFrame) -> DataFrame:
     """Sales, profit and their ratio, the margin, per region."""
     return (
-        export.distinct()
+        drop_duplicate_rows(export)
         .groupBy("region")
         .agg(F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"))
         .withColumn("margin", ratio(F.col("total_profit"), F.col("total_sales")))
@@ -53,7 +54,7 @@ def regional_margin(export: DataFrame) -> DataFrame:
 def discount_vs_profit(export: DataFrame) -> DataFrame:
     """The mean discount and the total profit of each sub-category."""
     return (
-        export.distinct()
+        drop_duplicate_rows(export)
         .groupBy("sub_category")
         .agg(mean("discount").alias("avg_discount"), F.sum("profit").alias("total_profit"))
     )
@@ -65,10 +66,10 @@ def fit_margin_to_discount(export: DataFrame) -> DataFrame:
     The fit is an aggregate of moments, so no group is ever collected. It is null for a group with
     a single discount, and the break_even_discount is null unless the margin falls.
     """
-    usable = export.where(F.col("sales") > 0).dropna(subset=["discount", "profit"]).distinct()
+    usable = export.where(F.col("sales") > 0).dropna(subset=["discount", "profit"])
     margin, discount = ratio(F.col("profit"), F.col("sales")), F.col("discount").cast("double")
     varies = F.min("discount") < F.max("discount")
-    fitted = usable.groupBy("sub_category").agg(
+    fitted = drop_duplicate_rows(usable).groupBy("sub_category").agg(
         F.count("*").alias("n_lines"),
         F.when(varies, F.regr_slope(margin, discount)).alias("slope"),
         F.when(varies, F.regr_intercept(margin, discount)).alias("intercept"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_concurrently
 from tillbook.operators.joins import flag_matches
-from tillbook.operators.upserts import latest_per_key
+from tillbook.operators.upserts import latest_per_key, upsert
 from tillbook.plans.sales import export
 from tillbook.plans.sales.tables import LINE_COLUMNS
 from tillbook.sources.keyed import KeyedTable
@@ -47,8 +47,9 @@ def merge_delivery(table: KeyedTable, csv_dir: str, quarantine_dir: str) -> Data
     before = table.read() if table.exists() else changes.limit(0)
     table.upsert(changes)
 
-    changed_ids = flag_matches(changes.select("row_id"), before, "row_id", "was_stored")
-    was_stored = F.col("was_stored")
-    action = F.when(was_stored, "updated").when(~was_stored, "inserted").otherwise("kept")
-    merged = table.read().join(changed_ids, "row_id", "left")
-    return merged.select(*LINE_COLUMNS, action.alias("merge_action"))
+    replaced = before.select("row_id").distinct().join(changes, "row_id", "left_semi")
+    action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    labelled = flag_matches(changes, replaced, "row_id", "was_stored").select(
+        *LINE_COLUMNS, action.alias("merge_action")
+    )
+    return upsert(before.withColumn("merge_action", F.lit("kept")), labelled, table.key)

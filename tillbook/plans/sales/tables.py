@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_concurrently
+from tillbook.operators.cleaning import drop_duplicate_rows
 from tillbook.operators.reports import row_counts, stack, union_all
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import TableFolder
@@ -44,17 +45,17 @@ class SalesTables(NamedTuple):
 
 def customers_of(export: DataFrame) -> DataFrame:
     """One row per customer id, name, segment and address."""
-    return export.select(*CUSTOMER_COLUMNS).distinct()
+    return drop_duplicate_rows(export.select(*CUSTOMER_COLUMNS))
 
 
 def products_of(export: DataFrame) -> DataFrame:
     """One row per product id, name and category."""
-    return export.select(*PRODUCT_COLUMNS).distinct()
+    return drop_duplicate_rows(export.select(*PRODUCT_COLUMNS))
 
 
 def lines_of(export: DataFrame) -> DataFrame:
     """The order lines, each once however often it was exported."""
-    return export.select(*LINE_COLUMNS).distinct()
+    return drop_duplicate_rows(export.select(*LINE_COLUMNS))
 
 
 _DERIVATIONS = {"customers": customers_of, "products": products_of, "orders": lines_of}

@@ -1,26 +1,36 @@
 """Deciding which order batches go through.
 
 A batch is a transaction: its orders and items are added and the stock is lowered, or nothing
-changes at all.
+changes at all. Every decision is made on the batches' *needs*, a narrow table with one row per
+batch and id that it mentions:
+
+    kind           amount
+    order_id       the batch's orders with that id; 0 if only items refer to it
+    item_id        the batch's items with that id
+    customer_id    0, as a customer need only exist
+    product_id     the units ordered
 """
 
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_concurrently
 from tillbook.operators.admission import REPLAY_LIMIT, refused_requests, resource_name
 from tillbook.operators.joins import flag_matches, join_per_key
-from tillbook.operators.reports import union_all
+from tillbook.operators.reports import stack, union_all
 from tillbook.operators.rules import TableSpec, any_fault
 from tillbook.plans.shop.tables import ORDER_ITEMS, ORDERS, Shop, complete_inserts, read_waiting
 from tillbook.sources.scratch import materialize
 
 FAULTS = ("has_null", "bad_value", "key_clash", "orphan", "oversold")
 
+_NEED = ["kind", "id"]
+_OWN_IDS = ["order_id", "item_id"]
+
 
 class OrderBatches(NamedTuple):
     """Waiting orders and items. `batch_id` names each row's batch and rises with arrival."""
@@ -31,17 +41,16 @@ class OrderBatches(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, shop_dir: str) -> "OrderBatches":
         """The batches that wait in a shop folder."""
-        return cls(read_waiting(spark, shop_dir, ORDERS), read_waiting(spark, shop_dir, ORDER_ITEMS))
+        return cls(*(read_waiting(spark, shop_dir, spec) for spec in (ORDERS, ORDER_ITEMS)))
 
     def completed(self, run_date: date | None = None) -> "OrderBatches":
         """The same batches with their defaults and missing dates filled in."""
-        return OrderBatches(
-            complete_inserts(self.orders, ORDERS, run_date), complete_inserts(self.items, ORDER_ITEMS)
-        )
+        orders = complete_inserts(self.orders, ORDERS, run_date)
+        return OrderBatches(orders, complete_inserts(self.items, ORDER_ITEMS))
 
 
 def lower_stock(products: DataFrame, items: DataFrame) -> DataFrame:
-    """The products with stock_qty lowered by the items' positive quantities, their units_ordered."""
+    """The products with their units_ordered taken off stock_qty. Only positive quantities count."""
     ordered = (
         items.where(F.col("quantity") > 0)
         .groupBy("product_id")
@@ -58,55 +67,30 @@ def screen_batches(shop: Shop, batches: OrderBatches) -> DataFrame:
     """Try each completed batch alone against the tables, as if no other batch existed.
 
     One row per batch_id: n_orders, n_items, a flag for each of `FAULTS`, and `accepted`.
-
-    The stored tables are only ever inner-joined, so that Spark can broadcast whichever side is
-    small. Orphans are found by counting: every reference adds one to `unresolved`, and every match
-    with a stored primary key takes one away.
     """
-    findings = union_all(
-        [
-            _row_findings(batches.orders, ORDERS, counter="n_orders", reference="customer_id"),
-            _row_findings(batches.items, ORDER_ITEMS, counter="n_items", reference="product_id"),
-            *_findings_within_batches(batches),
-            *_findings_against_tables(shop, batches),
-        ]
-    )
-    screened = findings.groupBy("batch_id").agg(
-        *(F.count(counter).alias(counter) for counter in ("n_orders", "n_items")),
-        *((F.count_if(fault) > 0).alias(fault) for fault in FAULTS),
-        F.sum("unresolved").alias("unresolved"),
-    )
-    return (
-        screened.withColumn("orphan", F.col("orphan") | (F.col("unresolved") > 0))
-        .withColumn("accepted", ~F.greatest(*FAULTS))
-        .drop("unresolved")
-    )
+    return _screen(shop, _needs(*batches))
 
 
-def decide_batches(shop: Shop, batches: OrderBatches, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
+def decide_batches(
+    shop: Shop, batches: OrderBatches, replay_limit: int = REPLAY_LIMIT
+) -> DataFrame:
     """The outcome of applying the completed batches one by one, by ascending batch_id.
 
     One row per batch_id: outcome, n_orders and n_items. The outcome is the first that applies of
     not_null, check, primary_key, foreign_key and stock, or else accepted. Accepted batches take
     ids and stock from the later ones; rejected batches take nothing.
     """
-    stages = {"batches": screen_batches(shop, batches), "shared-ids": _shared_ids(batches)}
-    screened, shared_ids = run_concurrently(
-        shop.orders.sparkSession,
-        {label: partial(materialize, rows, label) for label, rows in stages.items()},
-    ).values()
-
-    demand = _demand(batches.items).select(
-        "batch_id", resource_name("product_id"), F.col("quantity").alias("amount")
-    )
-    claims = demand.unionByName(shared_ids.withColumn("amount", F.lit(1))).join(
-        screened.where("accepted").select("batch_id"), "batch_id"
-    )
-    stock = shop.products.select(resource_name("product_id"), F.col("stock_qty").alias("capacity"))
-    outbid = refused_requests(claims.withColumnRenamed("batch_id", "request"), stock, replay_limit)
-    decided = flag_matches(screened, outbid.toDF("batch_id"), "batch_id", "outbid").withColumn(
-        "accepted", F.col("accepted") & ~F.col("outbid")
-    )
+    needs = _needs(*batches)
+    steps = {
+        "screened": partial(materialize, _screen(shop, needs), "screened-batches"),
+        "shared_ids": partial(materialize, _shared_ids(needs), "shared-ids"),
+    }
+    screened, shared_ids = run_concurrently(needs.sparkSession, steps).values()
+
+    contested = needs.where(F.col("kind") == "product_id").unionByName(shared_ids)
+    outbid = _outbid(contested, screened, shop.products, replay_limit)
+    decided = flag_matches(screened, outbid, "batch_id", "outbid")
+    decided = decided.withColumn("accepted", F.col("accepted") & ~F.col("outbid"))
 
     outcome = (
         F.when(F.col("has_null"), "not_null")
@@ -121,79 +105,92 @@ def decide_batches(shop: Shop, batches: OrderBatches, replay_limit: int = REPLAY
     )
 
 
-def _row_findings(rows: DataFrame, spec: TableSpec, counter: str, reference: str) -> DataFrame:
-    return rows.select(
-        "batch_id",
-        F.lit(1).alias(counter),
-        any_fault(spec.null_faults()).alias("has_null"),
-        any_fault(spec.check_faults()).alias("bad_value"),
-        F.col(reference).isNotNull().cast("bigint").alias("unresolved"),
-    )
+def _needs(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The stored table of needs, each marked if a row behind it has a null or a bad value."""
 
+    def mentions(rows: DataFrame, spec: TableSpec, **amounts: str) -> DataFrame:
+        cells = ", ".join(f"'{kind}', {kind}, bigint({amount})" for kind, amount in amounts.items())
+        return rows.select(
+            "batch_id",
+            F.expr(f"stack({len(amounts)}, {cells}) AS (kind, id, amount)"),
+            any_fault(spec.null_faults()).alias("has_null"),
+            any_fault(spec.check_faults()).alias("bad_value"),
+        )
 
-def _findings_within_batches(batches: OrderBatches) -> list[DataFrame]:
-    """Ids that come twice in a batch, and items whose order is not in it."""
-    mentions = batches.orders.select("batch_id", "order_id", F.lit(True).alias("is_order")).union(
-        batches.items.select("batch_id", "order_id", F.lit(False))
-    )
-    copies = F.count_if("is_order")
-    order_faults = (
-        mentions.where(F.col("order_id").isNotNull())
-        .groupBy("batch_id", "order_id")
-        .agg((copies > 1).alias("key_clash"), (copies == 0).alias("orphan"))
-    )
-    item_faults = (
-        batches.items.where(F.col("item_id").isNotNull())
-        .groupBy("batch_id", "item_id")
-        .agg((F.count("*") > 1).alias("key_clash"))
+    of_orders = mentions(orders, ORDERS, order_id="1", customer_id="0")
+    of_items = mentions(items, ORDER_ITEMS, item_id="1", order_id="0", product_id="quantity")
+    needs = (
+        of_orders.union(of_items)
+        .groupBy("batch_id", *_NEED)
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.bool_or("has_null").alias("has_null"),
+            F.bool_or("bad_value").alias("bad_value"),
+        )
     )
-    return [
-        order_faults.where(F.col("key_clash") | F.col("orphan")).drop("order_id"),
-        item_faults.where("key_clash").drop("item_id"),
-    ]
+    return materialize(needs, "batch-needs")
 
 
-def _findings_against_tables(shop: Shop, batches: OrderBatches) -> list[DataFrame]:
-    """Ids that are stored already, references that resolve, and demand above the stock."""
+def _screen(shop: Shop, needs: DataFrame) -> DataFrame:
+    # The stored ids are inner-joined, so that Spark can broadcast whichever side is small. A
+    # customer or product is then unknown if a batch has more references than matches.
+    stored = {
+        "order_id": shop.orders.select("order_id", F.lit(0)),
+        "item_id": shop.order_items.select("item_id", F.lit(0)),
+        "customer_id": shop.customers.select("customer_id", F.lit(0)),
+        "product_id": shop.products.select("product_id", "stock_qty"),
+    }
+    supply = stack({kind: ids.toDF("id", "free") for kind, ids in stored.items()}, label="kind")
+    matches = needs.join(supply, _NEED).selectExpr("batch_id", "kind", "amount > free AS is_short")
 
-    def matches(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-        return rows.join(stored.select(key), key).select("batch_id")
+    kind, amount, is_short = F.col("kind"), F.col("amount"), F.col("is_short")
+    is_own_id, has_id = kind.isin(_OWN_IDS), F.isnotnull("id")
 
-    return [
-        matches(batches.orders, shop.orders, "order_id").withColumn("key_clash", F.lit(True)),
-        matches(batches.items, shop.order_items, "item_id").withColumn("key_clash", F.lit(True)),
-        matches(batches.orders, shop.customers, "customer_id").withColumn("unresolved", F.lit(-1)),
-        _demand(batches.items)
-        .join(shop.products, "product_id")
-        .select(
-            "batch_id",
-            (F.col("quantity") > F.col("stock_qty")).alias("oversold"),
-            (-F.col("n_references")).alias("unresolved"),
-        ),
-    ]
+    def anywhere(fault: Column) -> Column:
+        return F.count_if(fault) > 0
 
+    def n_rows(id_kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(kind == id_kind, amount)), F.lit(0))
 
-def _demand(items: DataFrame) -> DataFrame:
-    return items.groupBy("batch_id", "product_id").agg(
-        F.sum("quantity").alias("quantity"), F.count("*").alias("n_references")
+    has_unknown = F.count_if(~is_own_id & has_id) > F.count_if(~is_own_id & is_short.isNotNull())
+    return (
+        union_all([needs, matches])
+        .groupBy("batch_id")
+        .agg(
+            n_rows("order_id").alias("n_orders"),
+            n_rows("item_id").alias("n_items"),
+            anywhere(F.col("has_null")).alias("has_null"),
+            anywhere(F.col("bad_value")).alias("bad_value"),
+            anywhere(is_own_id & (is_short | (has_id & (amount > 1)))).alias("key_clash"),
+            (has_unknown | anywhere(is_own_id & has_id & (amount == 0))).alias("orphan"),
+            anywhere(~is_own_id & is_short).alias("oversold"),
+        )
+        .withColumn("accepted", ~F.greatest(*FAULTS))
     )
 
 
-def _shared_ids(batches: OrderBatches) -> DataFrame:
-    """(batch_id, resource) for the order and item ids that more than one batch wants."""
-    wanted = (
-        batches.orders.select("batch_id", resource_name("order_id"))
-        .union(batches.items.select("batch_id", resource_name("item_id")))
-        .where(F.col("resource").isNotNull())
+def _shared_ids(needs: DataFrame) -> DataFrame:
+    """The needs for the order and item ids that more than one batch wants."""
+    wanted = needs.where(F.col("kind").isin(_OWN_IDS) & F.isnotnull("id") & (F.col("amount") > 0))
+    shared = wanted.groupBy(*_NEED).count().where(F.col("count") > 1)
+    return join_per_key(wanted, shared.drop("count"), _NEED)
+
+
+def _outbid(
+    needs: DataFrame, screened: DataFrame, products: DataFrame, replay_limit: int
+) -> DataFrame:
+    """The batch_id of those that pass alone, but lose an id or the stock to earlier batches."""
+    claims = needs.join(screened.where("accepted").select("batch_id"), "batch_id").select(
+        F.col("batch_id").alias("request"), resource_name(F.col("kind"), F.col("id")), "amount"
     )
-    is_shared = F.min("batch_id") < F.max("batch_id")
-    shared = wanted.groupBy("resource").agg(is_shared.alias("is_shared")).where("is_shared")
-    return join_per_key(wanted, shared.select("resource"), "resource").distinct()
+    product = resource_name(F.lit("product_id"), F.col("product_id"))
+    stock = products.select(product, F.col("stock_qty").alias("capacity"))
+    return refused_requests(claims, stock, replay_limit).toDF("batch_id")
 
 
 def _too_late(shared_ids: DataFrame, decided: DataFrame) -> DataFrame:
-    """The batch_id of each claim on an id that an earlier accepted batch has taken."""
-    holders = shared_ids.join(decided.where("accepted"), "batch_id").select(
-        "resource", F.col("batch_id").alias("holder")
-    )
-    return shared_ids.join(holders, "resource").where(F.col("holder") < F.col("batch_id"))
+    """The batch_id of those that want an id which an earlier accepted batch has taken."""
+    taken = shared_ids.join(decided.where("accepted").select("batch_id"), "batch_id")
+    holders = taken.select(*_NEED, F.col("batch_id").alias("holder"))
+    late = shared_ids.join(holders, _NEED).where(F.col("holder") < F.col("batch_id"))
+    return late.select("batch_id").distinct()
