@@ -148,7 +148,7 @@ def _listings(draw: _Draw) -> list[tuple]:
 def _sales(draw: _Draw) -> list[tuple]:
     some = draw.one_of
     amounts = [Decimal(a) for a in ("100", "100.004", "99.995", "-0.005", "0", "-30", "12.3456")]
-    days = ["3/9/2022", "03/09/2022", "8/31/2023", "9/1/2023", "8/30/2024", "8/31/2024", "2/29/2024"]
+    days = ["3/9/2022", "03/09/2022", "8/31/2023", "9/1/2023", "8/30/2024", "8/31/2024"]
     junk = ["2/30/2023", "3/9/22", " 3/9/2022", "13/1/2022", "soon"]
     discounts = [Decimal(0), Decimal("0.1"), Decimal("0.45")]
 

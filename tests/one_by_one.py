@@ -77,9 +77,9 @@ class Database:
         for table, ids in ("orders", order_ids), ("order_items", [i["item_id"] for i in items]):
             if len(set(ids)) < len(ids) or any(key in self.tables[table] for key in ids):
                 return "primary_key"
-        if any(order["customer_id"] not in self.tables["customers"] for order in orders) or any(
-            item["product_id"] not in products or item["order_id"] not in order_ids for item in items
-        ):
+        references = [order["customer_id"] in self.tables["customers"] for order in orders]
+        references += [i["product_id"] in products and i["order_id"] in order_ids for i in items]
+        if not all(references):
             return "foreign_key"
         demand = Counter()
         for item in items:

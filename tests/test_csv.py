@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import frame, in_order, ordered, rows_of, settings
 from tillbook.sources.csv import LARGE_FILE_BYTES, MISSING_TOKENS, scan_csv, write_csv
+from tillbook.sources.large_csv import POSITION
 
 PIECES = ["a", "B", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "#", "€", "é", "\t", "'", "NA"]
 
@@ -30,7 +31,9 @@ def scan(request, spark, tmp_path):
 
 
 def test_records_are_skipped_padded_or_set_aside(scan):
-    result = scan(b'a,b.c,${D}\n\n1,2\n   \n""\na,b.c,${D}\n1,2,3,\n"x,y","""",z,4\n#c, y ,"\\"\n,,')
+    header, short = "a,b.c,${D}", ["1,2", "   ", '""']
+    too_long, regular = ["1,2,3,", '"x,y","""",z,4'], ['#c, y ,"\\"', ",,"]
+    result = scan("\n".join([header, "", *short, header, *too_long, *regular]).encode())
     assert result.rows.columns == ["a", "b.c", "${D}"]
     assert rows_of(result.rows) == [
         (None, None, None),
@@ -78,11 +81,11 @@ def test_random_records_come_back_in_the_order_of_the_files(scan, encoding, line
         csv.writer(text, lineterminator=line_end).writerows([["a", "b", "c"], *part])
         contents.append(text.getvalue().encode(encoding))
 
-    result = scan(*contents, encoding=encoding, position_column="position")
+    result = scan(*contents, encoding=encoding, with_position=True)
 
     fitting = [[f.replace(line_end, "\n") for f in (*r, "")[:3]] for r in records if len(r) <= 3]
     expected = [tuple(None if f in ("", "NA") else f for f in record) for record in fitting]
-    assert in_order(result.rows.orderBy("position").drop("position")) == expected
+    assert in_order(result.rows.orderBy(POSITION).drop(POSITION)) == expected
     assert result.rejected.count() == len(records) - len(fitting)
 
 
@@ -107,7 +110,8 @@ def test_multi_byte_encodings_are_refused(spark, tmp_path):
 
 def test_written_rows_come_back_and_replace_the_old_ones(spark, tmp_path):
     draw, path = random.Random(0), str(tmp_path / "out")
-    rows = [(i, random_text(draw), draw.choice([None, "NaN", "\0", "\U0001f600"])) for i in range(300)]
+    unusual = [None, "NaN", "\0", "\U0001f600"]
+    rows = [(i, random_text(draw), draw.choice(unusual)) for i in range(300)]
     write_csv(frame(spark, "old string", [("row",)]), path)
 
     read_back = write_csv(frame(spark, "id bigint, a string, b string", rows).repartition(3), path)

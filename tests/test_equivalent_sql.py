@@ -27,5 +27,5 @@ def test_query_matches_its_sql(mismatches, name):
 def test_no_comparison_is_between_empty_results(sample_dir, awkward_dir):
     for folder in sample_dir, awkward_dir:
         tables = sql_over(folder)
-        empty = [name for name, q in QUERIES.items() if not tables.sql(equivalent_sql(q)).fetchall()]
-        assert empty == []
+        for name, query in QUERIES.items():
+            assert tables.sql(equivalent_sql(query)).fetchall(), name

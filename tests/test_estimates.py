@@ -127,7 +127,11 @@ def test_value_groups_are_nearest_to_their_own_means(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("values", "expected"),
-    [([0.1] * 5, [1]), ([0.1] * 3 + [0.7] * 7, [1, 2]), ([0] * 2000 + [1e-9, 1e-4, 1e3], [1, 2, 3, 4])],
+    [
+        ([0.1] * 5, [1]),
+        ([0.1] * 3 + [0.7] * 7, [1, 2]),
+        ([0] * 2000 + [1e-9, 1e-4, 1e3], [1, 2, 3, 4]),
+    ],
 )
 def test_few_distinct_points_each_get_a_group(spark, values, expected):
     rows = frame(spark, "x double, constant double", [(value, 0.3) for value in values])

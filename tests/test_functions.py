@@ -58,8 +58,9 @@ def test_parse_quantity_has_the_limit_of_a_measure(spark):
 def test_parse_month_day_year(spark):
     expected = {"3/9/2022": date(2022, 3, 9), "03/09/2022": date(2022, 3, 9)}
     expected |= {"2/29/2024": date(2024, 2, 29), "10/10/1582": date(1582, 10, 10)}
-    invalid = ["2/29/2023", "2/29/1500", "27/4/2022", "3/9/22", "003/9/2022", "3/9/0000", "0/1/2022"]
-    expected |= dict.fromkeys([*invalid, " 3/9/2022", "3/9/2022\n", "2022-03-09", "", None])
+    unreal = ["2/29/2023", "2/29/1500", "27/4/2022", "3/9/0000", "0/1/2022"]
+    misspelt = ["3/9/22", "003/9/2022", " 3/9/2022", "3/9/2022\n", "2022-03-09", "", None]
+    expected |= dict.fromkeys(unreal + misspelt)
     assert evaluate(spark, parsing.parse_month_day_year, expected) == expected
 
 
@@ -87,7 +88,8 @@ def test_net_amount_is_exact(spark):
     items = [(Decimal("9999999999999999.99"), 1001, Decimal("33.33")), (Decimal("0.01"), 1, None)]
     rows = frame(spark, "price decimal(18,2), units bigint, pct decimal(5,2)", items)
     net = rows.select(money.net_amount(rows.price, rows.units, rows.pct))
-    assert [row[0] for row in net.collect()] == [p * n * (100 - (d or 0)) / 100 for p, n, d in items]
+    expected = [price * units * (100 - (pct or 0)) / 100 for price, units, pct in items]
+    assert [row[0] for row in net.collect()] == expected
 
 
 def test_fingerprint_tells_shifted_and_missing_values_apart(spark):
@@ -104,7 +106,7 @@ def test_sql_string_round_trip(spark):
 def test_seeded_integer_is_uniform_and_independent_of_partitioning(spark):
     def draw(partitions, seed):
         rows = spark.range(0, 10_000, numPartitions=partitions)
-        return [row[0] for row in rows.select(columns.seeded_integer(rows.id, 1, 5, seed)).collect()]
+        return [n for (n,) in rows.select(columns.seeded_integer(rows.id, 1, 5, seed)).collect()]
 
     assert draw(1, seed=42) == draw(7, seed=42) != draw(1, seed=43)
     assert Counter(draw(1, seed=42)) == pytest.approx(dict.fromkeys(range(1, 6), 2000), rel=0.08)

@@ -17,7 +17,8 @@ from tillbook.plans.shop.tables import CUSTOMERS, ORDERS
 def skewed(spark):
     """Rows in many partitions, most of them in two groups and many with the same value."""
     draw = random.Random(0)
-    groups, values = ["hot"] * 12 + [None] * 9 + list("abcxyz"), [None] * 9 + [5] * 20 + [*range(-9, 30)]
+    groups = ["hot"] * 12 + [None] * 9 + list("abcxyz")
+    values = [5] * 20 + [None] * 9 + list(range(-9, 30))
     rows = [(i, draw.choice(groups), draw.choice(values)) for i in range(600)]
     with settings(spark, MANY_PARTITIONS):
         yield frame(spark, "id bigint, kind string, value bigint", rows).repartition(5)
@@ -103,7 +104,7 @@ def test_one_odd_field_changes_the_inferred_type(spark):
     schema = ", ".join(f"`{name}` string" for name, _ in columns)
     rows = frame(spark, schema, list(zip(*columns.values())))
     assert rows_of(profiling.infer_types(rows)) == [(i, *c) for i, c in enumerate(columns, 1)]
-    assert [row.data_type for row in profiling.infer_types(rows.limit(0)).collect()] == ["double"] * 5
+    assert rows_of(profiling.infer_types(rows.limit(0)).select("data_type")) == [("double",)] * 5
 
 
 def test_fill_missing_leaves_numbers_alone_unless_they_are_named(spark):
@@ -120,8 +121,9 @@ def test_rename_columns(spark):
 
 
 def test_an_absent_column_gets_its_default_and_an_explicit_null_stays(spark):
-    absent = rules.apply_defaults(frame(spark, "order_id bigint", [(1,)]), ORDERS)
-    explicit = rules.apply_defaults(frame(spark, "order_id bigint, status string", [(1, None)]), ORDERS)
+    sent = frame(spark, "order_id bigint, status string", [(1, None)])
+    absent = rules.apply_defaults(sent.drop("status"), ORDERS)
+    explicit = rules.apply_defaults(sent, ORDERS)
     assert (absent.first().status, explicit.first().status) == ("Pending", None)
     assert ("orders.status", 1, 1) in rows_of(rules.check_not_null(explicit, ORDERS))
 

@@ -66,7 +66,7 @@ def test_outcomes_are_the_same_when_conflicts_do_not_fit_one_task(spark, awkward
 def test_accepted_orders_are_read_back_with_defaults_and_date(spark, awkward_dir):
     placed = queries.apply_order_batch(spark, awkward_dir)
     orders = one_by_one.place_all(awkward_dir)[0].tables["orders"].values()
-    new = [row | {"total_amount": float(row["total_amount"])} for row in orders if "batch_id" in row]
+    new = [o | {"total_amount": float(o["total_amount"])} for o in orders if "batch_id" in o]
     assert rows_of(placed) == ordered([row[name] for name in placed.columns] for row in new)
 
 

@@ -7,7 +7,15 @@ from functools import partial
 import pytest
 
 from tests import made_up_tables
-from tests.support import MANY_PARTITIONS, assert_matches_sql, failures_of, frame, in_order, rows_of, settings
+from tests.support import (
+    MANY_PARTITIONS,
+    assert_matches_sql,
+    failures_of,
+    frame,
+    in_order,
+    rows_of,
+    settings,
+)
 from tillbook.catalog import equivalent_sql, ready_made_queries
 from tillbook.plans.sales import customers, deliveries, export, tables
 from tillbook.plans.sales.analysis import analyse_export
@@ -100,9 +108,8 @@ def test_the_analysis_job_writes_thirteen_right_answers(spark, tmp_path):
 
 def test_a_reload_replaces_staging_and_builds_only_the_missing_tables(spark, tmp_path):
     folder = TableFolder(spark, str(tmp_path))
-    exports = [
-        frame(spark, export.SCHEMA, [line(i, f"C{i}", "1") for i in range(n)] * 2) for n in (1, 2, 3)
-    ]
+    lines = [line(1, "A", "1"), line(2, "B", "1"), line(3, "C", "1")]
+    exports = [frame(spark, export.SCHEMA, lines[:n] * 2) for n in (1, 2, 3)]
     tables.derive_table(folder, "customers", exports[0])
 
     counts = rows_of(tables.load_in_turn(folder, exports[1:]))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, frame, settings
 from tillbook.catalog import ready_made_queries
 from tillbook.operators import joins
 
@@ -28,12 +28,12 @@ def plan_of(spark, data_dir, name):
         lambda parents, children: joins.left_join_children(parents, children, "key"),
         lambda parents, children: joins.full_join_children(parents, children, "key"),
         lambda parents, children: joins.flag_matches(children, parents, "key", "found"),
-        lambda parents, children: joins.join_per_key(children, parents.groupBy("key").count(), "key"),
+        lambda parents, children: joins.join_per_key(children, parents.distinct(), "key"),
     ],
     ids=["left", "full", "flag", "aggregate"],
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, join):
-    parents = spark.range(1000).toDF("key")
+    parents = frame(spark, "key bigint", [(None,), *((key,) for key in range(1000))])
     key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 1100).alias("key")
     children = spark.range(0, 60_000, numPartitions=8).select(key, F.md5(F.hex("id")).alias("text"))
     with settings(spark, AS_IF_LARGE):
@@ -56,8 +56,8 @@ def test_filters_reach_the_scan(spark, awkward_dir, name, pushed_filter):
 
 
 def test_only_the_needed_columns_are_read(spark, awkward_dir):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(spark, awkward_dir, "customer_max_sale"))
-    assert set(schemas) == {
+    plan = plan_of(spark, awkward_dir, "customer_max_sale")
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
         "customer_id:string,customer_name:string",
         "customer_id:string,sales:decimal(18,4)",
     }

@@ -77,6 +77,17 @@ def test_build_loads_what_single_inserts_would_despite_leftovers(spark, data_dir
         assert rows_of(read_stored(spark, target.root, spec)) == ordered(expected)
 
 
+def test_stored_rows_go_first_even_if_the_ids_span_all_64_bits(spark, tmp_path):
+    low, high = -(2**63), 2**63 - 1
+    tables = {
+        "shop_customers": [customer(high, "a"), customer(low, "a"), customer(high - 1, "b")],
+        "new_customers": [(low, *customer(1, "b"), False), (high, *customer(high, "c"), False)],
+    }
+    loading.build_database(spark, write_folder(tmp_path / "in", tables), str(tmp_path / "out"))
+    loaded = read_stored(spark, str(tmp_path / "out"), CUSTOMERS).select("customer_id", "email")
+    assert rows_of(loaded) == [(low, "a"), (high - 1, "b"), (high, "c")]
+
+
 def test_build_refuses_to_drop_its_own_input(spark, tmp_path):
     folder = write_folder(tmp_path, {"shop_customers": [customer(1, "a")]})
     with pytest.raises(ValueError, match="must lie outside"):

@@ -50,8 +50,8 @@ def test_create_if_absent_keeps_a_finished_table_and_rebuilds_a_half_written_one
 
 
 def test_a_commit_shows_all_its_tables_or_none(spark, tmp_path):
-    root = str(tmp_path)
-    first = Version.latest(spark, root).commit({"log": numbers(spark, 1)}, {"now": numbers(spark, 1)})
+    root, one = str(tmp_path), numbers(spark, 1)
+    first = Version.latest(spark, root).commit(append={"log": one}, replace={"now": one})
     with pytest.raises(Exception, match="stopped"):
         first.commit({"log": numbers(spark, 9)}, {"now": failing(spark)})
     assert Version.latest(spark, root) == first
@@ -80,7 +80,7 @@ def test_a_keyed_table_follows_its_upserts_across_a_compaction(spark, tmp_path):
 
 
 def test_a_date_range_reads_only_its_months(spark, tmp_path):
-    days = [date(2024, 7, 31), date(2024, 8, 1), date(2024, 8, 9), date(2024, 9, 2), date(2024, 9, 3)]
+    days = [date(2024, month, day) for month, day in [(7, 31), (8, 1), (8, 9), (9, 2), (9, 3)]]
     rows = frame(spark, "day date", [(day,) for day in [*days, None]])
     write_by_date(rows, str(tmp_path), "day")
     for july_file in tmp_path.glob("*2024-07*/*.parquet"):

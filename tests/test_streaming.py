@@ -40,9 +40,10 @@ def run_until_first_commit(monkeypatch, start):
         publish(*arguments)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         patch.setattr(files, "publish_text", publish_and_stop)
-        finish(*start())
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            finish(*start())
 
 
 def test_listings_are_appended_once_across_a_restart(spark, awkward_dir, tmp_path):
@@ -105,7 +106,8 @@ def test_order_batches_are_placed_once_across_a_stop(spark, awkward_dir, tmp_pat
     deliver_batches(range(500, 1000))
     finish(*start())
 
-    book, (database, outcomes) = OrderBook.open(opening, book_dir), one_by_one.place_all(awkward_dir)
+    book = OrderBook.open(opening, book_dir)
+    database, outcomes = one_by_one.place_all(awkward_dir)
     assert rows_of(book.outcomes()) == outcomes
     for spec, table in zip(SPECS, book.shop()):
         assert rows_of(table) == ordered(database.rows(spec.name, spec.schema.names))
@@ -115,5 +117,5 @@ def test_units_sold_and_remaining_stock(spark, data_dir):
     products = one_by_one.place_all(data_dir)[0].tables["products"]
     opening = sql_over(data_dir).sql("SELECT product_id, stock_qty FROM shop_products").fetchall()
     left = {product_id: row["stock_qty"] for product_id, row in products.items()}
-    expected = [(product_id, stock - left[product_id], left[product_id]) for product_id, stock in opening]
+    expected = [(product, stock - left[product], left[product]) for product, stock in opening]
     assert rows_of(queries.stream_place_orders(spark, data_dir)) == ordered(expected)

@@ -84,7 +84,9 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _place_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Place the waiting order batches, each wholly or not at all."""
-    book = place_waiting_orders(spark, args.shop_dir, args.book_dir, args.run_date, args.batches_dir)
+    book = place_waiting_orders(
+        spark, args.shop_dir, args.book_dir, args.run_date, args.batches_dir
+    )
     return book.outcomes().groupBy("outcome").count().toDF("outcome", "n_batches")
 
 
@@ -98,7 +100,7 @@ def _shop_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyse_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split a sales CSV export into tables and write the customer analyses."""
-    return analyse_export(spark, args.csv_dir, args.output_dir)
+    return analyse_export(spark, args.csv_dir, args.output_dir).orderBy("rank")
 
 
 def _merge_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -137,24 +139,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *arguments: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, arguments: str) -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command, save=None)
-        for argument in arguments:
+        for argument in arguments.split():
             subcommand.add_argument(argument, **_ARGUMENTS.get(argument, {}))
         return subcommand
 
-    add("clean-listings", _clean_listings, "csv_dir", "output_dir")
-    add("build-shop", _build_shop, "shop_dir", "target_dir", "--run-date")
-    add("append", _append, "table", "inserts_dir", "shop_dir", "--run-date")
-    add("place-orders", _place_orders, "shop_dir", "book_dir", "--batches-dir", "--run-date")
-    add("shop-report", _shop_report, "shop_dir", "output_dir", "--book-dir")
-    add("analyse-sales", _analyse_sales, "csv_dir", "output_dir")
-    add("merge-delivery", _merge_delivery, "csv_dir", "table_dir", "quarantine_dir", "--start-from")
-    add("stream", _stream, "job", "source_dir", "output_dir", "--interval", "--max-batch-bytes")
-    add("stream-orders", _stream_orders, "shop_dir", "inbox_dir", "book_dir", "--interval", "--run-date")
-    add("sql", _sql, "data_dir", "text", "tables", "--save")
-    query = add("query", _query, "name", "data_dir", "--save")
+    add("clean-listings", _clean_listings, "csv_dir output_dir")
+    add("build-shop", _build_shop, "shop_dir target_dir --run-date")
+    add("append", _append, "table inserts_dir shop_dir --run-date")
+    add("place-orders", _place_orders, "shop_dir book_dir --batches-dir --run-date")
+    add("shop-report", _shop_report, "shop_dir output_dir --book-dir")
+    add("analyse-sales", _analyse_sales, "csv_dir output_dir")
+    add("merge-delivery", _merge_delivery, "csv_dir table_dir quarantine_dir --start-from")
+    add("stream", _stream, "job source_dir output_dir --interval --max-batch-bytes")
+    add("stream-orders", _stream_orders, "shop_dir inbox_dir book_dir --interval --run-date")
+    add("sql", _sql, "data_dir text tables --save")
+    query = add("query", _query, "name data_dir --save")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(
         f"  {name:30}{inspect.getdoc(function)}" for name, function in ready_made_queries().items()

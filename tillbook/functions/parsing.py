@@ -40,7 +40,7 @@ def parse_amount(text: Column, scale: int) -> Column:
 
 def parse_bigint(text: Column) -> Column:
     """The number in the text cut toward zero; null if that does not fit 64 bits."""
-    # Decimals beyond those that the cast keeps are cut first, or they could round up into the units.
+    # Places beyond those that the cast keeps are cut first, or they could round up into the units.
     shortened = F.regexp_replace(text, r"(\.[0-9]{19})[0-9]+ *\z", "$1")
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).otherwise(
         _parse_decimal(shortened, digits=19, scale=19).try_cast("bigint")
@@ -54,8 +54,8 @@ def parse_quantity(text: Column) -> Column:
 
 def parse_month_day_year(text: Column) -> Column:
     """A real date written month/day/year, with a four-digit year and optional zero padding."""
-    iso = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(text.rlike(_MONTH_DAY_YEAR), iso.try_cast("date"))
+    # Any other text matches the second alternative and becomes "--", which is no date.
+    return F.regexp_replace(text, f"{_MONTH_DAY_YEAR}|(?s:.+)", "$3-$1-$2").try_cast("date")
 
 
 def _parse_decimal(text: Column, digits: int, scale: int) -> Column:

@@ -7,8 +7,9 @@ emails, and orders that compete for stock, are both of this kind.
 The outcome is exactly that of going through the requests one by one, but is found in bulk:
 
 - A resource that is enough for all its claims can refuse nobody, so those claims are dropped.
-- A request that claims more than is left of a resource is refused, whatever happens before it.
-- A request that fits even if every earlier one is granted is granted.
+- A request is granted if it fits even when every earlier one is granted.
+- A request is refused if it does not fit after just the earlier ones that want a single unit and
+  nothing else, for those are granted as long as anything is left.
 - The earliest open requests depend on no others, so a bounded number of them are replayed in
   order. This keeps long chains of conflicts from taking one pass per link.
 
@@ -16,10 +17,13 @@ The steps repeat until the open claims are few enough for one last replay.
 """
 
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillbook.operators.joins import join_per_key
@@ -27,7 +31,7 @@ from tillbook.operators.ordering import top_k, with_running_totals
 from tillbook.operators.reports import union_all
 from tillbook.sources.scratch import materialize
 
-# The most claims that one task replays: about a second of work and a hundred megabytes.
+# The most claims that one task replays: a few seconds of work, less than a parallel pass takes.
 REPLAY_LIMIT = 500_000
 
 
@@ -75,17 +79,22 @@ def _contested(claims: DataFrame, capacities: DataFrame | None) -> DataFrame:
 
 def _decide_some(waiting: DataFrame, replay_limit: int) -> DataFrame:
     """(request, granted) for those whose outcome is certain, which includes the earliest."""
-    hopeless = waiting.where(F.col("amount") > F.col("capacity")).select("request").distinct()
+    amount, capacity = F.col("amount"), F.col("capacity")
+    requests = waiting.groupBy("request").agg(
+        F.bool_and(amount <= capacity).alias("is_possible"),
+        (F.sum(amount) == 1).cast("int").alias("single_unit"),
+    )
     queue = with_running_totals(
-        join_per_key(waiting, hopeless, "request", "left_anti"),
+        join_per_key(waiting, requests, "request"),
         order_by=["request"],
-        totals={"demand": F.col("amount")},
+        totals={"demand": F.when(F.col("is_possible"), amount), "singles": F.col("single_unit")},
         per=["resource"],
     )
-    fits = F.bool_and(F.col("demand") <= F.col("capacity"))
-    safe = queue.groupBy("request").agg(fits.alias("granted")).where("granted")
-    replayed = _replay(_earliest(waiting, replay_limit))
-    return union_all([hopeless.withColumn("granted", F.lit(False)), safe, replayed]).distinct()
+    never_fits = F.col("singles") - F.col("single_unit") + amount > capacity
+    always_fits = F.col("demand") <= capacity
+    verdict = F.when(F.bool_or(never_fits), False).when(F.bool_and(always_fits), True)
+    certain = queue.groupBy("request").agg(verdict.alias("granted")).where(F.isnotnull("granted"))
+    return certain.union(_replay(_earliest(waiting, replay_limit))).distinct()
 
 
 def _still_contested(waiting: DataFrame, decided: DataFrame) -> DataFrame:
@@ -119,21 +128,19 @@ def _replay(claims: DataFrame) -> DataFrame:
     """(request, granted) from going through a bounded number of claims in order, in one task."""
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left: dict[str, int] = {}
-        for batch in batches:
-            verdicts = []
-            for needs in batch["needs"].to_pylist():
-                after = {
-                    need["resource"]: left.get(need["resource"], need["capacity"]) - need["amount"]
-                    for need in needs
-                }
-                granted = min(after.values()) >= 0
-                if granted:
-                    left.update(after)
-                verdicts.append(granted)
-            yield pa.record_batch({"request": batch["request"], "granted": verdicts})
-
-    needs = F.collect_list(F.struct("resource", "amount", "capacity")).alias("needs")
-    in_order = claims.repartition(1).groupBy("request").agg(needs).sortWithinPartitions("request")
+        rows = chain.from_iterable(
+            zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns))
+            for batch in batches
+        )
+        left, granted = {}, {}
+        for request, needs in groupby(rows, key=itemgetter(0)):
+            after = {name: left.get(name, capacity) - amount for _, name, amount, capacity in needs}
+            granted[request] = min(after.values()) >= 0
+            if granted[request]:
+                left.update(after)
+        yield pa.record_batch([list(granted), list(granted.values())], schema=arrow_schema)
+
     schema = StructType([claims.schema["request"], StructField("granted", BooleanType())])
-    return in_order.mapInArrow(replay, schema)
+    arrow_schema = to_arrow_schema(schema)
+    in_order = claims.repartition(1).sortWithinPartitions("request")
+    return in_order.select("request", "resource", "amount", "capacity").mapInArrow(replay, schema)

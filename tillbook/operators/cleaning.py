@@ -24,7 +24,13 @@ def rename_columns(rows: DataFrame, rename: Callable[[str], str] = snake_case) -
 
 def cast_columns(rows: DataFrame, parsers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Type the named text columns, each with its parser from `tillbook.functions.parsing`."""
-    return rows.withColumns({name: parse(column(name)) for name, parse in parsers.items()})
+
+    def parsed(name: str) -> Column:
+        # Going through a one-element array keeps the parser out of the stage's generated method.
+        # A few inlined ones make that too long for the JVM to compile, which slows the whole scan.
+        return F.transform(F.array(quoted(name)), lambda text: parsers[name](text))[0]
+
+    return rows.withColumns({name: parsed(name) for name in parsers})
 
 
 def fill_missing(rows: DataFrame, text: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -70,7 +70,8 @@ def _group_means(rows: DataFrame, coordinates: Sequence[Column], group: Column)
 def _misplaced_share(
     rows: DataFrame, coordinates: Sequence[Column], group: Column, means: dict[int, Point]
 ) -> float:
-    nearest_mean = F.element_at(F.lit(list(means)), _nearest(coordinates, list(means.values())).cast("int"))
+    place = _nearest(coordinates, list(means.values())).cast("int")
+    nearest_mean = F.element_at(F.lit(list(means)), place)
     return rows.agg(F.avg((nearest_mean != group).cast("int"))).first()[0]
 
 

@@ -62,8 +62,7 @@ def _screen(
     is_contender = F.isnull("_fault") & ~F.col("_orphan")
     for key in spec.keys:
         # Of the stored rows' rules, only the primary key is taken on trust.
-        taken = stored if key == spec.primary_key else stored.select(key).distinct()
-        rows = flag_matches(rows, taken, key, f"_stored_{key}")
+        rows = flag_matches(rows, stored, key, f"_stored_{key}", repeats=key != spec.primary_key)
         is_contender &= ~F.col(f"_stored_{key}")
     return rows.withColumn("_contender", is_contender)
 

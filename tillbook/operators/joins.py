@@ -48,10 +48,16 @@ def full_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     return _add_childless(parents.join(children, key, "right"), parents, children, key)
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add `flag`: whether the row's non-null `key` is in `other`, which has each key only once."""
+def flag_matches(
+    rows: DataFrame, other: DataFrame, key: str, flag: str, *, repeats: bool = False
+) -> DataFrame:
+    """Add `flag`: whether the row's non-null `key` is in `other`. Say if a key `repeats` there."""
     found = other.where(F.isnotnull(key)).select(key).withColumn(flag, F.lit(True))
-    return join_per_key(rows, found, key, "left").withColumn(flag, F.isnotnull(flag))
+    if repeats:
+        joined = join_per_key(rows, found.distinct(), key, "left")
+    else:
+        joined = rows.join(found, key, "left")
+    return joined.withColumn(flag, F.isnotnull(flag))
 
 
 def _add_childless(

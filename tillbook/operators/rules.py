@@ -93,7 +93,8 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, omitted: str | None = None)
         if field.name not in rows.columns:
             filled[field.name] = default(field)
         elif omitted and field.default is not None:
-            filled[field.name] = F.when(column(omitted), default(field)).otherwise(column(field.name))
+            as_sent = column(field.name)
+            filled[field.name] = F.when(column(omitted), default(field)).otherwise(as_sent)
     return rows.withColumns(filled)
 
 

@@ -8,6 +8,8 @@ listings that differ only in how the price is written both stay.
 is neither filled nor compared.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,15 +86,21 @@ def count_duplicates(listings: DataFrame) -> DataFrame:
     )
 
 
-def summarize_categories(listings: DataFrame) -> DataFrame:
-    """Counts and prices of the cleaned listings per category.
+def overview(
+    listings: DataFrame, columns: Sequence[str] = ("title", "final_price", "rating", "category")
+) -> DataFrame:
+    """Some columns of each distinct repaired listing.
 
-    The long texts only serve to tell listings apart, so a digest goes through the shuffle for them.
+    The other columns only tell listings apart, so a digest goes through the shuffle for them.
     """
-    identity = fingerprint(listings.columns)
-    distinct = repair(listings).select("category", "final_price", "rating", identity).distinct()
+    identity = fingerprint(listings.columns).alias("_identity")
+    return repair(listings).select(*map(column, columns), identity).distinct().drop("_identity")
+
+
+def summarize_categories(listings: DataFrame) -> DataFrame:
+    """Counts and prices of the cleaned listings per category."""
     return (
-        parse_prices(distinct)
+        parse_prices(overview(listings, ["category", "final_price", "rating"]))
         .groupBy("category")
         .agg(
             F.count("*").alias("n_listings"),

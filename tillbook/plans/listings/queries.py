@@ -47,7 +47,8 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's price as sent and as a number, which is null if it is unreadable."""
     listings = read_loaded(spark, data_dir).withColumn("price_text", F.col("final_price"))
-    return with_doubles(cleaning.parse_prices(listings)).select(POSITION, "price_text", "final_price")
+    priced = cleaning.parse_prices(listings)
+    return with_doubles(priced.select(POSITION, "price_text", "final_price"))
 
 
 def seeded_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,11 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(cleaning.clean_listings(read_loaded(spark, data_dir), POSITION))
 
 
+def listing_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title, price as sent, rating and category of each distinct listing."""
+    return cleaning.overview(_listings(spark, data_dir))
+
+
 def filter_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct listings rated above 4."""
     return cleaning.top_rated(_listings(spark, data_dir))

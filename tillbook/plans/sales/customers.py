@@ -22,6 +22,8 @@ from tillbook.sources.scratch import materialize
 
 ID = "customer_id"
 
+_SUMS = ("total_sales", "total_profit")
+
 
 def customer_figures(lines: DataFrame) -> DataFrame:
     """Exact, unrounded figures per customer id. The lines without an id are one group.
@@ -64,9 +66,10 @@ def top_ranks(figures: DataFrame, k: int = 15) -> DataFrame:
 
 def ranking(figures: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer row with its id's rounded total sales, in the order of their rank."""
-    rows = join_per_key(identified(customers).select(ID, "customer_name"), _rounded_totals(figures), ID)
-    ranked = with_ranks(materialize(rows, "customer-rows"), "total_sales")
-    return ranked.orderBy("rank", ID, "customer_name").select("customer_name", "total_sales", "rank")
+    names = identified(customers).select(ID, "customer_name")
+    rows = materialize(join_per_key(names, _rounded_totals(figures), ID), "customer-rows")
+    ranked = with_ranks(rows, "total_sales").orderBy("rank", ID, "customer_name")
+    return ranked.select("customer_name", "total_sales", "rank")
 
 
 def regional_summary(figures: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
@@ -119,19 +122,16 @@ def highest_sales(figures: DataFrame, customers: DataFrame) -> DataFrame:
 
 def scorecard(figures: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per id: true totals, rank, dense_rank, and whether its sales are above_average."""
-    cards = (
-        one_row_per_customer(customers)
-        .join(figures, ID)
-        .withColumns({name: to_cents(name) for name in ("total_sales", "total_profit")})
-        .select(ID, "customer_name", "segment", "region", "total_sales", "total_profit", "total_orders")
-    )
+    sums = [to_cents(name).alias(name) for name in _SUMS]
+    cards = one_row_per_customer(customers).join(figures, ID)
+    cards = cards.select(ID, "customer_name", "segment", "region", *sums, "total_orders")
     cards = materialize(cards, "scorecards")
     above_average = F.coalesce(exceeds_mean(cards, "total_sales"), F.lit(False))
     return with_ranks(cards, "total_sales").withColumn("above_average", above_average)
 
 
 def revenue_curve(figures: DataFrame) -> DataFrame:
-    """For each id with sales above 0, the share of customers, and of sales, at or above its total."""
+    """For each id with sales above 0, the shares of customers and sales at or above its total."""
     buyers = identified(figures).where(F.col("total_sales") > 0).select(ID, "total_sales")
     buyers = materialize(buyers, "buyers")
     levels = with_running_totals(
@@ -190,5 +190,5 @@ def _totals_over_rows(figures: DataFrame, customers: DataFrame, labels: Sequence
     Multiplying by the number of rows gives the same sums without forming the pairs.
     """
     groups = identified(customers).groupBy(ID, *labels).count()
-    sums = [to_cents(F.col(name) * F.col("count")).alias(name) for name in ("total_sales", "total_profit")]
+    sums = [to_cents(F.col(name) * F.col("count")).alias(name) for name in _SUMS]
     return join_per_key(groups, figures, ID).select(ID, *labels, *sums, "total_orders")

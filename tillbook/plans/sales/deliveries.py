@@ -11,6 +11,7 @@ from tillbook.operators.upserts import latest_per_key, upsert
 from tillbook.plans.sales import export
 from tillbook.plans.sales.tables import LINE_COLUMNS
 from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.large_csv import POSITION
 from tillbook.sources.scratch import materialize
 
 
@@ -28,12 +29,12 @@ def merge_delivery(table: KeyedTable, csv_dir: str, quarantine_dir: str) -> Data
 
     Returns the lines after the merge, each with its merge_action: kept, updated or inserted.
     """
-    scan = export.scan_files(table.spark, csv_dir, position_column="position")
+    scan = export.scan_files(table.spark, csv_dir, with_position=True)
     has_id = F.col("row_id").isNotNull()
-    delivered = scan.rows.where(has_id).select(*LINE_COLUMNS, "position")
-    latest = latest_per_key(delivered, ["row_id"], by="position").drop("position")
+    delivered = scan.rows.where(has_id).select(*LINE_COLUMNS, POSITION)
+    latest = latest_per_key(delivered, ["row_id"], by=POSITION).drop(POSITION)
     without_id = scan.rows.where(~has_id).select(
-        "position.file",
+        f"{POSITION}.file",
         F.to_json(F.struct(*export.SCHEMA.names)).alias("record"),
         F.lit("no_row_id").alias("reason"),
     )

@@ -60,14 +60,14 @@ def read_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read(TABLE, SCHEMA)
 
 
-def scan_text(spark: SparkSession, csv_dir: str, position_column: str | None = None) -> CsvScan:
+def scan_text(spark: SparkSession, csv_dir: str, with_position: bool = False) -> CsvScan:
     """The export's CSV files as text, under their own headers."""
-    return scan_csv(spark, csv_dir, HEADER, encoding=ENCODING, position_column=position_column)
+    return scan_csv(spark, csv_dir, HEADER, encoding=ENCODING, with_position=with_position)
 
 
-def scan_files(spark: SparkSession, csv_dir: str, position_column: str | None = None) -> CsvScan:
+def scan_files(spark: SparkSession, csv_dir: str, with_position: bool = False) -> CsvScan:
     """The export's CSV files in the shape of `SCHEMA`."""
-    scan = scan_text(spark, csv_dir, position_column)
+    scan = scan_text(spark, csv_dir, with_position)
     return scan._replace(rows=type_numbers(rename_columns(scan.rows)))
 
 

@@ -20,6 +20,9 @@ from tillbook.sources.tables import TableFolder
 
 logger = logging.getLogger(__name__)
 
+# The last day that the repeat-purchase model may learn from.
+CUTOFF = date(2023, 8, 31)
+
 
 # Tables
 
@@ -233,16 +236,19 @@ def discount_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.fit_margin_to_discount(read_loaded(spark, data_dir))
 
 
-def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 8, 31)
-) -> DataFrame:
-    """Each customer's chance of ordering in the year after `cutoff`. Logs how well that held."""
-    predictions = predict_repeat_purchases(read_loaded(spark, data_dir), cutoff)
+def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of ordering in the year after the cutoff. Logs how well that held."""
+    predictions = predict_repeat_purchases(read_loaded(spark, data_dir), CUTOFF)
     quality = assess_predictions(predictions).first().asDict()
-    logger.info("Repeat-purchase model on the year after %s: %s", cutoff, quality)
+    logger.info("Repeat-purchase model on the year after %s: %s", CUTOFF, quality)
     return predictions
 
 
+def repeat_purchase_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the repeat-purchase model ranks and is calibrated on the year after the cutoff."""
+    return assess_predictions(predict_repeat_purchases(read_loaded(spark, data_dir), CUTOFF))
+
+
 def customer_value_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of customers with similar order counts, spend and discounts."""
     return group_by_value(_figures(spark, data_dir))

@@ -44,7 +44,8 @@ def predict_repeat_purchases(export: DataFrame, cutoff: date, horizon_days: int
     Also gives their n_orders and idle_days at the cutoff, and whether they truly ordered_again.
     """
     training_cutoff = cutoff - timedelta(horizon_days)
-    histories = materialize(_histories(export, [training_cutoff, cutoff], horizon_days), "histories")
+    histories = _histories(export, [training_cutoff, cutoff], horizon_days)
+    histories = materialize(histories, "order-histories")
     model = _fit(histories.where(F.col("cutoff") == training_cutoff))
     return histories.where(F.col("cutoff") == cutoff).select(
         ID, "n_orders", "idle_days", "ordered_again", model.probability().alias("probability")

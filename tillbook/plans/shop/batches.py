@@ -141,7 +141,9 @@ def _screen(shop: Shop, needs: DataFrame) -> DataFrame:
         "product_id": shop.products.select("product_id", "stock_qty"),
     }
     supply = stack({kind: ids.toDF("id", "free") for kind, ids in stored.items()}, label="kind")
-    matches = needs.join(supply, _NEED).selectExpr("batch_id", "kind", "amount > free AS is_short")
+    matches = needs.join(supply, _NEED).selectExpr(
+        "batch_id", "kind", "(amount > free) IS TRUE AS is_short"
+    )
 
     kind, amount, is_short = F.col("kind"), F.col("amount"), F.col("is_short")
     is_own_id, has_id = kind.isin(_OWN_IDS), F.isnotnull("id")

@@ -41,8 +41,8 @@ def rejected_name(spec: TableSpec) -> str:
 
 def define_tables(shop: TableFolder) -> None:
     """Drop the four tables if they exist and create them empty, as declared."""
-    definitions = {spec.name: partial(shop.define, stored_name(spec), spec.schema) for spec in SPECS}
-    run_concurrently(shop.spark, definitions)
+    creates = {spec.name: partial(shop.define, stored_name(spec), spec.schema) for spec in SPECS}
+    run_concurrently(shop.spark, creates)
 
 
 def append_inserts(
@@ -84,17 +84,26 @@ def build_database(
 
 def _load(input_dir: str, target: TableFolder, spec: TableSpec, run_date: date | None) -> DataFrame:
     """Fill one empty table. Returns an `outcome` for each row, read from what was written."""
-    # Stored rows go first, by id: 2^64 below their id is before any insert_id.
     stored = read_stored(target.spark, input_dir, spec)
-    stored = stored.withColumn("turn", F.col(spec.primary_key) - Decimal(2**64))
     waiting = complete_inserts(read_waiting(target.spark, input_dir, spec), spec, run_date)
-    rows = union_all([stored, waiting.withColumn("turn", F.col("insert_id"))])
-
+    rows = _in_turn(stored, waiting, spec.primary_key)
     judged = judge_inserts(rows, spec, turn="turn", parents=_parents(target, spec)).drop("turn")
     loaded, rejected = _store(target, spec, judged, keep_rejected=target.replace)
     return loaded.select(F.lit("loaded").alias("outcome")).union(rejected.select("reason"))
 
 
+def _in_turn(stored: DataFrame, waiting: DataFrame, key: str) -> DataFrame:
+    """All rows with a `turn`: first the stored ones by `key`, then the waiting by insert_id."""
+    ids = union_all([stored.select(key), waiting.select("insert_id")])
+    lowest, highest, first = ids.agg(F.min(key), F.max(key), F.min("insert_id")).fillna(0).first()
+    shift = highest - first + 1
+    if abs(lowest) + abs(shift) >= 2**63:
+        # Decimals are slower, but have room for ids that span all 64 bits.
+        shift = Decimal(shift)
+    stored = stored.withColumn("turn", F.col(key) - shift)
+    return union_all([stored, waiting.withColumn("turn", F.col("insert_id"))])
+
+
 def _parents(shop: TableFolder, spec: TableSpec) -> dict[str, DataFrame]:
     parents = [parent for parent in SPECS if parent.name in spec.references.values()]
     return {parent.name: shop.read(stored_name(parent), parent.schema) for parent in parents}

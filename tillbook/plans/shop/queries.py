@@ -279,7 +279,8 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date that each waiting order gets, and whether it is the stamped run date."""
     sent = read_waiting(spark, data_dir, ORDERS).withColumn("stamped", F.col("order_date").isNull())
-    return tables.stamp_date(sent, RUN_DATE).select("insert_id", "order_id", "order_date", "stamped")
+    dated = tables.stamp_date(sent, RUN_DATE)
+    return dated.select("insert_id", "order_id", "order_date", "stamped")
 
 
 def decrement_stock(spark: SparkSession, data_dir: str) -> DataFrame:

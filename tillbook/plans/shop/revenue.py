@@ -69,4 +69,5 @@ def best_sellers(orders: DataFrame, items: DataFrame, products: DataFrame, k: in
 
 def _net_revenue() -> Column:
     """Aggregate: the exact net value of the items, rounded once."""
-    return to_cents(F.sum(net_amount(F.col("unit_price"), F.col("quantity"), F.col("discount_pct"))))
+    net = net_amount(F.col("unit_price"), F.col("quantity"), F.col("discount_pct"))
+    return to_cents(F.sum(net))

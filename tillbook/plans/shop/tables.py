@@ -23,6 +23,7 @@ from tillbook.sources.tables import TableFolder
 
 MONEY = DecimalType(18, 2)
 
+# The order statuses that mean something to the jobs. A status is free text, so others occur.
 PENDING, DELIVERED, CANCELLED = "Pending", "Delivered", "Cancelled"
 
 CUSTOMERS = TableSpec(
@@ -130,7 +131,7 @@ def stamp_date(orders: DataFrame, run_date: date | None = None) -> DataFrame:
     return orders.withColumn("order_date", F.coalesce("order_date", stamp))
 
 
-def complete_inserts(inserts: DataFrame, spec: TableSpec, run_date: date | None = None) -> DataFrame:
+def complete_inserts(sent: DataFrame, spec: TableSpec, run_date: date | None = None) -> DataFrame:
     """Fill in what the sender left to the shop: the defaults and an order's date."""
-    filled = apply_defaults(inserts, spec, omitted="use_default")
+    filled = apply_defaults(sent, spec, omitted="use_default")
     return stamp_date(filled, run_date) if spec == ORDERS else filled

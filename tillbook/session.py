@@ -9,6 +9,8 @@ def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         # Split a skewed join even where the next step then needs a shuffle of its own.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # The JVM never compiles a longer method, so let Spark split the code for very wide tables.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         # Recording the Python line of every expression makes building a plan several times slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

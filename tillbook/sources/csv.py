@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.columns import sql_column, sql_string
-from tillbook.sources import large_csv
+from tillbook.functions.columns import column, sql_column, sql_string
 from tillbook.sources.encodings import TextEncoding
+from tillbook.sources.large_csv import POSITION, parse_lines, position_columns
 
 # The spellings of "no value" that spreadsheets and data tools write; the same set as in pandas.
 MISSING_TOKENS = (
@@ -66,7 +66,7 @@ def scan_csv(
     *,
     encoding: str = "utf-8",
     missing_tokens: Collection[str] = MISSING_TOKENS,
-    position_column: str | None = None,
+    with_position: bool = False,
     large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> CsvScan:
     """Read the CSV files under `path`, every column as text.
@@ -78,8 +78,8 @@ def scan_csv(
         header: The column names, by default those of the first file. A file that starts with
             other names fails the read.
         encoding: UTF-8, or a single-byte encoding such as windows-1252.
-        position_column: The name of an added (file, block, place) column that sorts the rows as
-            they stand in the files.
+        with_position: Whether to add the column `POSITION`, a (file, block, place) that sorts the
+            rows as they stand in the files.
         large_file_bytes: The size above which a file is shared among several tasks.
     """
     text = TextEncoding(encoding)
@@ -88,24 +88,14 @@ def scan_csv(
     names = [text.name_as_read(name) for name in header]
     records = _parse_records(spark, path, names, text, large_file_bytes)
 
-    fields = [sql_column(name) for name in names]
-    missing = ", ".join(map(sql_string, ["", *missing_tokens]))
-    values = {
-        name: f"if({field} IN ({missing}), NULL, {text.decode_sql(field)})"
-        for name, field in zip(header, fields)
-    }
-    if position_column:
-        values[position_column] = "_position"
-    is_header = F.expr(f"array({', '.join(fields)}) = array({', '.join(map(sql_string, names))})")
-    n_fields = _count_fields(F.col(_IRREGULAR), first_field=F.expr(fields[0]))
-    too_long = F.coalesce(n_fields > len(names), F.lit(False))
+    too_long = F.coalesce(_count_fields(column(names[0])) > len(names), F.lit(False))
+    is_header = F.expr(" AND ".join(f"{sql_column(name)} <=> {sql_string(name)}" for name in names))
+    rows = records.where(~too_long & ~is_header).drop(_IRREGULAR).toDF(*header, POSITION)
+    rows = text.decode(_null_out(rows, header, ["", *missing_tokens]), header)
+    rejected = records.where(too_long).select(f"{POSITION}.file", F.col(_IRREGULAR).alias("record"))
     return CsvScan(
-        rows=records.where(~too_long & ~is_header).selectExpr(*values.values()).toDF(*values),
-        rejected=records.where(too_long).select(
-            "_position.file",
-            F.expr(text.decode_sql(_IRREGULAR)).alias("record"),
-            F.lit("too_many_fields").alias("reason"),
-        ),
+        rows=rows if with_position else rows.drop(POSITION),
+        rejected=text.decode(rejected, ["record"]).withColumn("reason", F.lit("too_many_fields")),
     )
 
 
@@ -126,37 +116,30 @@ def _reader(spark: SparkSession, text: TextEncoding) -> DataFrameReader:
 def _parse_records(
     spark: SparkSession, path: str, names: Sequence[str], text: TextEncoding, large_file_bytes: int
 ) -> DataFrame:
-    """The fields and position of every record of the small and of the large files."""
+    """For every record, in small and large files: its fields, irregular text and position."""
     schema = StructType([StructField(name, StringType()) for name in [*names, _IRREGULAR]])
     options = {**_DIALECT, "columnNameOfCorruptRecord": _IRREGULAR}
-    is_large = F.col("_metadata.file_size") > large_file_bytes
+    parsed = _reader(spark, text).options(**options, enforceSchema=False).csv(path, schema)
+    position = F.struct(*position_columns())
 
-    records = (
-        _reader(spark, text)
-        .options(**options, enforceSchema=False)
-        .csv(path, schema)
-        .where(~is_large)
-        .withColumn("_position", F.struct(*large_csv.position_columns()))
-    )
+    is_large = F.col("_metadata.file_size") > large_file_bytes
     large_lines = spark.read.text(path, lineSep="\n").where(is_large)
     if large_lines.isEmpty():
-        return records
-
-    fields = F.from_csv("record", F.lit(schema.toDDL()), options)
-    is_first = (F.col("block") == 0) & (F.col("place") == 1)
-    is_header = F.col("fields") == F.struct(*map(F.lit, [*names, None])).cast(schema)
-    wrong_header = F.raise_error(F.concat(F.lit("Unexpected CSV header in "), "file"))
-    large_records = (
-        large_csv.join_lines(large_lines, text.charset)
-        .withColumn("fields", fields)
-        .withColumn("fields", F.when(is_first & ~is_header, wrong_header).otherwise(F.col("fields")))
-        .select("fields.*", F.struct("file", "block", "place").alias("_position"))
-    )
-    return records.union(large_records)
+        return parsed.withColumn(POSITION, position)
+    small = parsed.where(~is_large).withColumn(POSITION, position)
+    return small.union(parse_lines(large_lines, text.charset, schema, options))
 
 
-def _count_fields(record: Column, first_field: Column) -> Column:
-    # The first field is looked at because Spark refuses a scan that uses only the record's text.
+def _count_fields(first_field: Column) -> Column:
+    """The number of fields of an irregular record; null for a regular one."""
+    record = F.col(_IRREGULAR)
     without_quoted_text = F.regexp_replace(record, r'(?<![^,])(?:"[^"]*+")++', "")
     n_separators = F.regexp_count(without_quoted_text, F.lit(","))
+    # The first field is looked at because Spark refuses a scan that uses only the record's text.
     return F.when(record == first_field, 1).otherwise(n_separators + 1)
+
+
+def _null_out(rows: DataFrame, names: Sequence[str], tokens: Sequence[str]) -> DataFrame:
+    listed = ", ".join(map(sql_string, tokens))
+    values = [F.expr(f"if({text} IN ({listed}), NULL, {text})") for text in map(sql_column, names)]
+    return rows.withColumns(dict(zip(names, values)))

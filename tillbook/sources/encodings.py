@@ -5,8 +5,12 @@ which the two differ are translated afterwards. The session's settings stay as t
 """
 
 import codecs
+from collections.abc import Sequence
 
-from tillbook.functions.columns import sql_string
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.columns import sql_column, sql_string
 
 
 class TextEncoding:
@@ -17,13 +21,17 @@ class TextEncoding:
         self.charset = "utf-8" if self.name == "utf-8" else "iso-8859-1"
         self._corrections = {} if self.name == "utf-8" else _differences_from_latin_1(name)
 
-    def decode_sql(self, text: str) -> str:
-        """SQL for the true text of a column, given as SQL, that Spark has read in `charset`."""
+    def decode(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Give the named columns, which Spark has read in `charset`, their true text."""
         if not self._corrections:
-            return text
-        wrong, right = "".join(self._corrections), "".join(self._corrections.values())
-        is_ascii = f"octet_length({text}) = length({text})"
-        return f"if({is_ascii}, {text}, translate({text}, {sql_string(wrong)}, {sql_string(right)}))"
+            return rows
+        wrong, right = (sql_string("".join(side)) for side in zip(*self._corrections.items()))
+
+        def decoded(text: str) -> str:
+            is_ascii = f"octet_length({text}) = length({text})"
+            return f"if({is_ascii}, {text}, translate({text}, {wrong}, {right}))"
+
+        return rows.withColumns({name: F.expr(decoded(sql_column(name))) for name in names})
 
     def decode_name(self, name: str) -> str:
         """The true text of a column name that Spark has read in `charset`."""

@@ -44,7 +44,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder under `parent`. It goes when the application exits, at the latest.
+    """A new, uniquely named folder under `parent` that lasts no longer than the application.
 
     This is the only kind of path that the library ever removes.
     """

@@ -6,8 +6,13 @@ opens or closes a record of several lines, so a line continues a record exactly
 of such lines stand before it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+POSITION = "_position"
 
 _ENDS_INSIDE_QUOTED_FIELD = r'^(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
 
@@ -21,11 +26,30 @@ def position_columns() -> list[Column]:
     ]
 
 
-def join_lines(text_scan: DataFrame, charset: str) -> DataFrame:
-    """Turn a scan of text lines into the non-empty CSV records: file, block, place and record.
+def parse_lines(
+    text_scan: DataFrame, charset: str, schema: StructType, options: Mapping[str, str]
+) -> DataFrame:
+    """Turn a scan of text lines into CSV records, headers included, each with its `POSITION`.
 
-    A lone double quote in an unquoted field would throw the count off, so it fails the read.
+    The last column of `schema` is Spark's column for corrupt records, and the others are the
+    header. The read fails if a file starts otherwise, or has a lone double quote in an unquoted
+    field, which would throw the count off.
     """
+    is_first = (F.col("block") == 0) & (F.col("place") == 1)
+    header = F.struct(*map(F.lit, [*schema.names[:-1], None])).cast(schema)
+    failure = F.raise_error(F.concat(F.lit("Unexpected CSV header in "), "file"))
+    checked = F.when(is_first & (F.col("parsed") != header), failure).otherwise(F.col("parsed"))
+    return (
+        _join_lines(text_scan, charset)
+        # Exploding keeps Spark from parsing a record again for each field that a filter uses.
+        .withColumn("parsed", F.explode(F.array(F.from_csv("record", schema.toDDL(), options))))
+        .withColumn("parsed", checked)
+        .select("parsed.*", F.struct("file", "block", "place").alias(POSITION))
+    )
+
+
+def _join_lines(text_scan: DataFrame, charset: str) -> DataFrame:
+    """The file, block, place and text of each non-empty record."""
     lines = _count_odd_lines(
         text_scan.select(
             *position_columns(), F.decode(F.col("value").cast("binary"), charset).alias("record")

@@ -39,7 +39,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made in this block when it ends, for work that stores its results."""
+    """Remove the scratch tables made in this block when it ends. No result may still read them."""
     folder = TemporaryFolder(spark, _application_folder(spark).path)
     token = _scoped_folder.set(folder)
     try:

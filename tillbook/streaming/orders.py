@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -31,7 +31,7 @@ def start_placing(
 
     Args:
         deliveries: A glob pattern for the delivery folders, such as "inbox/*".
-        interval: How often to look for deliveries. Without one, place those that are there and stop.
+        interval: How often to look for deliveries. Without one, place those present and stop.
     """
     spark, options = opening.orders.sparkSession, StreamOptions(interval)
     names = [waiting_name(spec) for spec in _SPECS]

@@ -64,10 +64,10 @@ def start_daily_sales(
             F.coalesce(F.sum("profit"), F.lit(0)).alias("daily_profit"),
         )
     )
-    undated = arrivals.where(day.isNull())
+    undated = arrivals.where(day.isNull()).writeStream.format("parquet")
     writers = {
         "daily_sales": _upserting(totals, daily_sales_table(spark, output_dir)),
-        "quarantine": undated.writeStream.format("parquet").option("path", f"{output_dir}/quarantine"),
+        "quarantine": undated.option("path", f"{output_dir}/quarantine"),
     }
     return [
         start(spark, writer, f"{output_dir}/_progress/{name}", options)
