@@ -19,14 +19,14 @@ def refused_by_loop(requests, capacities):
 
 
 def refused_by_spark(spark, requests, capacities, replay_limit):
-    claims = [(request, *need) for request, needs in requests.items() for need in needs.items()]
+    claims = [
+        (request, resource, amount, capacities.get(resource, 1))
+        for request, needs in requests.items()
+        for resource, amount in needs.items()
+    ]
+    schema = "request bigint, resource string, amount bigint, capacity bigint"
     with settings(spark, MANY_PARTITIONS):
-        refused = admission.refused_requests(
-            frame(spark, "request bigint, resource string, amount bigint", claims),
-            frame(spark, "resource string, capacity bigint", list(capacities.items())),
-            replay_limit,
-        )
-    return rows_of(refused)
+        return rows_of(admission.refused_requests(frame(spark, schema, claims), replay_limit))
 
 
 @pytest.mark.parametrize("replay_limit", [40, 600, admission.REPLAY_LIMIT])

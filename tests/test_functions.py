@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 from tillbook.functions import columns, money, parsing
-from tillbook.functions.sketches import approx_distinct
 
 # Made-up junk that lenient parsers take for numbers.
 NOT_NUMBERS = ["", " ", ".", "+", "e5", "1e", "NaN", "inf", "5f", "7d", "4,3", "2_400", "६४०"]
@@ -110,10 +109,3 @@ def test_seeded_integer_is_uniform_and_independent_of_partitioning(spark):
 
     assert draw(1, seed=42) == draw(7, seed=42) != draw(1, seed=43)
     assert Counter(draw(1, seed=42)) == pytest.approx(dict.fromkeys(range(1, 6), 2000), rel=0.08)
-
-
-def test_approx_distinct_counts_empty_text_but_not_null(spark):
-    rows = frame(spark, "value string", [("",), ("a",), ("A",), ("a",), (None,)])
-    assert rows.agg(approx_distinct(rows.value)).first()[0] == 3
-    many = spark.range(500_000).agg(approx_distinct(F.col("id"))).first()[0]
-    assert many == pytest.approx(500_000, rel=0.02)

@@ -93,6 +93,14 @@ def test_profiles_with_awkward_names_and_nan(spark):
     assert in_order(profiling.duplicate_count(rows.limit(0))) == [(0,)]
 
 
+def test_distinct_estimates_count_empty_text_but_not_null(spark):
+    few = frame(spark, "`a.b` string", [("",), ("a",), ("A",), ("a",), (None,)])
+    assert in_order(profiling.approx_distinct_profile(few)) == [("a.b", 4, 3)]
+    many = spark.range(0, 600_000, numPartitions=12).select((F.col("id") % 400_000).alias("n"))
+    expected = ("n", 600_000, pytest.approx(400_000, rel=0.02))
+    assert in_order(profiling.approx_distinct_profile(many)) == [expected]
+
+
 def test_one_odd_field_changes_the_inferred_type(spark):
     columns = {
         ("whole", "bigint"): [" +1 ", None, str(-(2**63))],

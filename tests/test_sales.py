@@ -143,7 +143,7 @@ def test_a_delivery_is_merged_once_and_a_stop_leaves_the_old_lines(spark, tmp_pa
         (2, None, "updated"),
         (3, 4, "inserted"),
     ]
-    reasons = spark.read.parquet(str(tmp_path / "quarantine")).select("reason")
+    reasons = spark.read.parquet(str(tmp_path / "quarantine")).select("reason").distinct()
     assert rows_of(reasons) == [("no_row_id",), ("too_many_fields",)]
 
     merge()

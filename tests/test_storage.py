@@ -15,7 +15,7 @@ from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
 from tillbook.sources.sql import run_sql
 from tillbook.sources.tables import TableFolder
-from tillbook.sources.versions import Version
+from tillbook.sources.versions import Change, Version
 
 
 def numbers(spark, *ids):
@@ -50,15 +50,18 @@ def test_create_if_absent_keeps_a_finished_table_and_rebuilds_a_half_written_one
 
 
 def test_a_commit_shows_all_its_tables_or_none(spark, tmp_path):
-    root, one = str(tmp_path), numbers(spark, 1)
-    first = Version.latest(spark, root).commit(append={"log": one}, replace={"now": one})
+    def change(logged, current):
+        return Change({"log": logged, "now": current}, clear=["now"])
+
+    root = str(tmp_path)
+    first = Version.latest(spark, root).commit(change(numbers(spark, 1), numbers(spark, 1)))
     with pytest.raises(Exception, match="stopped"):
-        first.commit({"log": numbers(spark, 9)}, {"now": failing(spark)})
+        first.commit(change(numbers(spark, 9), failing(spark)))
     assert Version.latest(spark, root) == first
 
-    first.commit({"log": numbers(spark, 2)}, {"now": numbers(spark, 2)})
+    first.commit(change(numbers(spark, 2), numbers(spark, 2)))
     with pytest.raises(FileExistsError):
-        first.commit({"log": numbers(spark, 9)})
+        first.commit(change(numbers(spark, 9), numbers(spark, 9)))
 
     second = Version.latest(spark, root)
     assert (rows_of(second.read("log")), rows_of(second.read("now"))) == ([(1,), (2,)], [(2,)])
@@ -66,7 +69,7 @@ def test_a_commit_shows_all_its_tables_or_none(spark, tmp_path):
 
 
 def test_a_keyed_table_follows_its_upserts_across_a_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_pending=2)
+    table = KeyedTable(spark, str(tmp_path), "t", ["key"], max_pending=2)
     schema, expected = "key string, step int", [("twice", 0), ("twice", 0), ("kept", 0), (None, 0)]
     table.create_if_absent(frame(spark, schema, expected))
     table.create_if_absent(frame(spark, schema, []))
@@ -76,17 +79,18 @@ def test_a_keyed_table_follows_its_upserts_across_a_compaction(spark, tmp_path):
         table.upsert(frame(spark, schema, changes))
         expected = [row for row in expected if row[0] not in keys] + changes
         assert rows_of(table.read()) == ordered(expected)
-    assert len(Version.latest(spark, table.root).folders("changes")) == 1
+    assert len(Version.latest(spark, table.root).folders("t_upserts")) == 1
 
 
 def test_a_date_range_reads_only_its_months(spark, tmp_path):
     days = [date(2024, month, day) for month, day in [(7, 31), (8, 1), (8, 9), (9, 2), (9, 3)]]
     rows = frame(spark, "day date", [(day,) for day in [*days, None]])
-    write_by_date(rows, str(tmp_path), "day")
-    for july_file in tmp_path.glob("*2024-07*/*.parquet"):
-        july_file.write_bytes(b"Made-up damage, which fails any read of this month.")
+    path = str(tmp_path / "days")
+    write_by_date(rows, path, "day")
+    [july_file] = tmp_path.glob("days/*2024-07*/*.parquet")
+    july_file.write_bytes(b"Made-up damage, which fails any read of this month.")
 
-    in_range = read_date_range(spark, str(tmp_path), rows.schema, "day", days[2], days[3])
+    in_range = read_date_range(spark, path, rows.schema, "day", days[2], days[3])
 
     assert rows_of(in_range) == [(days[2],), (days[3],)]
     assert "GreaterThanOrEqual(day,2024-08-09)" in executed_plan(in_range)

@@ -40,41 +40,40 @@ def resource_name(kind: Column, value: Column) -> Column:
     return F.concat_ws(":", kind, value.cast("string")).alias("resource")
 
 
-def refused_requests(
-    claims: DataFrame, capacities: DataFrame | None = None, replay_limit: int = REPLAY_LIMIT
-) -> DataFrame:
+def refused_requests(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
     """The `request` values that are refused. All other requests are granted.
 
     Args:
         claims: One row per request and resource: `request`, which sorts in the order of arrival,
-            the `resource` as text, and a positive `amount`.
-        capacities: The `capacity` of each `resource`. Unlisted ones, such as ids, have 1.
+            the `resource` as text, a positive whole `amount`, and the resource's `capacity`.
         replay_limit: The most claims to give to one task.
     """
-    waiting = materialize(_contested(claims, capacities), "contested-claims")
+    waiting = _contested(claims.withColumn("granted", F.lit(None).cast("boolean")))
     verdicts = []
     while waiting.count() > replay_limit:
         decided = materialize(_decide_some(waiting, replay_limit), "verdicts")
-        waiting = materialize(_still_contested(waiting, decided), "contested-claims")
+        waiting = _contested(waiting.join(decided, "request", "left"))
         verdicts.append(decided)
     verdicts.append(_replay(waiting))
     return materialize(union_all(verdicts).where(~F.col("granted")).select("request"), "refused")
 
 
-def _contested(claims: DataFrame, capacities: DataFrame | None) -> DataFrame:
-    """The claims on resources that are not enough for all, each with its resource's capacity."""
-    entries = claims.select("resource", "amount", F.lit(None).cast("bigint").alias("capacity"))
-    if capacities is not None:
-        entries = union_all([entries, capacities])
+def _contested(claims: DataFrame) -> DataFrame:
+    """Store the open claims, where `granted` is null, on resources that are not enough for all.
+
+    Their capacity becomes what the granted claims have left.
+    """
+    is_open = F.isnull("granted")
+    demand = F.sum(F.when(is_open, F.col("amount")))
+    used = F.sum(F.when(F.col("granted"), F.col("amount")).otherwise(0))
     scarce = (
-        entries.groupBy("resource")
-        .agg(
-            F.sum("amount").alias("demand"),
-            F.coalesce(F.max("capacity"), F.lit(1)).alias("capacity"),
-        )
+        claims.groupBy("resource")
+        .agg(demand.alias("demand"), (F.max("capacity") - used).alias("capacity"))
         .where(F.col("demand") > F.col("capacity"))
+        .drop("demand")
     )
-    return join_per_key(claims, scarce.drop("demand"), "resource")
+    open_claims = claims.where(is_open).select("request", "resource", "amount")
+    return materialize(join_per_key(open_claims, scarce, "resource"), "contested-claims")
 
 
 def _decide_some(waiting: DataFrame, replay_limit: int) -> DataFrame:
@@ -97,23 +96,6 @@ def _decide_some(waiting: DataFrame, replay_limit: int) -> DataFrame:
     return certain.union(_replay(_earliest(waiting, replay_limit))).distinct()
 
 
-def _still_contested(waiting: DataFrame, decided: DataFrame) -> DataFrame:
-    """The undecided claims on resources that are short after serving the granted ones."""
-    claims = waiting.join(decided, "request", "left")
-    is_open = F.col("granted").isNull()
-    used = F.sum(F.when(F.col("granted"), F.col("amount")).otherwise(0))
-    scarce = (
-        claims.groupBy("resource")
-        .agg(
-            F.sum(F.when(is_open, F.col("amount"))).alias("demand"),
-            (F.max("capacity") - used).alias("capacity"),
-        )
-        .where(F.col("demand") > F.col("capacity"))
-    )
-    open_claims = claims.where(is_open).select("request", "resource", "amount")
-    return join_per_key(open_claims, scarce.drop("demand"), "resource")
-
-
 def _earliest(waiting: DataFrame, limit: int) -> DataFrame:
     """All claims of the earliest requests: about `limit` / 2, judged from 100 evenly spread ones.
 

@@ -74,8 +74,12 @@ def _drop_outbid(screened: DataFrame, spec: TableSpec, turn: str, replay_limit:
     for later rows, and such effects run in chains.
     """
     resources = [resource_name(F.lit(key), F.col(key)) for key in spec.keys]
-    claims = screened.where("_contender").select(turn, F.explode(F.array(*resources)), F.lit(1))
-    outbid = refused_requests(claims.toDF("request", "resource", "amount"), None, replay_limit)
+    claims = (
+        screened.where("_contender")
+        .select(F.col(turn).alias("request"), F.explode(F.array(*resources)).alias("resource"))
+        .withColumns({"amount": F.lit(1), "capacity": F.lit(1)})
+    )
+    outbid = refused_requests(claims, replay_limit)
     flagged = flag_matches(screened, outbid.toDF(turn), turn, "_outbid")
     return flagged.withColumn("_contender", F.col("_contender") & ~F.col("_outbid"))
 

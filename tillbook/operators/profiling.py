@@ -1,13 +1,11 @@
 """A first look at a table. Each profile is one pass over it, however many columns there are."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import column, fingerprint, quoted
+from tillbook.functions.columns import fingerprint, quoted
 from tillbook.functions.parsing import is_bigint, is_number
-from tillbook.functions.sketches import approx_distinct
+from tillbook.operators.sketches import estimate_distinct
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
@@ -27,9 +25,12 @@ def column_info(rows: DataFrame) -> DataFrame:
         else F.count(quoted(name))
         for name, data_type in rows.dtypes
     ]
-    data_types = [F.lit(data_type) for _, data_type in rows.dtypes]
-    n_rows = [F.count("*")] * len(filled)
-    return _per_column(rows, data_type=data_types, non_null=filled, n_rows=n_rows)
+    figures = rows.agg(
+        F.lit([data_type for _, data_type in rows.dtypes]).alias("data_type"),
+        F.array(*filled).alias("non_null"),
+        F.array_repeat(F.count("*"), len(filled)).alias("n_rows"),
+    )
+    return _per_column(figures, rows.columns)
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -62,12 +63,7 @@ def infer_types(text_rows: DataFrame) -> DataFrame:
 
 def approx_distinct_profile(rows: DataFrame) -> DataFrame:
     """For each column, its exact non_null count and an estimate of its distinct values."""
-    values = [column(name) for name in rows.columns]
-    return _per_column(
-        rows,
-        non_null=[F.count(value) for value in values],
-        approx_distinct=[approx_distinct(value) for value in values],
-    )
+    return _per_column(estimate_distinct(rows, rows.columns), rows.columns)
 
 
 def duplicate_count(rows: DataFrame) -> DataFrame:
@@ -76,8 +72,7 @@ def duplicate_count(rows: DataFrame) -> DataFrame:
     return copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n_duplicates"))
 
 
-def _per_column(rows: DataFrame, **figures: Sequence[Column]) -> DataFrame:
-    """One row per column of `rows`: its column_name, and its entry in each list of aggregates."""
-    lists = [F.array(*aggregates).alias(name) for name, aggregates in figures.items()]
-    totals = rows.agg(F.lit(rows.columns).alias("column_name"), *lists)
-    return totals.select(F.inline(F.arrays_zip(*totals.columns)))
+def _per_column(figures: DataFrame, names: list[str]) -> DataFrame:
+    """Turn one row of arrays, with an entry for each name, into one row per column_name."""
+    named = figures.select(F.lit(names).alias("column_name"), "*")
+    return named.select(F.inline(F.arrays_zip(*named.columns)))

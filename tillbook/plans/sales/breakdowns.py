@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import mean, ratio
-from tillbook.functions.sketches import approx_distinct
 from tillbook.operators.averages import exceeds_mean
 from tillbook.operators.cleaning import drop_duplicate_rows
 from tillbook.operators.joins import join_per_key
+from tillbook.operators.sketches import estimate_distinct
 from tillbook.plans.sales.customers import ID, customer_figures, identified
 
 # A margin that falls more slowly than this with the discount counts as flat.
@@ -96,7 +96,7 @@ def retention_by_segment(export: DataFrame) -> DataFrame:
 
 def approx_reach(export: DataFrame) -> DataFrame:
     """Estimates of the distinct orders and customers per region and category, in one pass."""
-    return export.groupBy("region", "category").agg(
-        approx_distinct(F.col("order_id")).alias("approx_orders"),
-        approx_distinct(F.col(ID)).alias("approx_customers"),
+    group, estimates = ["region", "category"], F.col("approx_distinct")
+    return estimate_distinct(export, ["order_id", ID], by=group).select(
+        *group, estimates[0].alias("approx_orders"), estimates[1].alias("approx_customers")
     )

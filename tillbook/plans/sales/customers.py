@@ -66,9 +66,10 @@ def top_ranks(figures: DataFrame, k: int = 15) -> DataFrame:
 
 def ranking(figures: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer row with its id's rounded total sales, in the order of their rank."""
-    names = identified(customers).select(ID, "customer_name")
+    # The last sort key lets the rows of an id with very many addresses be shared among tasks.
+    names = identified(customers).select(ID, "customer_name", F.xxhash64("*").alias("variant"))
     rows = materialize(join_per_key(names, _rounded_totals(figures), ID), "customer-rows")
-    ranked = with_ranks(rows, "total_sales").orderBy("rank", ID, "customer_name")
+    ranked = with_ranks(rows, "total_sales").orderBy("rank", "customer_name", "variant")
     return ranked.select("customer_name", "total_sales", "rank")
 
 

@@ -17,15 +17,15 @@ from tillbook.sources.scratch import materialize
 
 def stored_lines(spark: SparkSession, table_dir: str) -> KeyedTable:
     """The table of order lines that deliveries are merged into."""
-    return KeyedTable(spark, table_dir, key=["row_id"])
+    return KeyedTable(spark, table_dir, "lines", key=["row_id"])
 
 
 def merge_delivery(table: KeyedTable, csv_dir: str, quarantine_dir: str) -> DataFrame:
     """Upsert a delivery's lines by row_id, in one commit that writes only the delivered lines.
 
     Of the records with one Row ID the last wins, taking the files in the order of their names, and
-    replaces every stored line of that id. Records with too many fields or without a Row ID replace
-    the content of `quarantine_dir`. Merging the same delivery again changes no line.
+    replaces every stored line of that id. Records with too many fields or without a Row ID are
+    added to the table at `quarantine_dir`. Merging the same delivery again changes no line.
 
     Returns the lines after the merge, each with its merge_action: kept, updated or inserted.
     """
@@ -41,7 +41,7 @@ def merge_delivery(table: KeyedTable, csv_dir: str, quarantine_dir: str) -> Data
     rejected = scan.rejected.unionByName(without_id)
     reads = {
         "changes": partial(materialize, latest, "delivered-lines"),
-        "quarantine": partial(rejected.write.parquet, quarantine_dir, mode="overwrite"),
+        "quarantine": partial(rejected.write.parquet, quarantine_dir, mode="append"),
     }
     changes = run_concurrently(table.spark, reads)["changes"]
 

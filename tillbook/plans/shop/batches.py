@@ -26,6 +26,7 @@ from tillbook.operators.rules import TableSpec, any_fault
 from tillbook.plans.shop.tables import ORDER_ITEMS, ORDERS, Shop, complete_inserts, read_waiting
 from tillbook.sources.scratch import materialize
 
+ACCEPTED = "accepted"
 FAULTS = ("has_null", "bad_value", "key_clash", "orphan", "oversold")
 
 _NEED = ["kind", "id"]
@@ -48,6 +49,10 @@ class OrderBatches(NamedTuple):
         orders = complete_inserts(self.orders, ORDERS, run_date)
         return OrderBatches(orders, complete_inserts(self.items, ORDER_ITEMS))
 
+    def joined(self, per_batch: DataFrame) -> "OrderBatches":
+        """The batches that have a row in `per_batch`, with that row's columns added."""
+        return OrderBatches(*(rows.join(per_batch, "batch_id") for rows in self))
+
 
 def lower_stock(products: DataFrame, items: DataFrame) -> DataFrame:
     """The products with their units_ordered taken off stock_qty. Only positive quantities count."""
@@ -87,8 +92,8 @@ def decide_batches(
     }
     screened, shared_ids = run_concurrently(needs.sparkSession, steps).values()
 
-    contested = needs.where(F.col("kind") == "product_id").unionByName(shared_ids)
-    outbid = _outbid(contested, screened, shop.products, replay_limit)
+    claims = _claims(needs, shared_ids, shop.products, screened)
+    outbid = refused_requests(claims, replay_limit).toDF("batch_id")
     decided = flag_matches(screened, outbid, "batch_id", "outbid")
     decided = decided.withColumn("accepted", F.col("accepted") & ~F.col("outbid"))
 
@@ -98,7 +103,7 @@ def decide_batches(
         .when(F.col("key_clash") | F.col("id_taken"), "primary_key")
         .when(F.col("orphan"), "foreign_key")
         .when(~F.col("accepted"), "stock")
-        .otherwise("accepted")
+        .otherwise(ACCEPTED)
     )
     return flag_matches(decided, _too_late(shared_ids, decided), "batch_id", "id_taken").select(
         "batch_id", outcome.alias("outcome"), "n_orders", "n_items"
@@ -178,16 +183,18 @@ def _shared_ids(needs: DataFrame) -> DataFrame:
     return join_per_key(wanted, shared.drop("count"), _NEED)
 
 
-def _outbid(
-    needs: DataFrame, screened: DataFrame, products: DataFrame, replay_limit: int
+def _claims(
+    needs: DataFrame, shared_ids: DataFrame, products: DataFrame, screened: DataFrame
 ) -> DataFrame:
-    """The batch_id of those that pass alone, but lose an id or the stock to earlier batches."""
-    claims = needs.join(screened.where("accepted").select("batch_id"), "batch_id").select(
-        F.col("batch_id").alias("request"), resource_name(F.col("kind"), F.col("id")), "amount"
+    """What the batches that pass alone compete for: the stock, and ids that others want too."""
+    stock = products.select("product_id", "stock_qty").toDF("id", "capacity")
+    on_stock = needs.where(F.col("kind") == "product_id").join(stock, "id")
+    resource = resource_name(F.col("kind"), F.col("id"))
+    return (
+        on_stock.unionByName(shared_ids.withColumn("capacity", F.lit(1)))
+        .join(screened.where("accepted").select("batch_id"), "batch_id")
+        .select(F.col("batch_id").alias("request"), resource, "amount", "capacity")
     )
-    product = resource_name(F.lit("product_id"), F.col("product_id"))
-    stock = products.select(product, F.col("stock_qty").alias("capacity"))
-    return refused_requests(claims, stock, replay_limit).toDF("batch_id")
 
 
 def _too_late(shared_ids: DataFrame, decided: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from tillbook.plans.shop.tables import (
     complete_inserts,
     read_stored,
     read_waiting,
+    rejected_name,
     stored_name,
 )
 from tillbook.sources import files
@@ -34,11 +35,6 @@ from tillbook.sources.tables import TableFolder
 _LOAD_STEPS = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
 
 
-def rejected_name(spec: TableSpec) -> str:
-    """What a table's refused rows are called in a shop folder."""
-    return f"rejected_{spec.name}"
-
-
 def define_tables(shop: TableFolder) -> None:
     """Drop the four tables if they exist and create them empty, as declared."""
     creates = {spec.name: partial(shop.define, stored_name(spec), spec.schema) for spec in SPECS}

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.shop.batches import OrderBatches, decide_batches, lower_stock
-from tillbook.plans.shop.loading import rejected_name
-from tillbook.plans.shop.tables import ORDER_ITEMS, ORDERS, PRODUCTS, Shop, read_shop
+from tillbook.plans.shop.batches import ACCEPTED, OrderBatches, decide_batches, lower_stock
+from tillbook.plans.shop.tables import ORDER_ITEMS, ORDERS, PRODUCTS, Shop, read_shop, rejected_name
+from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.scratch import materialize, scratch_scope
-from tillbook.sources.versions import Version
+from tillbook.sources.versions import Change, Version
 
 _OUTCOMES = "batch_outcomes"
 
@@ -40,8 +40,11 @@ class OrderBook:
         """The tables as they now stand."""
         if self.is_new():
             return self.opening
-        changed = (self.version.read(spec.name) for spec in (PRODUCTS, ORDERS, ORDER_ITEMS))
-        return Shop(self.opening.customers, *changed)
+        return self.opening._replace(
+            products=self._products.read(self.version),
+            orders=self.version.read(ORDERS.name),
+            order_items=self.version.read(ORDER_ITEMS.name),
+        )
 
     def outcomes(self) -> DataFrame:
         """One row per batch placed so far: batch_id, outcome, n_orders and n_items."""
@@ -59,13 +62,21 @@ class OrderBook:
             outcomes = materialize(decide_batches(self.shop(), completed), "batch-outcomes")
             if not self.is_new() and outcomes.isEmpty():
                 return self
-            return OrderBook(self.opening, self._commit(sent, completed, outcomes))
+            accepted = completed.joined(_accepted(outcomes))
+            committed = self.version.commit(
+                self._add_rows(accepted), self._take_stock(accepted.items), _record(sent, outcomes)
+            )
+            return OrderBook(self.opening, committed)
 
     def read_back(self, batches: OrderBatches) -> DataFrame:
         """The orders of the accepted ones among `batches`, looked up by key in the stored table."""
-        keys = batches.orders.join(_accepted(self.outcomes()), "batch_id")
+        keys = batches.joined(_accepted(self.outcomes())).orders
         return keys.select("order_id", "batch_id").join(self.shop().orders, "order_id", "left")
 
+    @property
+    def _products(self) -> KeyedTable:
+        return KeyedTable(self.version.spark, self.version.root, PRODUCTS.name, ["product_id"])
+
     def _unseen(self, batches: OrderBatches) -> OrderBatches:
         if self.is_new():
             return batches
@@ -78,25 +89,24 @@ class OrderBook:
 
         return OrderBatches(unseen(batches.orders), unseen(batches.items))
 
-    def _commit(self, sent: OrderBatches, completed: OrderBatches, outcomes: DataFrame) -> Version:
-        accepted = _accepted(outcomes).select("batch_id")
-        orders = completed.orders.join(accepted, "batch_id").select(*ORDERS.schema.names)
-        items = completed.items.join(accepted, "batch_id").select(*ORDER_ITEMS.schema.names)
-        products = lower_stock(self.shop().products, items).select(*PRODUCTS.schema.names)
-        if self.is_new():
-            orders = self.opening.orders.unionByName(orders)
-            items = self.opening.order_items.unionByName(items)
-
-        reasons = outcomes.select("batch_id", F.col("outcome").alias("reason"))
-        reasons = reasons.where(F.col("reason") != "accepted")
-        additions = {
-            ORDERS.name: orders,
-            ORDER_ITEMS.name: items,
-            rejected_name(ORDERS): sent.orders.join(reasons, "batch_id"),
-            rejected_name(ORDER_ITEMS): sent.items.join(reasons, "batch_id"),
-            _OUTCOMES: outcomes,
+    def _add_rows(self, accepted: OrderBatches) -> Change:
+        """The new orders and items. The first commit also carries the opening ones over."""
+        added = {
+            ORDERS.name: accepted.orders.select(*ORDERS.schema.names),
+            ORDER_ITEMS.name: accepted.items.select(*ORDER_ITEMS.schema.names),
         }
-        return self.version.commit(append=additions, replace={PRODUCTS.name: products})
+        if not self.is_new():
+            return Change(added)
+        opening = self.opening._asdict()
+        return Change({name: opening[name].unionByName(rows) for name, rows in added.items()})
+
+    def _take_stock(self, items: DataFrame) -> Change:
+        """The lowered stock. After the first commit, only the products sold are written."""
+        products = self.shop().products
+        if not self.is_new():
+            products = products.join(items.select("product_id").distinct(), "product_id")
+        lowered = lower_stock(products, items).drop("units_ordered")
+        return self._products.plan_upsert(self.version, lowered)
 
 
 def place_waiting_orders(
@@ -120,5 +130,13 @@ def place_waiting_orders(
     return book
 
 
+def _record(sent: OrderBatches, outcomes: DataFrame) -> Change:
+    """The batches' outcomes, and the rows of the rejected ones."""
+    reasons = outcomes.select("batch_id", F.col("outcome").alias("reason"))
+    orders, items = sent.joined(reasons.where(F.col("reason") != ACCEPTED))
+    rejected = {rejected_name(ORDERS): orders, rejected_name(ORDER_ITEMS): items}
+    return Change({_OUTCOMES: outcomes, **rejected})
+
+
 def _accepted(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("outcome") == "accepted")
+    return outcomes.where(F.col("outcome") == ACCEPTED)

@@ -99,6 +99,11 @@ def waiting_name(spec: TableSpec) -> str:
     return f"new_{spec.name}"
 
 
+def rejected_name(spec: TableSpec) -> str:
+    """What a table's refused rows are called."""
+    return f"rejected_{spec.name}"
+
+
 def waiting_schema(spec: TableSpec) -> StructType:
     """The columns of a table's waiting inserts.
 

@@ -13,14 +13,13 @@ _MONTH = "stored_month"
 
 
 def write_by_date(rows: DataFrame, path: str, date_column: str) -> None:
-    """Store `rows` in one folder per month, each file sorted by date, replacing the old content."""
+    """Store `rows` as a new table with one folder per month, each file sorted by date."""
     (
         rows.withColumn(_MONTH, F.trunc(date_column, "month"))
         # Unlike a repartition by month, a rebalance splits a busy month over many tasks.
         .hint("rebalance", _MONTH)
         .sortWithinPartitions(_MONTH, date_column)
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(path, mode="overwrite", partitionBy=_MONTH)
+        .write.parquet(path, partitionBy=_MONTH)
     )
 
 

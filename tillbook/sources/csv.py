@@ -54,8 +54,8 @@ class CsvScan(NamedTuple):
     rejected: DataFrame
 
     def quarantine(self, path: str) -> DataFrame:
-        """Store the records set aside as a Parquet table at `path`, and return the usable rows."""
-        self.rejected.write.parquet(path, mode="overwrite")
+        """Add the records set aside to the Parquet table at `path`, and return the usable rows."""
+        self.rejected.write.parquet(path, mode="append")
         return self.rows
 
 

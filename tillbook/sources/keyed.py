@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.upserts import latest_per_key, upsert
-from tillbook.sources.versions import Version
+from tillbook.sources.versions import Change, Version
 
-_BASE, _CHANGES, _COMMIT = "base", "changes", "_commit"
+_COMMIT = "_commit"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A base table plus the changes made since, so that an upsert writes only the changed rows.
+    """A base table plus the rows upserted since, so that an upsert writes only the changed rows.
 
     Once `max_pending` upserts have gathered, the next one folds them all into a new base. Every
     step is one commit: a stop leaves the old or the new table, never a mix.
@@ -22,41 +22,50 @@ class KeyedTable:
 
     spark: SparkSession
     root: str
+    name: str
     key: Sequence[str]
     max_pending: int = 16
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.name in self._latest()
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows in a version, by default the newest. Later upserts do not change the result."""
+        version = version or self._latest()
+        if self._pending not in version:
+            return version.read(self.name)
+        pending = version.read(self._pending)
+        if len(version.folders(self._pending)) > 1:
+            pending = latest_per_key(pending, self.key, _COMMIT)
+        return upsert(version.read(self.name), pending.drop(_COMMIT), self.key)
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Store `rows` as the table's first content, unless it has one."""
-        version = Version.latest(self.spark, self.root)
-        if _BASE not in version:
-            version.commit(replace={_BASE: rows})
+        version = self._latest()
+        if self.name not in version:
+            version.commit(Change({self.name: rows}))
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Replace the stored rows of each key in `changes`, which has one row per key.
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace the stored rows of each key in `rows`, which has one row per key.
 
         Repeating an upsert leaves the table's rows as they are.
         """
-        version = Version.latest(self.spark, self.root)
-        if _BASE not in version:
-            version.commit(replace={_BASE: changes})
-        elif len(version.folders(_CHANGES)) < self.max_pending:
-            version.commit(append={_CHANGES: changes.withColumn(_COMMIT, F.lit(version.number))})
-        else:
-            base = upsert(self._rows(version), changes, self.key)
-            version.commit(replace={_BASE: base}, drop=[_CHANGES])
+        version = self._latest()
+        version.commit(self.plan_upsert(version, rows))
 
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return _BASE in Version.latest(self.spark, self.root)
-
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not change the returned DataFrame."""
-        return self._rows(Version.latest(self.spark, self.root))
-
-    def _rows(self, version: Version) -> DataFrame:
-        if _CHANGES not in version:
-            return version.read(_BASE)
-        changes = version.read(_CHANGES)
-        if len(version.folders(_CHANGES)) > 1:
-            changes = latest_per_key(changes, self.key, _COMMIT)
-        return upsert(version.read(_BASE), changes.drop(_COMMIT), self.key)
+    def plan_upsert(self, version: Version, rows: DataFrame) -> Change:
+        """An upsert as a change to `version`, to be committed together with other changes."""
+        if self.name not in version:
+            return Change({self.name: rows})
+        if len(version.folders(self._pending)) < self.max_pending:
+            return Change({self._pending: rows.withColumn(_COMMIT, F.lit(version.number))})
+        base = upsert(self.read(version), rows, self.key)
+        return Change({self.name: base}, clear=[self.name, self._pending])
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.name}_upserts"
+
+    def _latest(self) -> Version:
+        return Version.latest(self.spark, self.root)

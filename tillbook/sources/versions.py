@@ -9,7 +9,7 @@ import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,13 @@ from tillbook.concurrency import run_concurrently
 from tillbook.sources import files
 
 
+class Change(NamedTuple):
+    """Rows to `add` to tables, by name, after taking all rows out of the tables to `clear`."""
+
+    add: Mapping[str, DataFrame]
+    clear: Collection[str] = ()
+
+
 @dataclass(frozen=True)
 class Version:
     """The tables under `root` after `number` commits. Version 0 has no tables."""
@@ -39,34 +46,31 @@ class Version:
         return name in self.manifest
 
     def folders(self, name: str) -> list[str]:
-        """The table's folders under the root: one for each commit since it was last replaced."""
+        """The table's folders under the root: one for each commit since it was last cleared."""
         return self.manifest[name]["folders"] if name in self else []
 
     def read(self, name: str) -> DataFrame:
         """Scan the table as it stands in this version."""
+        if name not in self:
+            raise LookupError(f"No table {name} has been committed under {self.root}.")
         schema = StructType.fromJson(self.manifest[name]["schema"])
         paths = [f"{self.root}/{folder}" for folder in self.folders(name)]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(
-        self,
-        append: Mapping[str, DataFrame] | None = None,
-        replace: Mapping[str, DataFrame] | None = None,
-        drop: Collection[str] = (),
-    ) -> "Version":
-        """Publish the next version, in which tables are added to, replaced or left out.
+    def commit(self, *changes: Change) -> "Version":
+        """Publish the next version, with all the changes. No two may be to the same table.
 
         Raises FileExistsError if another writer has published that version in the meantime.
         """
-        append, replace = append or {}, replace or {}
-        number = self.number + 1
-        manifest = {name: entry for name, entry in self.manifest.items() if name not in drop}
-        writes = {}
-        for name, rows in {**append, **replace}.items():
-            folder = f"{name}/{number}-{uuid4().hex}"
-            earlier = [] if name in replace else self.folders(name)
-            manifest[name] = {"schema": rows.schema.jsonValue(), "folders": [*earlier, folder]}
-            writes[name] = partial(rows.write.parquet, f"{self.root}/{folder}")
+        number, manifest, writes = self.number + 1, dict(self.manifest), {}
+        for change in changes:
+            for name in change.clear:
+                manifest.pop(name, None)
+            for name, rows in change.add.items():
+                folder = f"{name}/{number}-{uuid4().hex}"
+                earlier = manifest[name]["folders"] if name in manifest else []
+                manifest[name] = {"schema": rows.schema.jsonValue(), "folders": [*earlier, folder]}
+                writes[name] = partial(rows.write.parquet, f"{self.root}/{folder}")
         run_concurrently(self.spark, writes)
         files.publish_text(self.spark, _manifest_path(self.root, number), json.dumps(manifest))
         return Version(self.spark, self.root, number, manifest)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +23,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_START_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -75,7 +78,7 @@ def start(
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     # A stream takes its own copy of the session's settings as it starts.
-    with _session_settings(spark, settings):
+    with _START_LOCK, _session_settings(spark, settings):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 

@@ -18,12 +18,12 @@ from tillbook.streaming.runner import StreamOptions, drop_seen_rows, read_arriva
 
 def customer_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `start_customer_totals` keeps."""
-    return KeyedTable(spark, f"{output_dir}/customer_totals", key=["customer_id"])
+    return KeyedTable(spark, output_dir, "customer_totals", key=["customer_id"])
 
 
 def daily_sales_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `start_daily_sales` keeps."""
-    return KeyedTable(spark, f"{output_dir}/daily_sales", key=["order_date", "region"])
+    return KeyedTable(spark, output_dir, "daily_sales", key=["order_date", "region"])
 
 
 def start_customer_totals(
