@@ -112,6 +112,8 @@ def test_one_odd_field_changes_the_inferred_type(spark):
     schema = ", ".join(f"`{name}` string" for name, _ in columns)
     rows = frame(spark, schema, list(zip(*columns.values())))
     assert rows_of(profiling.infer_types(rows)) == [(i, *c) for i, c in enumerate(columns, 1)]
+    typed = cleaning.with_inferred_types(rows)
+    assert (typed.dtypes, typed.first()) == (list(columns), (1, 1.0, 1.0, None, "1"))
     assert rows_of(profiling.infer_types(rows.limit(0)).select("data_type")) == [("double",)] * 5
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, frame, settings
 from tillbook.catalog import ready_made_queries
 from tillbook.operators import joins
+from tillbook.plans.sales.lines import best_orders
 
 # Adaptive execution's thresholds, scaled down from hundreds of megabytes to these tests' tables.
 AS_IF_LARGE = {
@@ -63,9 +64,21 @@ def test_only_the_needed_columns_are_read(spark, awkward_dir):
     }
 
 
-@pytest.mark.parametrize("name", ["customer_best_order", "top_products_per_category"])
-def test_rank_filters_run_before_the_shuffle_by_group(spark, awkward_dir, name):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, awkward_dir, name))
+def test_the_rank_filter_runs_before_the_shuffle_by_category(spark, awkward_dir):
+    plan = plan_of(spark, awkward_dir, "top_products_per_category")
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_tied_best_orders_of_a_hot_customer_are_split_and_all_kept(spark):
+    lines = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'walk-in', string(id)) AS customer_id",
+        "md5(string(id)) AS order_id",
+        "9.99 AS sales",
+    )
+    with settings(spark, AS_IF_LARGE):
+        best = best_orders(lines)
+        assert "skew=true" in executed_plan(best)
+        assert best.count() == 60_000
 
 
 @pytest.mark.parametrize("name", ["top_customers", "rank_and_dense_rank", "row_number_preview"])

@@ -81,6 +81,9 @@ def test_a_keyed_table_follows_its_upserts_across_a_compaction(spark, tmp_path):
         assert rows_of(table.read()) == ordered(expected)
     assert len(Version.latest(spark, table.root).folders("t_upserts")) == 1
 
+    with pytest.raises(ValueError, match="has the columns"):
+        table.upsert(frame(spark, "key string, step double", [("a", 0.5)]))
+
 
 def test_a_date_range_reads_only_its_months(spark, tmp_path):
     days = [date(2024, month, day) for month, day in [(7, 31), (8, 1), (8, 9), (9, 2), (9, 3)]]

@@ -12,6 +12,8 @@ from tillbook.catalog import ready_made_queries
 from tillbook.plans.listings.cleanup import clean_export
 from tillbook.plans.sales import deliveries
 from tillbook.plans.sales.analysis import analyse_export
+from tillbook.plans.sales.export import read_loaded
+from tillbook.plans.sales.tables import lines_of
 from tillbook.plans.shop.loading import append_inserts, build_database
 from tillbook.plans.shop.order_book import OrderBook, place_waiting_orders
 from tillbook.plans.shop.report import write_report
@@ -46,7 +48,7 @@ _ARGUMENTS = {
     "--max-batch-bytes": {"type": int, "help": "about the most input for one micro-batch"},
     "--run-date": {"type": date.fromisoformat, "help": "for undated orders (default: today)"},
     "--save": {"help": "a new folder for the whole result as Parquet (default: show 20 rows)"},
-    "--start-from": {"help": "a Parquet table of order lines to fill a new table_dir with"},
+    "--start-from": {"help": "a data folder whose sales export fills a new table_dir first"},
 }
 
 
@@ -107,7 +109,7 @@ def _merge_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a sales CSV delivery into the stored order lines."""
     table = deliveries.stored_lines(spark, args.table_dir)
     if args.start_from:
-        table.create_if_absent(spark.read.parquet(args.start_from))
+        table.create_if_absent(lines_of(read_loaded(spark, args.start_from)))
     merged = deliveries.merge_delivery(table, args.csv_dir, args.quarantine_dir)
     return merged.groupBy("merge_action").count().toDF("merge_action", "n_lines")
 

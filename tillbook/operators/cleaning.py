@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import column, quoted
+from tillbook.functions.parsing import parse_bigint, parse_double
+from tillbook.operators.profiling import infer_types
 
 
 def snake_case(name: str) -> str:
@@ -33,6 +35,13 @@ def cast_columns(rows: DataFrame, parsers: Mapping[str, Callable[[Column], Colum
     return rows.withColumns({name: parsed(name) for name in parsers})
 
 
+def with_inferred_types(text_rows: DataFrame) -> DataFrame:
+    """Make numbers of the text columns that hold nothing else. Finding them takes one pass."""
+    parsers = {"bigint": parse_bigint, "double": parse_double}
+    types = infer_types(text_rows).where(F.col("data_type") != "string").collect()
+    return cast_columns(text_rows, {row.column_name: parsers[row.data_type] for row in types})
+
+
 def fill_missing(rows: DataFrame, text: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Put `text` in every null cell of `columns`, by default those that hold text.
 

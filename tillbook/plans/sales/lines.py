@@ -1,13 +1,17 @@
 """Analyses of single order lines and of the orders that they form."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import mean_to_cents, to_cents
 from tillbook.functions.parsing import parse_month_day_year
 from tillbook.operators.averages import exceeds_mean
+from tillbook.operators.joins import join_per_key
 from tillbook.operators.ordering import top_k, with_row_numbers
 from tillbook.plans.sales.customers import ID, identified
+from tillbook.sources.scratch import materialize
 
 LINE_NUMBER = "sales_rank_per_customer"
 
@@ -67,8 +71,7 @@ def preview_numbered_lines(lines: DataFrame, n: int = 15) -> DataFrame:
 def best_orders(lines: DataFrame) -> DataFrame:
     """Each customer's largest whole order; orders that tie for it all stay.
 
-    Spark applies the rank filter within each task before shuffling by customer, so the orders of a
-    very busy customer are not gathered in one place.
+    This joins with the maximum, because a window would gather all of a customer's ties in one task.
     """
     orders = (
         identified(lines)
@@ -77,16 +80,20 @@ def best_orders(lines: DataFrame) -> DataFrame:
         .agg(F.sum("sales").alias("order_sales"), F.count("*").alias("n_lines"))
         .where(F.col("order_sales").isNotNull())
     )
-    ranking = Window.partitionBy(ID).orderBy(F.desc("order_sales"))
-    return orders.withColumn("rank", F.rank().over(ranking)).where(F.col("rank") == 1).drop("rank")
+    orders = materialize(orders, "order-totals")
+    best = orders.groupBy(ID).agg(F.max("order_sales").alias("order_sales"))
+    return join_per_key(orders, best, [ID, "order_sales"], "left_semi")
 
 
-def running_daily_sales(lines: DataFrame) -> DataFrame:
+def running_daily_sales(
+    lines: DataFrame, parse_date: Callable[[Column], Column] = parse_month_day_year
+) -> DataFrame:
     """Each day's sales and the total so far. Lines without a valid order date are left out."""
+    # Summing by the date's text first leaves one date to parse per spelling, not one per line.
     days = (
         lines.groupBy("order_date")
         .agg(F.sum("sales").alias("sales"))
-        .groupBy(parse_month_day_year(F.col("order_date")).alias("order_date"))
+        .groupBy(parse_date(F.col("order_date")).alias("order_date"))
         .agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("daily_sales"))
         .where(F.col("order_date").isNotNull())
     )

@@ -58,6 +58,9 @@ class KeyedTable:
         """An upsert as a change to `version`, to be committed together with other changes."""
         if self.name not in version:
             return Change({self.name: rows})
+        columns = version.read(self.name).dtypes
+        if dict(rows.dtypes) != dict(columns):
+            raise ValueError(f"Table {self.name} has the columns {columns}, not {rows.dtypes}.")
         if len(version.folders(self._pending)) < self.max_pending:
             return Change({self._pending: rows.withColumn(_COMMIT, F.lit(version.number))})
         base = upsert(self.read(version), rows, self.key)
