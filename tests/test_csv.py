@@ -66,6 +66,10 @@ def test_a_byte_order_mark_is_not_part_of_the_header(scan):
     assert rows_of(scan(b"\xef\xbb\xbfa,b\n1,2\n", header=["a", "b"]).rows) == [("1", "2")]
 
 
+def test_a_byte_that_is_not_utf_8_is_replaced(scan):
+    assert rows_of(scan(b"a,b\n1,x\xff\n").rows) == [("1", "x\N{REPLACEMENT CHARACTER}")]
+
+
 def test_a_file_with_another_header_fails_the_read(scan):
     with pytest.raises(Exception, match="header"):
         scan(b"a,b\n1,2\n", b"b,a\n2,1\n", header=["a", "b"]).rows.collect()

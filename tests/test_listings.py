@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import rows_of
+from tillbook.plans.listings import export
 from tillbook.plans.listings.cleanup import clean_export
 from tillbook.sources.tables import TableFolder
 
@@ -63,6 +64,15 @@ def test_the_input_is_profiled_and_long_records_are_quarantined(spark, folders):
     assert rows_of(output.read("quarantine").select("record")) == [("Shelf,1,2,3,one too many",)]
 
 
+def test_the_declared_export_is_typed_and_its_long_records_are_quarantined(spark, tmp_path):
+    records = [",".join(export.HEADER), "L1,,,,,2.7,", "L2,,,,,many,", "L3,,,,,,,one too many"]
+    (tmp_path / "export.csv").write_text("\n".join(records))
+    quarantine_dir = str(tmp_path / "quarantine")
+    rows = export.scan_files(spark, str(tmp_path / "export.csv")).quarantine(quarantine_dir)
+    assert rows_of(rows.select("sku", "review_count")) == [("L1", 2), ("L2", None)]
+    assert spark.read.parquet(quarantine_dir).first().record == records[-1]
+
+
 def test_a_rerun_replaces_the_output_with_the_same_rows(spark, folders, cleaned):
     assert rows_of(clean_export(spark, *folders)) == cleaned
 

@@ -41,6 +41,15 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, join):
         assert "skew=true" in executed_plan(join(parents, children))
 
 
+def test_a_hot_key_that_cannot_be_null_is_split_too(spark):
+    rows = spark.range(0, 60_000, numPartitions=8)
+    rows = rows.select(F.least("id", F.lit(40_000)).alias("key"), F.md5(F.hex("id")).alias("text"))
+    assert not rows.schema["key"].nullable
+    with settings(spark, AS_IF_LARGE):
+        joined = joins.join_per_key(rows, rows.groupBy("key").count(), "key")
+        assert "skew=true" in executed_plan(joined)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed_filter"),
     [

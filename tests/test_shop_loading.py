@@ -9,8 +9,16 @@ import pytest
 from tests import one_by_one
 from tests.made_up_tables import write_folder
 from tests.support import frame, ordered, rows_of
+from tillbook.operators.inserts import judge_inserts
 from tillbook.plans.shop import loading, queries
-from tillbook.plans.shop.tables import CUSTOMERS, PRODUCTS, SPECS, read_stored, waiting_schema
+from tillbook.plans.shop.tables import (
+    CUSTOMERS,
+    PRODUCTS,
+    SPECS,
+    read_stored,
+    read_waiting,
+    waiting_schema,
+)
 from tillbook.sources.tables import TableFolder
 
 
@@ -39,6 +47,18 @@ def test_appended_products_get_the_outcomes_of_single_inserts(spark, data_dir):
     assert rows_of(queries.append_products(spark, data_dir)) == expected
 
 
+def test_reasons_are_the_same_when_conflicts_do_not_fit_one_task(spark, awkward_dir):
+    database = one_by_one.stored_shop(awkward_dir)
+    sent = one_by_one.read(awkward_dir, "new_customers")
+    stored = read_stored(spark, awkward_dir, CUSTOMERS)
+    inserts = read_waiting(spark, awkward_dir, CUSTOMERS)
+
+    judged = judge_inserts(inserts, CUSTOMERS, "insert_id", stored, replay_limit=10)
+
+    expected = [(row["insert_id"], database.insert("customers", row)) for row in sent]
+    assert rows_of(judged.select("insert_id", "reason")) == expected
+
+
 def test_a_refused_customer_reserves_neither_id_nor_email(spark, tmp_path):
     shop = TableFolder(spark, str(tmp_path))
     shop.replace("shop_customers", frame(spark, CUSTOMERS.schema, [customer(1, "a")]))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -12,7 +13,7 @@ from tests.support import executed_plan, frame, in_order, ordered, rows_of
 from tillbook.concurrency import run_concurrently
 from tillbook.sources.by_date import read_date_range, write_by_date
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
+from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
 from tillbook.sources.sql import run_sql
 from tillbook.sources.tables import TableFolder
 from tillbook.sources.versions import Change, Version
@@ -108,10 +109,19 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         inside = run_concurrently(spark, {"file": materialized_file})["file"]
         assert inside.exists()
 
-    assert outside.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert outside.is_relative_to(urlparse(shared).path)
     assert outside.exists() and not inside.exists()
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_machine_local_one():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_path(cluster, "test")
+
+
 def test_sql_sees_the_named_tables_and_leaves_the_sessions_views_alone(spark):
     numbers(spark, 99).createOrReplaceTempView("t")
     text = """

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut up, and wherever they stop."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -47,10 +48,12 @@ def run_until_first_commit(monkeypatch, start):
 
 
 def test_listings_are_appended_once_across_a_restart(spark, awkward_dir, tmp_path):
-    output_dir = str(tmp_path / "output")
-    for thirds in [0], [1, 2]:
-        inbox = deliver_thirds(tmp_path, "listings_raw", *thirds)
-        finish(*listings.start_cleaning(spark, inbox, output_dir, ONE_FILE_AT_A_TIME))
+    inbox, output_dir = deliver_thirds(tmp_path, "listings_raw", 0), str(tmp_path / "output")
+    finish(*listings.start_cleaning(spark, inbox, output_dir, ONE_FILE_AT_A_TIME))
+    deliver_thirds(tmp_path, "listings_raw", 1, 2)
+    # One file was written long ago and only moved in now.
+    os.utime(f"{inbox}/2.parquet", (1, 1))
+    finish(*listings.start_cleaning(spark, inbox, output_dir, ONE_FILE_AT_A_TIME))
 
     cleaned = with_doubles(listings.read_cleaned(spark, output_dir))
     assert_matches_sql(cleaned, awkward_dir, equivalent_sql(queries.stream_clean_listings))

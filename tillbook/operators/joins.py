@@ -21,9 +21,9 @@ def join_per_key(
     The null-safe comparison has its own partitioning, at the price of shuffling the aggregate.
     """
     names = [key] if isinstance(key, str) else key
-    renamed = {name: f"_matched_{name}" for name in names}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    others = {name: f"_matched_{name}" for name in names}
+    matches = [F.equal_null(name, other) for name, other in others.items()]
+    return rows.join(per_key.withColumnsRenamed(others), matches, how).drop(*others.values())
 
 
 def join_distinct_lookup(

@@ -70,26 +70,28 @@ def build_database(
     files.require_outside(spark, input_dir, target_dir)
     target = TableFolder(spark, target_dir)
     define_tables(target)
-    outcomes = {}
+    reads = {spec.name: partial(_read_in_turn, spark, input_dir, spec, run_date) for spec in SPECS}
+    rows, outcomes = run_concurrently(spark, reads), {}
     for step in _LOAD_STEPS:
-        loads = {spec.name: partial(_load, input_dir, target, spec, run_date) for spec in step}
+        loads = {spec.name: partial(_load, target, spec, rows[spec.name]) for spec in step}
         with scratch_scope(spark):
             outcomes |= run_concurrently(spark, loads)
     return stack(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
-def _load(input_dir: str, target: TableFolder, spec: TableSpec, run_date: date | None) -> DataFrame:
+def _load(target: TableFolder, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Fill one empty table. Returns an `outcome` for each row, read from what was written."""
-    stored = read_stored(target.spark, input_dir, spec)
-    waiting = complete_inserts(read_waiting(target.spark, input_dir, spec), spec, run_date)
-    rows = _in_turn(stored, waiting, spec.primary_key)
     judged = judge_inserts(rows, spec, turn="turn", parents=_parents(target, spec)).drop("turn")
     loaded, rejected = _store(target, spec, judged, keep_rejected=target.replace)
     return loaded.select(F.lit("loaded").alias("outcome")).union(rejected.select("reason"))
 
 
-def _in_turn(stored: DataFrame, waiting: DataFrame, key: str) -> DataFrame:
-    """All rows with a `turn`: first the stored ones by `key`, then the waiting by insert_id."""
+def _read_in_turn(
+    spark: SparkSession, input_dir: str, spec: TableSpec, run_date: date | None
+) -> DataFrame:
+    """A table's rows with their `turn`: the stored ones by id, then the waiting by insert_id."""
+    stored, key = read_stored(spark, input_dir, spec), spec.primary_key
+    waiting = complete_inserts(read_waiting(spark, input_dir, spec), spec, run_date)
     ids = union_all([stored.select(key), waiting.select("insert_id")])
     lowest, highest, first = ids.agg(F.min(key), F.max(key), F.min("insert_id")).fillna(0).first()
     shift = highest - first + 1

@@ -50,11 +50,9 @@ def parse_lines(
 
 def _join_lines(text_scan: DataFrame, charset: str) -> DataFrame:
     """The file, block, place and text of each non-empty record."""
-    lines = _count_odd_lines(
-        text_scan.select(
-            *position_columns(), F.decode(F.col("value").cast("binary"), charset).alias("record")
-        )
-    )
+    is_utf_8, raw = charset == "utf-8", F.col("value")
+    text = F.make_valid_utf8(raw) if is_utf_8 else F.decode(raw.cast("binary"), charset)
+    lines = _count_odd_lines(text_scan.select(*position_columns(), text.alias("record")))
     odd, continues = F.col("odd") == 1, F.col("odd_before") % 2 == 1
     stray_quote = odd & ~continues & ~F.col("record").rlike(_ENDS_INSIDE_QUOTED_FIELD)
     failure = F.raise_error(F.concat(F.lit("Double quote in an unquoted field of "), "file"))

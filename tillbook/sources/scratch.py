@@ -58,11 +58,10 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="tillbook-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    context.setCheckpointDir(TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").path)
+    return context.getCheckpointDir()

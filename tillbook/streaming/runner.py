@@ -46,7 +46,8 @@ def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, options: StreamOptions
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder or match a glob pattern."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file that was written over a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if options.max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", options.max_batch_bytes)
     return reader.parquet(path)
