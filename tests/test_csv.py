@@ -66,6 +66,11 @@ def test_a_byte_order_mark_is_not_part_of_the_header(scan):
     assert rows_of(scan(b"\xef\xbb\xbfa,b\n1,2\n", header=["a", "b"]).rows) == [("1", "2")]
 
 
+def test_columns_without_a_name_of_their_own_are_given_one(scan):
+    result = scan(b",a,a\n0,x,y\n,a,a\n")
+    assert (result.rows.columns, rows_of(result.rows)) == (["_c0", "a1", "a2"], [("0", "x", "y")])
+
+
 def test_a_byte_that_is_not_utf_8_is_replaced(scan):
     assert rows_of(scan(b"a,b\n1,x\xff\n").rows) == [("1", "x\N{REPLACEMENT CHARACTER}")]
 

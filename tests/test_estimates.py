@@ -1,6 +1,7 @@
 """Estimates and learned models, against exact figures and held-out outcomes."""
 
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -10,8 +11,10 @@ from tests.support import assert_same_rows, frame, sql_over
 from tillbook.functions.parsing import parse_month_day_year
 from tillbook.operators.clustering import with_groups
 from tillbook.plans.sales import export, queries
+from tillbook.plans.sales.customers import customer_figures
 from tillbook.plans.sales.repeat_purchase import assess_predictions, predict_repeat_purchases
 from tillbook.plans.sales.tables import LINE_COLUMNS
+from tillbook.plans.sales.value_groups import group_by_value
 
 CUTOFF = date(2023, 8, 31)
 LINES = f"(SELECT DISTINCT {', '.join(LINE_COLUMNS)} FROM sales_raw WHERE customer_id IS NOT NULL)"
@@ -72,6 +75,12 @@ def test_repeat_purchase_histories_are_exact(spark, data_dir):
     assert all(0 <= row.probability <= 1 for row in predictions)
 
 
+def test_the_quality_report_counts_every_customer(spark, awkward_dir):
+    [quality] = queries.repeat_purchase_quality(spark, awkward_dir).collect()
+    outcomes = [row[-1] for row in sql_over(awkward_dir).sql(HISTORIES).fetchall()]
+    assert quality[:2] == pytest.approx((len(outcomes), np.mean(outcomes)))
+
+
 def test_the_model_holds_on_the_later_year_which_does_not_influence_it(spark, sample_dir):
     rows = export.read_loaded(spark, sample_dir)
     predictions = predict_repeat_purchases(rows, CUTOFF)
@@ -125,6 +134,13 @@ def test_value_groups_are_nearest_to_their_own_means(spark, data_dir):
     assert (nearest == numbers).mean() >= 0.99
 
 
+def test_equal_mean_discounts_do_not_split_a_group_by_rounding_noise(spark):
+    schema = "customer_id string, order_id string, sales int, profit int, discount decimal(18,4)"
+    lines = [(f"C{n}", "O1", 0, 0, Decimal("0.1")) for n in range(1, 8) for _ in range(n)]
+    groups = group_by_value(customer_figures(frame(spark, schema, lines)))
+    assert {(row.avg_discount, row.group_no) for row in groups.collect()} == {(0.1, 1)}
+
+
 @pytest.mark.parametrize(
     ("values", "expected"),
     [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, frame, settings
 from tillbook.catalog import ready_made_queries
 from tillbook.operators import joins
+from tillbook.operators.ordering import first_per_key
 from tillbook.plans.sales.lines import best_orders
 
 # Adaptive execution's thresholds, scaled down from hundreds of megabytes to these tests' tables.
@@ -78,6 +79,12 @@ def test_the_rank_filter_runs_before_the_shuffle_by_category(spark, awkward_dir)
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_each_task_passes_on_only_its_own_first_row_of_a_key(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 3)
+    plan = executed_plan(first_per_key(rows, ["key"], ["id"]))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 def test_tied_best_orders_of_a_hot_customer_are_split_and_all_kept(spark):
     lines = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 'walk-in', string(id)) AS customer_id",

@@ -84,6 +84,21 @@ def test_totals_survive_a_replayed_micro_batch(
     assert_matches_sql(totals, awkward_dir, equivalent_sql(query))
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, awkward_dir, tmp_path):
+    inbox, options = deliver_thirds(tmp_path, "sales_raw", 0), StreamOptions("1 second", None, 2)
+    [stream] = sales.start_customer_totals(spark, inbox, str(tmp_path), options)
+    try:
+        stream.processAllAvailable()
+        deliver(tmp_path / "rest.parquet", "sales_raw", TABLES["sales_raw"])
+        os.link(tmp_path / "rest.parquet", f"{inbox}/rest.parquet")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    totals = with_doubles(sales.customer_totals_table(spark, str(tmp_path)).read())
+    assert_matches_sql(totals, awkward_dir, equivalent_sql(queries.stream_customer_totals))
+
+
 def test_rows_without_a_valid_date_are_quarantined(spark, tmp_path):
     first = TABLES["sales_raw"][0]
     rows = [(*first[:2], day, *first[3:]) for day in ("1/2/2024", "2/30/2024", "1/2/24", None)]

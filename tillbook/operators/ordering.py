@@ -36,6 +36,16 @@ def tail_rows(rows: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame
     return top_k(rows, [F.desc(name) for name in order_by], n).orderBy(*order_by)
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[SortKey]) -> DataFrame:
+    """For each key, its first row in the given order.
+
+    Spark applies this filter on every input partition before the shuffle, so a key that fills the
+    table sends only one row from each.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def top_ranked(rows: DataFrame, by: SortKey, tie_breakers: Sequence[SortKey], k: int) -> DataFrame:
     """The first `k` rows with their `rank` and `dense_rank` among all rows.
 

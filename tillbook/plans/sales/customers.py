@@ -13,10 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import mean, ratio, to_cents
+from tillbook.functions.money import ratio, to_cents
 from tillbook.operators.averages import exceeds_mean
 from tillbook.operators.joins import join_distinct_lookup, join_per_key
-from tillbook.operators.ordering import top_k, top_ranked, with_ranks, with_running_totals
+from tillbook.operators.ordering import (
+    first_per_key,
+    top_k,
+    top_ranked,
+    with_ranks,
+    with_running_totals,
+)
 from tillbook.operators.reports import union_all
 from tillbook.sources.scratch import materialize
 
@@ -35,7 +41,7 @@ def customer_figures(lines: DataFrame) -> DataFrame:
         F.sum("profit").alias("total_profit"),
         F.count_distinct("order_id").alias("total_orders"),
         F.max("sales").alias("max_sale"),
-        mean("discount").alias("avg_discount"),
+        F.try_divide(F.sum("discount"), F.count("discount")).alias("avg_discount"),
     )
 
 
@@ -47,9 +53,7 @@ def identified(rows: DataFrame) -> DataFrame:
 def one_row_per_customer(customers: DataFrame) -> DataFrame:
     """Each id's first row by region, state, city, name and segment, with nulls last."""
     details = ("region", "state", "city", "customer_name", "segment")
-    sort_key = [part for name in details for part in (F.isnull(name), F.col(name))]
-    first = identified(customers).groupBy(ID).agg(F.min(F.struct(*sort_key)).alias("first"))
-    return first.select(ID, *(f"first.{name}" for name in details)).select(*customers.columns)
+    return first_per_key(identified(customers), [ID], [F.asc_nulls_last(name) for name in details])
 
 
 def top_customers(figures: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_concurrently
-from tillbook.operators.joins import flag_matches
-from tillbook.operators.upserts import latest_per_key, upsert
+from tillbook.operators.joins import flag_matches, upsert
+from tillbook.operators.ordering import first_per_key
 from tillbook.plans.sales import export
 from tillbook.plans.sales.tables import LINE_COLUMNS
 from tillbook.sources.keyed import KeyedTable
@@ -32,7 +32,7 @@ def merge_delivery(table: KeyedTable, csv_dir: str, quarantine_dir: str) -> Data
     scan = export.scan_files(table.spark, csv_dir, with_position=True)
     has_id = F.col("row_id").isNotNull()
     delivered = scan.rows.where(has_id).select(*LINE_COLUMNS, POSITION)
-    latest = latest_per_key(delivered, ["row_id"], by=POSITION).drop(POSITION)
+    latest = first_per_key(delivered, ["row_id"], [F.desc(POSITION)]).drop(POSITION)
     without_id = scan.rows.where(~has_id).select(
         f"{POSITION}.file",
         F.to_json(F.struct(*export.SCHEMA.names)).alias("record"),

@@ -18,7 +18,7 @@ def group_by_value(figures: DataFrame, k: int = 4) -> DataFrame:
         ID,
         F.col("total_orders").alias("n_orders"),
         F.coalesce(F.col("total_sales").cast("double"), F.lit(0.0)).alias("total_sales"),
-        F.coalesce("avg_discount", F.lit(0.0)).alias("avg_discount"),
+        F.coalesce(F.col("avg_discount").cast("double"), F.lit(0.0)).alias("avg_discount"),
     )
     spend = F.log1p(F.greatest("total_sales", F.lit(0.0)))
     features = [spend, F.log1p("n_orders"), F.col("avg_discount")]

@@ -5,6 +5,7 @@ breaks, and are doubled inside it. A backslash is plain text and nothing is trim
 whose lines end in CRLF, a CRLF inside a field is read as a line feed.
 """
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -46,6 +47,9 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 # Spark puts a record's text in this column if it has more or fewer fields than the header.
 _IRREGULAR = "_irregular_record"
 
+# A header's fields as Spark reads them, before decoding; None for an empty one.
+Titles = list[str | None]
+
 
 class CsvScan(NamedTuple):
     """An export's usable rows, and the (file, record, reason) of the records set aside."""
@@ -75,8 +79,8 @@ def scan_csv(
     aside and short ones are padded with nulls. Empty fields and `missing_tokens` become null.
 
     Args:
-        header: The column names, by default those of the first file. A file that starts with
-            other names fails the read.
+        header: The titles of the columns, by default taken from one of the files. If they are
+            distinct and none is empty, a file that starts with others fails the read.
         encoding: UTF-8, or a single-byte encoding such as windows-1252.
         with_position: Whether to add the column `POSITION`, a (file, block, place) that sorts the
             rows as they stand in the files.
@@ -84,14 +88,20 @@ def scan_csv(
     """
     text = TextEncoding(encoding)
     if header is None:
-        header = [text.decode_name(name) for name in _reader(spark, text).csv(path).columns]
-    names = [text.name_as_read(name) for name in header]
-    records = _parse_records(spark, path, names, text, large_file_bytes)
+        titles = _read_titles(spark, path, text)
+    else:
+        titles = [text.name_as_read(title) for title in header]
+    names = _column_names(titles)
+    records = _parse_records(spark, path, titles, text, large_file_bytes)
 
     too_long = F.coalesce(_count_fields(column(names[0])) > len(names), F.lit(False))
-    is_header = F.expr(" AND ".join(f"{sql_column(name)} <=> {sql_string(name)}" for name in names))
-    rows = records.where(~too_long & ~is_header).drop(_IRREGULAR).toDF(*header, POSITION)
-    rows = text.decode(_null_out(rows, header, ["", *missing_tokens]), header)
+    is_header = " AND ".join(
+        f"ifnull({sql_column(name)}, '') = {sql_string(title or '')}"
+        for name, title in zip(names, titles)
+    )
+    columns = [text.decode_name(name) for name in names]
+    rows = records.where(~too_long & ~F.expr(is_header)).drop(_IRREGULAR).toDF(*columns, POSITION)
+    rows = text.decode(_null_out(rows, columns, ["", *missing_tokens]), columns)
     rejected = records.where(too_long).select(f"{POSITION}.file", F.col(_IRREGULAR).alias("record"))
     return CsvScan(
         rows=rows if with_position else rows.drop(POSITION),
@@ -113,13 +123,32 @@ def _reader(spark: SparkSession, text: TextEncoding) -> DataFrameReader:
     return spark.read.options(**_DIALECT, header=True, multiLine=True, encoding=text.charset)
 
 
+def _read_titles(spark: SparkSession, path: str, text: TextEncoding) -> Titles:
+    first_record = _reader(spark, text).csv(path, header=False).first()
+    if first_record is None:
+        raise ValueError(f"The CSV files under {path} have no header.")
+    return list(first_record)
+
+
+def _column_names(titles: Titles) -> list[str]:
+    """The header's titles, with the column's index added to any that is empty or comes twice."""
+    uses = Counter(title.lower() for title in titles if title)
+    return [
+        title if title and uses[title.lower()] == 1 else f"{title or '_c'}{index}"
+        for index, title in enumerate(titles)
+    ]
+
+
 def _parse_records(
-    spark: SparkSession, path: str, names: Sequence[str], text: TextEncoding, large_file_bytes: int
+    spark: SparkSession, path: str, titles: Titles, text: TextEncoding, large_file_bytes: int
 ) -> DataFrame:
     """For every record, in small and large files: its fields, irregular text and position."""
+    names = _column_names(titles)
     schema = StructType([StructField(name, StringType()) for name in [*names, _IRREGULAR]])
     options = {**_DIALECT, "columnNameOfCorruptRecord": _IRREGULAR}
-    parsed = _reader(spark, text).options(**options, enforceSchema=False).csv(path, schema)
+    # Spark checks each file's header against the names, so it cannot once some are made up.
+    reader = _reader(spark, text).options(**options, enforceSchema=names != titles)
+    parsed = reader.csv(path, schema)
     position = F.struct(*position_columns())
 
     is_large = F.col("_metadata.file_size") > large_file_bytes
@@ -127,7 +156,7 @@ def _parse_records(
     if large_lines.isEmpty():
         return parsed.withColumn(POSITION, position)
     small = parsed.where(~is_large).withColumn(POSITION, position)
-    return small.union(parse_lines(large_lines, text.charset, schema, options))
+    return small.union(parse_lines(large_lines, text.charset, titles, schema, options))
 
 
 def _count_fields(first_field: Column) -> Column:

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.upserts import latest_per_key, upsert
+from tillbook.operators.joins import upsert
+from tillbook.operators.ordering import first_per_key
 from tillbook.sources.versions import Change, Version
 
 _COMMIT = "_commit"
@@ -37,7 +38,7 @@ class KeyedTable:
             return version.read(self.name)
         pending = version.read(self._pending)
         if len(version.folders(self._pending)) > 1:
-            pending = latest_per_key(pending, self.key, _COMMIT)
+            pending = first_per_key(pending, self.key, [F.desc(_COMMIT)])
         return upsert(version.read(self.name), pending.drop(_COMMIT), self.key)
 
     def create_if_absent(self, rows: DataFrame) -> None:

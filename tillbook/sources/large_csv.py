@@ -6,7 +6,7 @@ opens or closes a record of several lines, so a line continues a record exactly
 of such lines stand before it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,16 +27,20 @@ def position_columns() -> list[Column]:
 
 
 def parse_lines(
-    text_scan: DataFrame, charset: str, schema: StructType, options: Mapping[str, str]
+    text_scan: DataFrame,
+    charset: str,
+    titles: Sequence[str | None],
+    schema: StructType,
+    options: Mapping[str, str],
 ) -> DataFrame:
     """Turn a scan of text lines into CSV records, headers included, each with its `POSITION`.
 
-    The last column of `schema` is Spark's column for corrupt records, and the others are the
-    header. The read fails if a file starts otherwise, or has a lone double quote in an unquoted
-    field, which would throw the count off.
+    `schema` has a column for each title and then Spark's column for corrupt records. The read fails
+    if a file does not start with `titles`, or has a lone double quote in an unquoted field, which
+    would throw the count off.
     """
     is_first = (F.col("block") == 0) & (F.col("place") == 1)
-    header = F.struct(*map(F.lit, [*schema.names[:-1], None])).cast(schema)
+    header = F.struct(*map(F.lit, [*titles, None])).cast(schema)
     failure = F.raise_error(F.concat(F.lit("Unexpected CSV header in "), "file"))
     checked = F.when(is_first & (F.col("parsed") != header), failure).otherwise(F.col("parsed"))
     return (
