@@ -1,9 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -24,19 +23,6 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Sequence[tuple])
     return spark.createDataFrame(to_arrow(rows, schema), schema)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    previous = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
-
-
 def ordered(rows: Iterable[Iterable]) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
 

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from tests.support import MANY_PARTITIONS, frame, rows_of, settings
+from tests.support import MANY_PARTITIONS, frame, rows_of
 from tillbook.operators import admission
+from tillbook.session import settings
 
 
 def refused_by_loop(requests, capacities):

@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from tests.support import frame, in_order, ordered, rows_of, settings
+from tests.support import frame, in_order, ordered, rows_of
+from tillbook.session import settings
 from tillbook.sources.csv import LARGE_FILE_BYTES, MISSING_TOKENS, scan_csv, write_csv
 from tillbook.sources.large_csv import POSITION
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import MANY_PARTITIONS, frame, in_order, rows_of, settings
+from tests.support import MANY_PARTITIONS, frame, in_order, rows_of
 from tillbook.operators import cleaning, joins, ordering, profiling, rules
 from tillbook.operators.averages import exceeds_mean
 from tillbook.plans.shop.tables import CUSTOMERS, ORDERS
+from tillbook.session import settings
 
 
 @pytest.fixture

@@ -7,11 +7,12 @@ import pytest
 
 from tests import one_by_one
 from tests.made_up_tables import write_folder
-from tests.support import MANY_PARTITIONS, ordered, rows_of, settings
+from tests.support import MANY_PARTITIONS, ordered, rows_of
 from tillbook.plans.shop import queries
 from tillbook.plans.shop.batches import OrderBatches, decide_batches
 from tillbook.plans.shop.order_book import OrderBook, place_waiting_orders
 from tillbook.plans.shop.tables import SPECS, read_shop
+from tillbook.session import settings
 from tillbook.sources import files
 
 ONE = Decimal(1)

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, frame, settings
+from tests.support import executed_plan, frame
 from tillbook.catalog import ready_made_queries
 from tillbook.operators import joins
 from tillbook.operators.ordering import first_per_key
 from tillbook.plans.sales.lines import best_orders
+from tillbook.session import settings
 
 # Adaptive execution's thresholds, scaled down from hundreds of megabytes to these tests' tables.
 AS_IF_LARGE = {

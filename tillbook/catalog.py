@@ -19,7 +19,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def ready_made_queries() -> dict[str, Query]:
     """Every query of `(spark, data_dir)`, by name."""
     modules = (listings, exports, shop, sales, streams)
-    return {name: query for module in modules for name, query in _defined_in(module).items()}
+    return {name: query for module in modules for name, query in queries_in(module).items()}
 
 
 def equivalent_sql(query: Query) -> str | None:
@@ -28,11 +28,13 @@ def equivalent_sql(query: Query) -> str | None:
     It is written for DuckDB, over views named after the tables. The tests compare the two.
     """
     package = inspect.getmodule(query).__package__
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 
-def _defined_in(module: ModuleType) -> dict[str, Query]:
+def queries_in(module: ModuleType) -> dict[str, Query]:
     """The public functions that a `queries` module defines, in the order in which they stand."""
     return {
         name: member

@@ -1,4 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Session settings. The library works with any session; the command line builds this one."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,3 +17,20 @@ def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
         # Recording the Python line of every expression makes building a plan several times slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key in values if previous[key] != values[key]]
+    for key in changed:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            if previous[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous[key])

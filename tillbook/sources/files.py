@@ -20,6 +20,12 @@ def require_outside(spark: SparkSession, input_path: str, output_dir: str) -> No
         raise ValueError(f"The input {input_path} must lie outside the output {output_dir}.")
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to every process and library."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob pattern."""
     file_system, target = _resolve(spark, pattern)
@@ -34,11 +40,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file as `publish_bytes` does."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     file_system, target = _resolve(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(path)
 

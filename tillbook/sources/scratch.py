@@ -1,17 +1,20 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import settings
 from tillbook.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -25,7 +28,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def application_path(spark: SparkSession, label: str) -> str:
+    """Like `scratch_path`, but lasting until the application exits, whatever the scope."""
+    return f"{_application_folder(spark).path}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch Parquet table.
 
     Unlike a cache, the table cuts the lineage and outlives lost executors. It also tells the
@@ -33,7 +41,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_job(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a job of many steps, and keep nothing else of it on disk.
+
+    Each step's shuffle files go when the step ends, and its scratch tables when the job does.
+    """
+    path = scratch_path(spark, label)
+    with scratch_scope(spark), settings(spark, _RELEASE_SHUFFLES):
+        rows = job()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -61,7 +81,6 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").path)
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
