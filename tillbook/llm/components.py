@@ -1,0 +1,53 @@
+"""Connected components of a graph of any size, by alternating large and small stars.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is a minimum
+per node and a join that Spark can split, so no node's neighbours ever meet in one task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import join_per_key
+from tillbook.sources.scratch import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that is connected to a smaller one; `root` is the smallest.
+
+    `edges` has two columns, the ends of each edge in any order. Loops, repeats and edges with a
+    null end are ignored. A path of n nodes takes about log2(n) passes, each written to scratch.
+    """
+    edges = materialize(_downward(edges), "edges")
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)), "edges")
+    return edges
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
+    return ends.select(
+        F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
+    ).distinct()
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours on to its lowest neighbour."""
+    onward = join_per_key(edges, _lowest_neighbours(edges).toDF("root", "lowest"), "root", "left")
+    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect each node and its smaller neighbours to the lowest of them."""
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return _downward(join_per_key(edges, _lowest_neighbours(edges), "node").select(moved, "lowest"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour at all."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
+    nodes = ends.groupBy("end").agg(F.count("*").alias("degree"), F.max("is_upper").alias("upper"))
+    return nodes.where((F.col("degree") > 1) & (F.col("upper") == 1)).isEmpty()
