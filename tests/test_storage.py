@@ -1,21 +1,30 @@
 """Tables in folders, commits, keyed tables, scratch space and SQL over named tables."""
 
+import tempfile
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, frame, in_order, ordered, rows_of
 from tillbook.concurrency import run_concurrently
+from tillbook.session import settings
 from tillbook.sources.by_date import read_date_range, write_by_date
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
+from tillbook.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_job,
+    scratch_path,
+    scratch_scope,
+)
 from tillbook.sources.sql import run_sql
-from tillbook.sources.tables import TableFolder
+from tillbook.sources.tables import TableFolder, append_missing
 from tillbook.sources.versions import Change, Version
 
 
@@ -41,15 +50,45 @@ def test_define_replace_and_append(spark, tmp_path):
     assert rows_of(folder.replace("t", numbers(spark, 2))) == [(2,)]
 
 
-def test_create_if_absent_keeps_a_finished_table_and_rebuilds_a_half_written_one(spark, tmp_path):
+def test_create_if_absent_keeps_a_finished_table_whoever_wrote_it(spark, tmp_path):
     folder = TableFolder(spark, str(tmp_path))
-    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    numbers(spark, 1).write.options(**no_marker).parquet(folder.path("t"))
+    pq.write_table(numbers(spark, 1).toArrow(), folder.path("one_file"))
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        numbers(spark, 1).write.parquet(folder.path("foreign"))
+        folder.create_if_absent("own", numbers(spark, 1))
+    assert not list(tmp_path.rglob("_SUCCESS"))
+
+    for name in "one_file", "foreign", "own":
+        assert rows_of(folder.create_if_absent(name, failing(spark))) == [(1,)]
+
+
+def test_create_if_absent_rebuilds_what_it_left_half_written(spark, tmp_path):
+    folder = TableFolder(spark, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        folder.create_if_absent("t", failing(spark))
+    # Stands for the file of a task that had committed before the stop.
+    pq.write_table(numbers(spark, 1).toArrow(), f"{folder.path('t')}/part-0.parquet")
 
     assert rows_of(folder.create_if_absent("t", numbers(spark, 2))) == [(2,)]
     assert rows_of(folder.create_if_absent("t", failing(spark))) == [(2,)]
 
 
+def test_append_missing_completes_an_interrupted_append(spark, tmp_path):
+    for ids in [9], [1], [1, 1, 2], [1, 1, 2]:
+        append_missing(str(tmp_path), numbers(spark, *ids), "id")
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1,), (1,), (2,), (9,)]
+
+
+def test_many_commits_leave_few_folders(spark, tmp_path):
+    n_folders = []
+    for number in range(1, 34):
+        version = Version.latest(spark, str(tmp_path)).commit(Change({"t": numbers(spark, number)}))
+        assert version.number == number
+        n_folders.append(len(version.folders("t")))
+    assert (max(n_folders), n_folders[15], n_folders[-1]) == (7, 1, 3)
+    assert rows_of(version.read("t")) == [(number,) for number in range(1, 34)]
+
+
 def test_a_commit_shows_all_its_tables_or_none(spark, tmp_path):
     def change(logged, current):
         return Change({"log": logged, "now": current}, clear=["now"])
@@ -109,11 +148,23 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         inside = run_concurrently(spark, {"file": materialized_file})["file"]
         assert inside.exists()
 
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or tempfile.gettempdir()
     assert outside.is_relative_to(urlparse(shared).path)
     assert outside.exists() and not inside.exists()
 
 
+def test_a_job_leaves_only_its_result_and_the_session_as_it_was(spark):
+    steps, before = [], (spark.conf.getAll, spark.sparkContext.getCheckpointDir())
+
+    def job():
+        steps.append(materialize(numbers(spark, 1, 1).distinct(), "step"))
+        return steps[0]
+
+    assert rows_of(materialize_job(spark, "result", job)) == [(1,)]
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+    assert (spark.conf.getAll, spark.sparkContext.getCheckpointDir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_machine_local_one():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

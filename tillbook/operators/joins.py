@@ -48,6 +48,16 @@ def full_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     return _add_childless(parents.join(children, key, "right"), parents, children, key)
 
 
+def having_keys_of(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose non-null `key` occurs in `rows`.
+
+    An outer join cannot broadcast the side that it keeps, so looking up a few rows would shuffle
+    the whole stored table. Narrow it with this first: here Spark can broadcast the few keys.
+    """
+    wanted = rows.select(F.col(key).alias("_wanted")).distinct()
+    return stored.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")
+
+
 def flag_matches(
     rows: DataFrame, other: DataFrame, key: str, flag: str, *, repeats: bool = False
 ) -> DataFrame:

@@ -26,10 +26,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toUri().toASCIIString()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match a glob pattern."""
-    file_system, target = _resolve(spark, pattern)
-    return len(file_system.globStatus(target) or ())
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, or a folder with anything in it that Spark would read."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        return False
+    entries = file_system.listStatus(target)
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -39,6 +42,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file. A stop half-way may leave it empty."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file as `publish_bytes` does."""
     publish_bytes(spark, path, text.encode())

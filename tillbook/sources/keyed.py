@@ -37,7 +37,7 @@ class KeyedTable:
         if self._pending not in version:
             return version.read(self.name)
         pending = version.read(self._pending)
-        if len(version.folders(self._pending)) > 1:
+        if version.n_commits(self._pending) > 1:
             pending = first_per_key(pending, self.key, [F.desc(_COMMIT)])
         return upsert(version.read(self.name), pending.drop(_COMMIT), self.key)
 
@@ -62,7 +62,7 @@ class KeyedTable:
         columns = version.read(self.name).dtypes
         if dict(rows.dtypes) != dict(columns):
             raise ValueError(f"Table {self.name} has the columns {columns}, not {rows.dtypes}.")
-        if len(version.folders(self._pending)) < self.max_pending:
+        if version.n_commits(self._pending) < self.max_pending:
             return Change({self._pending: rows.withColumn(_COMMIT, F.lit(version.number))})
         base = upsert(self.read(version), rows, self.key)
         return Change({self.name: base}, clear=[self.name, self._pending])

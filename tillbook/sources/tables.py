@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.joins import having_keys_of
 from tillbook.sources import files
 
+_WRITING, _FINISHED = "writing", "finished"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the planner knows to be empty."""
@@ -15,9 +18,26 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def append_missing(path: str, rows: DataFrame, key: str) -> None:
+    """Add rows to a Parquet table until it holds each of `rows` at least as often as they do.
+
+    So a repeat adds nothing, and a repeat after a stop adds the rest. Of the stored rows, only those
+    with a `key` that occurs in `rows` are compared.
+    """
+    spark = rows.sparkSession
+    if files.holds_data(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path)
+        rows = rows.exceptAll(having_keys_of(stored, rows, key))
+    rows.write.parquet(path, mode="append")
+
+
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder that holds each table as `<name>.parquet`."""
+    """A folder that holds each table as `<name>.parquet`.
+
+    The folder `_states` notes which tables are being replaced. It does not rely on Spark's success
+    markers, which a table need not have.
+    """
 
     spark: SparkSession
     root: str
@@ -27,8 +47,11 @@ class TableFolder:
         return f"{self.root}/{name}.parquet"
 
     def is_complete(self, name: str) -> bool:
-        """Whether a write of the table has finished. A half-written table is not complete."""
-        return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        """Whether the table is there, whoever wrote it, unless `replace` left it half-written."""
+        state = self._state_path(name)
+        if files.exists(self.spark, state) and files.read_text(self.spark, state) == _WRITING:
+            return False
+        return files.holds_data(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Scan the table. A declared schema saves the job that would read it from the files."""
@@ -40,7 +63,9 @@ class TableFolder:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of whatever the table held, and return the stored table."""
+        files.write_text(self.spark, self._state_path(name), _WRITING)
         rows.write.parquet(self.path(name), mode="overwrite")
+        files.write_text(self.spark, self._state_path(name), _FINISHED)
         return self.read(name, rows.schema)
 
     def create_if_absent(self, name: str, rows: DataFrame) -> DataFrame:
@@ -52,3 +77,6 @@ class TableFolder:
         schema = schema or self.read(name).schema
         rows.select(*schema.names).to(schema).write.parquet(self.path(name), mode="append")
         return self.read(name, schema)
+
+    def _state_path(self, name: str) -> str:
+        return f"{self.root}/_states/{name}"

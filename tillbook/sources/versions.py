@@ -3,12 +3,18 @@
 A commit writes its rows to new folders and then publishes one small manifest that lists the
 folders of every table. Readers follow the newest manifest, so a job that stops half-way leaves
 the previous version in force. Nothing is ever overwritten or removed.
+
+Every fourth commit to a table takes in the three folders before it, every sixteenth the three larger
+ones before those as well, and so on. The number of a table's folders, and of the times that a row
+is written, therefore grow only with the logarithm of the commits.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -18,6 +24,8 @@ from pyspark.sql.types import StructType
 from tillbook.concurrency import run_concurrently
 from tillbook.sources import files
 
+_FAN_IN = 4
+
 
 class Change(NamedTuple):
     """Rows to `add` to tables, by name, after taking all rows out of the tables to `clear`."""
@@ -38,7 +46,12 @@ class Version:
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Version":
         """The newest published version."""
-        number = files.count_matches(spark, _manifest_path(root, "*"))
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(spark, _manifest_path(root, number))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        number = bisect_left(range(1, beyond), True, key=is_missing)
         text = files.read_text(spark, _manifest_path(root, number)) if number else "{}"
         return cls(spark, root, number, json.loads(text))
 
@@ -46,16 +59,18 @@ class Version:
         return name in self.manifest
 
     def folders(self, name: str) -> list[str]:
-        """The table's folders under the root: one for each commit since it was last cleared."""
+        """The folders under the root that hold the table's rows."""
         return self.manifest[name]["folders"] if name in self else []
 
+    def n_commits(self, name: str) -> int:
+        """How many commits have added to the table since it was last cleared."""
+        return self.manifest.get(name, {}).get("n_commits", len(self.folders(name)))
+
     def read(self, name: str) -> DataFrame:
         """Scan the table as it stands in this version."""
         if name not in self:
             raise LookupError(f"No table {name} has been committed under {self.root}.")
-        schema = StructType.fromJson(self.manifest[name]["schema"])
-        paths = [f"{self.root}/{folder}" for folder in self.folders(name)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read_folders(name, self.folders(name))
 
     def commit(self, *changes: Change) -> "Version":
         """Publish the next version, with all the changes. No two may be to the same table.
@@ -67,14 +82,26 @@ class Version:
             for name in change.clear:
                 manifest.pop(name, None)
             for name, rows in change.add.items():
-                folder = f"{name}/{number}-{uuid4().hex}"
-                earlier = manifest[name]["folders"] if name in manifest else []
-                manifest[name] = {"schema": rows.schema.jsonValue(), "folders": [*earlier, folder]}
+                folder, schema = f"{name}/{number}-{uuid4().hex}", rows.schema.jsonValue()
+                kept = self.folders(name) if name in manifest else []
+                n_commits = self.n_commits(name) + 1 if name in manifest else 1
+                if n_merged := _folders_to_merge(n_commits):
+                    rows = rows.unionByName(self._read_folders(name, kept[-n_merged:]))
+                    kept = kept[:-n_merged]
+                manifest[name] = dict(schema=schema, n_commits=n_commits, folders=[*kept, folder])
                 writes[name] = partial(rows.write.parquet, f"{self.root}/{folder}")
         run_concurrently(self.spark, writes)
         files.publish_text(self.spark, _manifest_path(self.root, number), json.dumps(manifest))
         return Version(self.spark, self.root, number, manifest)
 
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.manifest[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{own}" for own in folders))
+
+
+def _folders_to_merge(n_commits: int) -> int:
+    return 0 if n_commits % _FAN_IN else _FAN_IN - 1 + _folders_to_merge(n_commits // _FAN_IN)
+
 
-def _manifest_path(root: str, number: int | str) -> str:
+def _manifest_path(root: str, number: int) -> str:
     return f"{root}/_versions/{number}.json"
