@@ -8,8 +8,8 @@ import pytest
 
 from tests.support import frame, in_order, ordered, rows_of
 from tillbook.session import settings
-from tillbook.sources.csv import LARGE_FILE_BYTES, MISSING_TOKENS, scan_csv, write_csv
-from tillbook.sources.large_csv import POSITION
+from tillbook.sources.csv import MISSING_TOKENS, POSITION, read_csv, scan_csv, write_csv
+from tillbook.sources.csv_records import BLOCK_BYTES
 
 PIECES = ["a", "B", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "#", "€", "é", "\t", "'", "NA"]
 
@@ -18,16 +18,18 @@ def random_text(draw):
     return "".join(draw.choices(PIECES, k=draw.choice([0, 1, 1, 2, 3, 8, 200])))
 
 
-@pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["whole files", "files in blocks"])
+@pytest.fixture(params=[1, 12], ids=["whole files", "files in blocks"])
 def scan(request, spark, tmp_path):
-    """Write files of the given bytes and scan them, with blocks of a few hundred bytes."""
+    """Write files of the given bytes and scan them, the longest in one block or in a dozen."""
 
     def write_and_scan(*contents, **options):
         for number, content in enumerate(contents):
             (tmp_path / f"{number}.csv").write_bytes(content)
-        return scan_csv(spark, str(tmp_path), large_file_bytes=request.param, **options)
+        n_blocks, longest = request.param, max(map(len, contents))
+        block_bytes = BLOCK_BYTES if n_blocks == 1 else longest // n_blocks + 3
+        return scan_csv(spark, str(tmp_path), block_bytes=block_bytes, **options)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield write_and_scan
 
 
@@ -91,26 +93,74 @@ def test_random_records_come_back_in_the_order_of_the_files(scan, encoding, line
         csv.writer(text, lineterminator=line_end).writerows([["a", "b", "c"], *part])
         contents.append(text.getvalue().encode(encoding))
 
-    result = scan(*contents, encoding=encoding, with_position=True)
+    result = scan(*contents, encoding=encoding, with_source=True)
 
-    fitting = [[f.replace(line_end, "\n") for f in (*r, "")[:3]] for r in records if len(r) <= 3]
+    fitting = [(*record, "")[:3] for record in records if len(record) <= 3]
     expected = [tuple(None if f in ("", "NA") else f for f in record) for record in fitting]
-    assert in_order(result.rows.orderBy(POSITION).drop(POSITION)) == expected
+    assert in_order(result.rows.orderBy(POSITION).select("a", "b", "c")) == expected
     assert result.rejected.count() == len(records) - len(fitting)
 
 
-def test_small_and_large_files_in_one_folder(spark, tmp_path):
-    (tmp_path / "small.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "large.csv").write_text('a,b\n3,"long\ntext"\n')
-    rows = scan_csv(spark, str(tmp_path), large_file_bytes=10).rows
-    assert rows_of(rows) == [("1", "2"), ("3", "long\ntext")]
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        ('a,b,c\n14" tv,"x\ny",15" tv\n', [('14" tv', "x\ny")]),
+        ('a,b\n1,"x\r\ny"\r\n3,4\r\n', [("1", "x\r\ny"), ("3", "4")]),
+        ("\n" * 9 + "b,a\n2,1\n", [("1", "2")]),
+        ('a,b\n14" screen,1\n15" screen,2\n', [('14" screen', "1"), ('15" screen', "2")]),
+        ("A,B\n1,2\n", [("1", "2")]),
+        ('a,b\r1,"x\ry"\r3,4', [("1", "x\ry"), ("3", "4")]),
+    ],
+    ids=["inch marks", "mixed ends", "late swapped header", "lone quotes", "other case", "CR only"],
+)
+def test_loosely_written_files_are_read_alike_at_every_size(scan, content, rows):
+    result = scan(content.encode(), header=["a", "b"])
+    assert (result.rows.columns, rows_of(result.rows)) == (["a", "b"], rows)
+
+
+@pytest.mark.parametrize("quote_weight", [0.02, 0.3, 3])
+def test_any_mix_of_quotes_and_line_ends_is_read_as_python_reads_it(scan, quote_weight):
+    draw = random.Random(quote_weight)
+    pieces, weights = ["x", "é", " ", ",", "\n", "\r\n", "\r", '"'], [3, 1, 1, 3, 1, 1, 1, quote_weight]
+    # The last line closes a field if one is open.
+    bodies = ["".join(draw.choices(pieces, weights, k=n)) + '\nend"' for n in (6000, 40)]
+
+    result = scan(*(f"a,b,c\n{body}".encode() for body in bodies), with_source=True)
+
+    records = [r for body in bodies for r in csv.reader(io.StringIO(body, newline="")) if r]
+    expected = [tuple(f or None for f in (*r, "", "")[:3]) for r in records if len(r) <= 3]
+    assert in_order(result.rows.orderBy(POSITION).select("a", "b", "c")) == expected
+    set_aside = [next(csv.reader([row.record])) for row in result.rejected.collect()]
+    assert sorted(set_aside) == sorted(record for record in records if len(record) > 3)
+
+
+def test_a_very_wide_record_and_an_unclosed_one_are_set_aside_once(scan, spark, tmp_path_factory):
+    wide, quarantine = "x," * 21_000, str(tmp_path_factory.mktemp("quarantine"))
+    result = scan(f'a,b\n{wide}\n1,2\n{wide}\n3,"cut\noff'.encode())
+    for _ in range(2):
+        assert rows_of(result.quarantine(quarantine)) == [("1", "2")]
+    assert rows_of(spark.read.parquet(quarantine).drop("file")) == [
+        ('3,"cut\noff\n', "unclosed_quote"),
+        *[(wide, "too_many_fields")] * 2,
+    ]
+
+
+@pytest.mark.parametrize("n_lines", [30, 3000])
+def test_a_quote_that_swallows_a_file_fails_the_read(scan, n_lines):
+    with pytest.raises(Exception, match="too long"):
+        scan(b'a,b\n"' + b"1,2\n" * n_lines, max_record_bytes=120)
+
+
+def test_missing_columns_are_named(scan):
+    with pytest.raises(ValueError, match="lacks b, d"):
+        scan(b"a,c\n1,2\n", header=["a", "b", "c", "d"])
 
 
-def test_a_lone_quote_in_a_large_file_fails_rather_than_joining_records(spark, tmp_path):
-    (tmp_path / "screens.csv").write_text('a,b\n14" screen,1\n15" screen,2\n')
-    assert scan_csv(spark, str(tmp_path)).rows.count() == 2
-    with pytest.raises(Exception, match="Double quote in an unquoted field"):
-        scan_csv(spark, str(tmp_path), large_file_bytes=0).rows.collect()
+def test_types_are_inferred_in_one_call(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("id,price,note\n1,2.5,x\n2,N/A,7\n")
+    rows = read_csv(spark, str(tmp_path)).rows
+    assert rows.dtypes == [("id", "bigint"), ("price", "double"), ("note", "string")]
+    assert rows_of(rows) == [(1, 2.5, "x"), (2, None, "7")]
 
 
 def test_multi_byte_encodings_are_refused(spark, tmp_path):

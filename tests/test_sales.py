@@ -14,11 +14,11 @@ from tests.support import (
     frame,
     in_order,
     rows_of,
-    settings,
 )
 from tillbook.catalog import equivalent_sql, ready_made_queries
 from tillbook.plans.sales import customers, deliveries, export, tables
 from tillbook.plans.sales.analysis import analyse_export
+from tillbook.session import settings
 from tillbook.sources import files
 from tillbook.sources.tables import TableFolder
 
@@ -29,10 +29,10 @@ def line(row_id, customer, sales, city="Pune", region="East"):
     return tuple(values.get(name) for name in export.SCHEMA.names)
 
 
-def write_export(path, rows):
+def write_export(path, rows, header=export.HEADER):
     path.parent.mkdir(exist_ok=True)
     with path.open("w", newline="", encoding=export.ENCODING) as file:
-        csv.writer(file).writerows([export.HEADER, *rows])
+        csv.writer(file).writerows([header, *rows])
     return str(path.parent)
 
 
@@ -97,7 +97,7 @@ def test_the_analysis_job_writes_thirteen_right_answers(spark, tmp_path):
         sql = equivalent_sql(ready_made_queries()[name])
         assert_matches_sql(output.read(f"analyses/{name}"), loaded_dir, sql)
 
-    names = [path.stem for path in (tmp_path / "output" / "analyses").iterdir()]
+    names = [path.stem for path in (tmp_path / "output" / "analyses").glob("*.parquet")]
     assert list(failures_of({n: partial(check, n) for n in names}).values()) == [None] * 13
     assert rows_of(ranking) == rows_of(output.read("analyses/customer_ranking"))
     assert output.read("quarantine").count() == 1
@@ -106,6 +106,17 @@ def test_the_analysis_job_writes_thirteen_right_answers(spark, tmp_path):
     assert counts["staging"] == len(rows)
 
 
+def test_an_export_is_read_by_title_whatever_else_it_holds(spark, tmp_path):
+    rows = [line(1, "A", "1.5"), line(2, "B", "2")]
+    rearranged = [("India", *row[::-1]) for row in rows]
+    csv_dir = write_export(tmp_path / "a" / "1.csv", rearranged, ("Country", *export.HEADER[::-1]))
+    assert rows_of(export.scan_files(spark, csv_dir).rows) == rows
+    assert rows_of(analyse_export(spark, csv_dir, f"{tmp_path}/out")) == [("A", 1.5, 2), ("B", 2, 1)]
+
+    with pytest.raises(ValueError, match="lacks Profit"):
+        export.scan_files(spark, write_export(tmp_path / "b" / "1.csv", [], export.HEADER[:-1]))
+
+
 def test_a_reload_replaces_staging_and_builds_only_the_missing_tables(spark, tmp_path):
     folder = TableFolder(spark, str(tmp_path))
     lines = [line(1, "A", "1"), line(2, "B", "1"), line(3, "C", "1")]
@@ -123,7 +134,7 @@ def test_a_delivery_is_merged_once_and_a_stop_leaves_the_old_lines(spark, tmp_pa
     table = deliveries.stored_lines(spark, str(tmp_path / "lines"))
     table.create_if_absent(tables.lines_of(frame(spark, export.SCHEMA, stored)))
     before = rows_of(table.read())
-    first = [line(None, "X", "1"), line(3, "C", "5"), line(3, "C", "4"), line(2, "B", "7")]
+    first = [line("7d", "X", "1"), line(3, "C", "5"), line(3, "C", "4"), line(2, "B", "7")]
     write_export(tmp_path / "csv" / "1.csv", first)
     csv_dir = write_export(tmp_path / "csv" / "2.csv", [line(2, "B", None), (*first[1], "extra")])
     merge = partial(deliveries.merge_delivery, table, csv_dir, str(tmp_path / "quarantine"))
@@ -143,8 +154,10 @@ def test_a_delivery_is_merged_once_and_a_stop_leaves_the_old_lines(spark, tmp_pa
         (2, None, "updated"),
         (3, 4, "inserted"),
     ]
-    reasons = spark.read.parquet(str(tmp_path / "quarantine")).select("reason").distinct()
-    assert rows_of(reasons) == [("no_row_id",), ("too_many_fields",)]
 
     merge()
     assert rows_of(table.read()) == rows_of(merged.drop("merge_action"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("reason", "record")) == [
+        ("no_row_id", "7d,O7d,,,,X,X,,Pune,,East,,,,,1,,,"),
+        ("too_many_fields", "3,O3,,,,C,C,,Pune,,East,,,,,5,,,,extra"),
+    ]

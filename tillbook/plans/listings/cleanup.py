@@ -23,15 +23,15 @@ def clean_export(
 ) -> DataFrame:
     """Profile and clean the UTF-8 CSV files in `csv_dir`. Returns the rows as written.
 
-    The files may have any columns besides final_price and rating, unless `header` prescribes them.
+    The files may have any columns besides final_price and rating; `header` picks some by title.
     `output_dir` gets the `cleaned` CSV folder, the `quarantine` of records with too many fields,
     and the input's `profile`: its shape, types, missing values and duplicates. A rerun replaces
     all three.
     """
     files.require_outside(spark, csv_dir, output_dir)
     output, profile = TableFolder(spark, output_dir), TableFolder(spark, f"{output_dir}/profile")
-    scan = scan_csv(spark, csv_dir, header)
     with scratch_scope(spark):
+        scan = scan_csv(spark, csv_dir, header)
         listings = materialize(scan.rows, "listings")
         cleaned = clean_listings(listings, seed=seed)
         writes = {

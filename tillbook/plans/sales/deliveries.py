@@ -10,8 +10,8 @@ from tillbook.operators.joins import flag_matches, upsert
 from tillbook.operators.ordering import first_per_key
 from tillbook.plans.sales import export
 from tillbook.plans.sales.tables import LINE_COLUMNS
+from tillbook.sources.csv import POSITION, RECORD
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.large_csv import POSITION
 from tillbook.sources.scratch import materialize
 
 
@@ -25,23 +25,20 @@ def merge_delivery(table: KeyedTable, csv_dir: str, quarantine_dir: str) -> Data
 
     Of the records with one Row ID the last wins, taking the files in the order of their names, and
     replaces every stored line of that id. Records with too many fields or without a Row ID are
-    added to the table at `quarantine_dir`. Merging the same delivery again changes no line.
+    added, as they were sent, to the table at `quarantine_dir` before the commit. Merging the same
+    delivery again, also after a stop, changes no line and files no record twice.
 
     Returns the lines after the merge, each with its merge_action: kept, updated or inserted.
     """
-    scan = export.scan_files(table.spark, csv_dir, with_position=True)
+    scan = export.scan_files(table.spark, csv_dir, with_source=True)
     has_id = F.col("row_id").isNotNull()
     delivered = scan.rows.where(has_id).select(*LINE_COLUMNS, POSITION)
     latest = first_per_key(delivered, ["row_id"], [F.desc(POSITION)]).drop(POSITION)
-    without_id = scan.rows.where(~has_id).select(
-        f"{POSITION}.file",
-        F.to_json(F.struct(*export.SCHEMA.names)).alias("record"),
-        F.lit("no_row_id").alias("reason"),
-    )
-    rejected = scan.rejected.unionByName(without_id)
+    without_id = scan.rows.where(~has_id).select(f"{POSITION}.file", RECORD, F.lit("no_row_id"))
+    scan = scan._replace(rejected=scan.rejected.union(without_id))
     reads = {
         "changes": partial(materialize, latest, "delivered-lines"),
-        "quarantine": partial(rejected.write.parquet, quarantine_dir, mode="append"),
+        "quarantine": partial(scan.quarantine, quarantine_dir),
     }
     changes = run_concurrently(table.spark, reads)["changes"]
 

@@ -12,7 +12,7 @@ from tillbook.sources.tables import TableFolder
 
 TABLE = "sales_raw"
 
-# The encoding and the header line of the export's CSV files.
+# The encoding of the export's CSV files, and the columns that they have, among others or not.
 ENCODING = "windows-1252"
 HEADER = (
     "Row ID",
@@ -60,14 +60,14 @@ def read_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read(TABLE, SCHEMA)
 
 
-def scan_text(spark: SparkSession, csv_dir: str, with_position: bool = False) -> CsvScan:
-    """The export's CSV files as text, under their own headers."""
-    return scan_csv(spark, csv_dir, HEADER, encoding=ENCODING, with_position=with_position)
+def scan_text(spark: SparkSession, csv_dir: str, with_source: bool = False) -> CsvScan:
+    """The `HEADER` columns of the export's CSV files, picked by title, as text."""
+    return scan_csv(spark, csv_dir, HEADER, encoding=ENCODING, with_source=with_source)
 
 
-def scan_files(spark: SparkSession, csv_dir: str, with_position: bool = False) -> CsvScan:
+def scan_files(spark: SparkSession, csv_dir: str, with_source: bool = False) -> CsvScan:
     """The export's CSV files in the shape of `SCHEMA`."""
-    scan = scan_text(spark, csv_dir, with_position)
+    scan = scan_text(spark, csv_dir, with_source)
     return scan._replace(rows=type_numbers(rename_columns(scan.rows)))
 
 

@@ -1,21 +1,23 @@
 """Reading and writing CSV exports that have a header line.
 
-Commas separate fields. Double quotes may enclose a field, which can then hold commas and line
-breaks, and are doubled inside it. A backslash is plain text and nothing is trimmed. In a file
-whose lines end in CRLF, a CRLF inside a field is read as a line feed.
+Commas separate fields, and LF, CRLF or CR ends a record. A double quote at the start of a field
+opens it; the field can then hold commas, line breaks and doubled quotes. Any other quote, and any
+backslash, is plain text, and nothing is trimmed. These are the rules of Python's `csv` module, and
+they hold for files of every size.
 """
 
 from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.columns import column, sql_column, sql_string
+from tillbook.functions.columns import sql_string
+from tillbook.operators.cleaning import with_inferred_types
+from tillbook.sources.csv_records import BLOCK_BYTES, MAX_RECORD_BYTES, read_records
 from tillbook.sources.encodings import TextEncoding
-from tillbook.sources.large_csv import POSITION, parse_lines, position_columns
+from tillbook.sources.tables import append_missing
 
 # The spellings of "no value" that spreadsheets and data tools write; the same set as in pandas.
 MISSING_TOKENS = (
@@ -39,16 +41,15 @@ MISSING_TOKENS = (
     "null",
 )
 
-# A file up to this size is parsed by one task; a larger one is cut into blocks.
-LARGE_FILE_BYTES = 512 * 2**20
+# With `with_source`: a row's (file, block, place), which sorts as in the files, and its text as sent.
+POSITION, RECORD = "_position", "_record"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Spark puts a record's text in this column if it has more or fewer fields than the header.
-_IRREGULAR = "_irregular_record"
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 
-# A header's fields as Spark reads them, before decoding; None for an empty one.
-Titles = list[str | None]
+# One of the quoted stretches with which a field starts, and the quote if another follows at once.
+_QUOTED_STRETCH = r'\G"([^"]*+)"(?=("?))'
 
 
 class CsvScan(NamedTuple):
@@ -58,8 +59,11 @@ class CsvScan(NamedTuple):
     rejected: DataFrame
 
     def quarantine(self, path: str) -> DataFrame:
-        """Add the records set aside to the Parquet table at `path`, and return the usable rows."""
-        self.rejected.write.parquet(path, mode="append")
+        """Add the records set aside to the Parquet table at `path`, and return the usable rows.
+
+        Reading the same files again adds nothing.
+        """
+        append_missing(path, self.rejected, "file")
         return self.rows
 
 
@@ -70,45 +74,54 @@ def scan_csv(
     *,
     encoding: str = "utf-8",
     missing_tokens: Collection[str] = MISSING_TOKENS,
-    with_position: bool = False,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    with_source: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> CsvScan:
-    """Read the CSV files under `path`, every column as text.
+    """Read the CSV files under `path` once, every column as text.
 
-    Empty records and repeats of the header are skipped, records with too many fields are set
-    aside and short ones are padded with nulls. Empty fields and `missing_tokens` become null.
+    Each file's first record is its header, and all must have the same, apart from case. Empty
+    records and repeats of the header are skipped, and short ones are padded with nulls. A record
+    with too many fields, or whose quote the file never closes, is set aside. Empty fields and
+    `missing_tokens` become null.
 
     Args:
-        header: The titles of the columns, by default taken from one of the files. If they are
-            distinct and none is empty, a file that starts with others fails the read.
+        header: The columns to return, picked by title in any case and order; by default all.
         encoding: UTF-8, or a single-byte encoding such as windows-1252.
-        with_position: Whether to add the column `POSITION`, a (file, block, place) that sorts the
-            rows as they stand in the files.
-        large_file_bytes: The size above which a file is shared among several tasks.
+        with_source: Whether to add the columns `POSITION` and `RECORD`.
+        block_bytes: The most of a file that one task reads. It never changes the result.
+        max_record_bytes: A longer record fails the read.
     """
-    text = TextEncoding(encoding)
-    if header is None:
-        titles = _read_titles(spark, path, text)
-    else:
-        titles = [text.name_as_read(title) for title in header]
-    names = _column_names(titles)
-    records = _parse_records(spark, path, titles, text, large_file_bytes)
-
-    too_long = F.coalesce(_count_fields(column(names[0])) > len(names), F.lit(False))
-    is_header = " AND ".join(
-        f"ifnull({sql_column(name)}, '') = {sql_string(title or '')}"
-        for name, title in zip(names, titles)
-    )
-    columns = [text.decode_name(name) for name in names]
-    rows = records.where(~too_long & ~F.expr(is_header)).drop(_IRREGULAR).toDF(*columns, POSITION)
-    rows = text.decode(_null_out(rows, columns, ["", *missing_tokens]), columns)
-    rejected = records.where(too_long).select(f"{POSITION}.file", F.col(_IRREGULAR).alias("record"))
+    text = TextEncoding(encoding).decode(F.col("record"))
+    records = read_records(spark, path, block_bytes, max_record_bytes).withColumn("record", text)
+    # Exploding keeps Spark from splitting a record again for each field that a filter uses.
+    records = records.withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+    titles = _common_header(records) or header
+    if titles is None:
+        raise ValueError(f"The CSV files under {path} have no header.")
+    places = _places_by_name(titles) if header is None else _places_of(header, titles, path)
+
+    listed = ", ".join(map(sql_string, ["", *missing_tokens]))
+    columns = [
+        F.expr(f"if(get(fields, {place}) IN ({listed}), NULL, get(fields, {place}))").alias(name)
+        for name, place in places.items()
+    ]
+    if with_source:
+        columns += [F.struct("file", "block", "place").alias(POSITION), F.col("record").alias(RECORD)]
+    reason = F.when(F.col("is_unclosed"), "unclosed_quote")
+    reason = reason.when(F.size("fields") > len(titles), "too_many_fields")
     return CsvScan(
-        rows=rows if with_position else rows.drop(POSITION),
-        rejected=text.decode(rejected, ["record"]).withColumn("reason", F.lit("too_many_fields")),
+        rows=records.where(reason.isNull() & ~_is_header(titles)).select(*columns),
+        rejected=records.where(reason.isNotNull()).select("file", "record", reason.alias("reason")),
     )
 
 
+def read_csv(spark: SparkSession, path: str, *, encoding: str = "utf-8") -> CsvScan:
+    """Like `scan_csv`, with each column as bigint, double or text: whichever all its values fit."""
+    scan = scan_csv(spark, path, encoding=encoding)
+    return scan._replace(rows=with_inferred_types(scan.rows))
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as UTF-8 CSV files in place of what the folder held, and read them back.
 
@@ -116,59 +129,53 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     back as null; every other value comes back unchanged.
     """
     rows.write.options(**_DIALECT, header=True, emptyValue="").csv(path, mode="overwrite")
-    return _reader(rows.sparkSession, TextEncoding("utf-8")).csv(path, rows.schema, mode="FAILFAST")
+    reader = rows.sparkSession.read.options(**_DIALECT, header=True, multiLine=True)
+    return reader.csv(path, rows.schema, mode="FAILFAST")
 
 
-def _reader(spark: SparkSession, text: TextEncoding) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, header=True, multiLine=True, encoding=text.charset)
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        opened = F.regexp_replace(field, _QUOTED_STRETCH, "$1$2")
+        return F.when(field.startswith('"'), opened).otherwise(field)
 
+    as_sent = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(record.contains('"'), F.transform(as_sent, unquoted)).otherwise(F.split(record, ","))
 
-def _read_titles(spark: SparkSession, path: str, text: TextEncoding) -> Titles:
-    first_record = _reader(spark, text).csv(path, header=False).first()
-    if first_record is None:
-        raise ValueError(f"The CSV files under {path} have no header.")
-    return list(first_record)
 
+def _lower_case(fields: Column) -> Column:
+    return F.transform(fields, lambda field: F.lower(field))
 
-def _column_names(titles: Titles) -> list[str]:
-    """The header's titles, with the column's index added to any that is empty or comes twice."""
-    uses = Counter(title.lower() for title in titles if title)
-    return [
-        title if title and uses[title.lower()] == 1 else f"{title or '_c'}{index}"
-        for index, title in enumerate(titles)
-    ]
 
+def _is_header(titles: Sequence[str]) -> Column:
+    starts_alike = F.lower(F.get("fields", 0)) == F.lower(F.lit(titles[0]))
+    return starts_alike & (_lower_case(F.col("fields")) == _lower_case(F.lit(list(titles))))
 
-def _parse_records(
-    spark: SparkSession, path: str, titles: Titles, text: TextEncoding, large_file_bytes: int
-) -> DataFrame:
-    """For every record, in small and large files: its fields, irregular text and position."""
-    names = _column_names(titles)
-    schema = StructType([StructField(name, StringType()) for name in [*names, _IRREGULAR]])
-    options = {**_DIALECT, "columnNameOfCorruptRecord": _IRREGULAR}
-    # Spark checks each file's header against the names, so it cannot once some are made up.
-    reader = _reader(spark, text).options(**options, enforceSchema=names != titles)
-    parsed = reader.csv(path, schema)
-    position = F.struct(*position_columns())
-
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    large_lines = spark.read.text(path, lineSep="\n").where(is_large)
-    if large_lines.isEmpty():
-        return parsed.withColumn(POSITION, position)
-    small = parsed.where(~is_large).withColumn(POSITION, position)
-    return small.union(parse_lines(large_lines, text.charset, titles, schema, options))
-
-
-def _count_fields(first_field: Column) -> Column:
-    """The number of fields of an irregular record; null for a regular one."""
-    record = F.col(_IRREGULAR)
-    without_quoted_text = F.regexp_replace(record, r'(?<![^,])(?:"[^"]*+")++', "")
-    n_separators = F.regexp_count(without_quoted_text, F.lit(","))
-    # The first field is looked at because Spark refuses a scan that uses only the record's text.
-    return F.when(record == first_field, 1).otherwise(n_separators + 1)
-
-
-def _null_out(rows: DataFrame, names: Sequence[str], tokens: Sequence[str]) -> DataFrame:
-    listed = ", ".join(map(sql_string, tokens))
-    values = [F.expr(f"if({text} IN ({listed}), NULL, {text})") for text in map(sql_column, names)]
-    return rows.withColumns(dict(zip(names, values)))
+
+def _common_header(records: DataFrame) -> list[str] | None:
+    """The first file's titles, or None if no file has a record. Other titles fail the read."""
+    headers = (
+        records.where(F.col("place") == 0)
+        .groupBy("file")
+        .agg(F.min_by("fields", "block").alias("titles"))
+        .select(F.struct(_lower_case(F.col("titles")).alias("plain"), "file", "titles").alias("own"))
+    )
+    least, greatest = headers.agg(F.min("own"), F.max("own")).first()
+    if least and least.plain != greatest.plain:
+        raise ValueError(f"{least.file} and {greatest.file} have different headers.")
+    return least and least.titles
+
+
+def _places_by_name(titles: Sequence[str]) -> dict[str, int]:
+    """Each title's place. The place is added to a title that is empty or comes twice."""
+    uses = Counter(title.lower() for title in titles)
+    return {
+        title if title and uses[title.lower()] == 1 else f"{title or '_c'}{place}": place
+        for place, title in enumerate(titles)
+    }
+
+
+def _places_of(wanted: Sequence[str], titles: Sequence[str], path: str) -> dict[str, int]:
+    plain = [title.lower() for title in titles]
+    if missing := [name for name in wanted if name.lower() not in plain]:
+        raise ValueError(f"The header of the CSV files under {path} lacks {', '.join(missing)}.")
+    return {name: plain.index(name.lower()) for name in wanted}

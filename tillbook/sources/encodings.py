@@ -5,41 +5,27 @@ which the two differ are translated afterwards. The session's settings stay as t
 """
 
 import codecs
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import sql_column, sql_string
-
 
 class TextEncoding:
     """UTF-8, or an encoding that adds single-byte characters to ASCII."""
 
     def __init__(self, name: str) -> None:
-        self.name = codecs.lookup(name).name
-        self.charset = "utf-8" if self.name == "utf-8" else "iso-8859-1"
-        self._corrections = {} if self.name == "utf-8" else _differences_from_latin_1(name)
-
-    def decode(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Give the named columns, which Spark has read in `charset`, their true text."""
-        if not self._corrections:
-            return rows
-        wrong, right = (sql_string("".join(side)) for side in zip(*self._corrections.items()))
-
-        def decoded(text: str) -> str:
-            is_ascii = f"octet_length({text}) = length({text})"
-            return f"if({is_ascii}, {text}, translate({text}, {wrong}, {right}))"
-
-        return rows.withColumns({name: F.expr(decoded(sql_column(name))) for name in names})
-
-    def decode_name(self, name: str) -> str:
-        """The true text of a column name that Spark has read in `charset`."""
-        return name.encode(self.charset).decode(self.name)
-
-    def name_as_read(self, name: str) -> str:
-        """How a column name looks to Spark when it reads the header in `charset`."""
-        return name.encode(self.name).decode(self.charset)
+        self._is_utf_8 = codecs.lookup(name).name == "utf-8"
+        self._corrections = {} if self._is_utf_8 else _differences_from_latin_1(name)
+
+    def decode(self, data: Column) -> Column:
+        """The text that the bytes stand for. What is not valid UTF-8 is replaced."""
+        if self._is_utf_8:
+            return F.make_valid_utf8(data.cast("string"))
+        wrong, right = "".join(self._corrections), "".join(self._corrections.values())
+        unchanged = data.cast("string")
+        is_ascii = F.is_valid_utf8(unchanged) & (F.length(unchanged) == F.length(data))
+        translated = F.translate(F.decode(data, "iso-8859-1"), wrong, right)
+        return F.when(is_ascii, unchanged).otherwise(translated)
 
 
 def _differences_from_latin_1(encoding: str) -> dict[str, str]:
