@@ -45,6 +45,8 @@ def test_parse_amount_rounds_the_exact_value_and_survives_extreme_exponents(spar
 def test_parse_bigint_cuts_toward_zero(spark):
     expected = {"2.7": 2, "-2.7": -2, " +5 ": 5, ".9": 0, "1.25e2": 125, "2." + "9" * 40: 2}
     expected |= {str(2**63 - 1): 2**63 - 1, f"{-(2**63)}.5": -(2**63), str(2**53 + 1): 2**53 + 1}
+    expected |= {f"2.{'9' * 20}e0": 2, f"2{'9' * 20}e-20": 2, f"-00.002{'9' * 30}E3 ": -2}
+    expected |= {f"{'9' * 18}.{'9' * 30}": 10**18 - 1, f".{'9' * 25}": 0, f"1{'0' * 25}e-24": 10}
     expected |= dict.fromkeys([str(2**63), "1e19", *NOT_NUMBERS])
     assert evaluate(spark, parsing.parse_bigint, expected) == expected
 

@@ -13,6 +13,7 @@ AMOUNT_DIGITS = 14
 
 _NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
+_PAST_19_SIGNIFICANT_DIGITS = r"((?:^[^1-9eE]*+(?:\.?[0-9]){19}|\G(?!^))\.?)[0-9]"
 _MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 
@@ -40,8 +41,8 @@ def parse_amount(text: Column, scale: int) -> Column:
 
 def parse_bigint(text: Column) -> Column:
     """The number in the text cut toward zero; null if that does not fit 64 bits."""
-    # Places beyond those that the cast keeps are cut first, or they could round up into the units.
-    shortened = F.regexp_replace(text, r"(\.[0-9]{19})[0-9]+ *\z", "$1")
+    # Whatever the exponent, such digits lie past the units, and the cast could round them up.
+    shortened = F.regexp_replace(text, _PAST_19_SIGNIFICANT_DIGITS, r"$1\0")
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).otherwise(
         _parse_decimal(shortened, digits=19, scale=19).try_cast("bigint")
     )
