@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import MANY_PARTITIONS, frame, rows_of
 from tillbook.operators import admission
@@ -61,6 +62,20 @@ def test_a_long_chain_of_conflicts_does_not_take_a_pass_per_link(spark, monkeypa
     assert max(replayed) <= 320
 
 
+def test_independent_chains_are_replayed_in_one_pass_by_several_tasks(spark, monkeypatch):
+    requests = {i: {f"link{i}": 1, f"link{i + 250}": 1} for i in range(250 * 40)}
+    n_tasks, replay = [], admission._replay
+
+    def counting_replay(claims):
+        verdicts = replay(claims)
+        n_tasks.append(verdicts.select(F.spark_partition_id()).distinct().count())
+        return verdicts
+
+    monkeypatch.setattr(admission, "_replay", counting_replay)
+    assert refused_by_spark(spark, requests, {}, replay_limit=1000) == refused_by_loop(requests, {})
+    assert n_tasks == [8, 0]
+
+
 def test_a_request_with_more_claims_than_one_task_may_take(spark):
     requests = {1: {"a0": 1, "x": 2}, 2: {f"a{i}": 1 for i in range(50)}}
     requests |= {3 + i: {f"a{i}": 1} for i in range(50)}

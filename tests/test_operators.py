@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import MANY_PARTITIONS, frame, in_order, rows_of
 from tillbook.operators import cleaning, joins, ordering, profiling, rules
 from tillbook.operators.averages import exceeds_mean
+from tillbook.operators.components import connected_components
 from tillbook.plans.shop.tables import CUSTOMERS, ORDERS
 from tillbook.session import settings
 
@@ -53,6 +54,15 @@ def test_ranks_equal_the_plain_window(skewed):
     assert in_order(best) == in_order(plain.orderBy(F.desc("value"), "id"))[:25]
 
 
+def test_components_of_a_long_path_and_a_hub(spark):
+    path = random.Random(2).sample(range(100, 300), 200)
+    edges = [*zip(path, path[1:]), *((99, leaf) for leaf in range(10, 60)), (5, 5), (4, None)]
+    with settings(spark, MANY_PARTITIONS):
+        roots = connected_components(frame(spark, "a bigint, b bigint", edges * 2))
+    expected = [(node, 10) for node in [*range(11, 60), 99]] + [(n, 100) for n in range(101, 300)]
+    assert rows_of(roots) == expected
+
+
 def test_head_and_tail(skewed):
     assert [row.id for row in ordering.head_rows(skewed, ["id"], 3).collect()] == [0, 1, 2]
     assert [row.id for row in ordering.tail_rows(skewed, ["id"], 3).collect()] == [597, 598, 599]

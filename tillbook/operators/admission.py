@@ -10,14 +10,15 @@ The outcome is exactly that of going through the requests one by one, but is fou
 - A request is granted if it fits even when every earlier one is granted.
 - A request is refused if it does not fit after just the earlier ones that want a single unit and
   nothing else, for those are granted as long as anything is left.
-- The earliest open requests depend on no others, so a bounded number of them are replayed in
-  order. This keeps long chains of conflicts from taking one pass per link.
+- Requests that no chain of scarce resources connects cannot affect each other. So the open ones
+  fall into groups, which are replayed in order, side by side.
 
-The steps repeat until the open claims are few enough for one last replay.
+A task replays a bounded number of a group's earliest claims. Only a group that is larger than that
+by itself makes the steps repeat.
 """
 
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_per_key
-from tillbook.operators.ordering import top_k, with_running_totals
+from tillbook.operators.ordering import with_running_totals
 from tillbook.operators.reports import union_all
 from tillbook.sources.scratch import materialize
 
-# The most claims that one task replays: a few seconds of work, less than a parallel pass takes.
+# The most claims of a group that are replayed at once: a few seconds, less than a bulk pass takes.
 REPLAY_LIMIT = 500_000
 
 
@@ -46,14 +48,23 @@ def refused_requests(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> Dat
     Args:
         claims: One row per request and resource: `request`, which sorts in the order of arrival,
             the `resource` as text, a positive whole `amount`, and the resource's `capacity`.
-        replay_limit: The most claims to give to one task.
+        replay_limit: The most claims of a group to give to one task.
     """
-    waiting = _contested(claims.withColumn("granted", F.lit(None).cast("boolean")))
     verdicts = []
-    while waiting.count() > replay_limit:
-        decided = materialize(_decide_some(waiting, replay_limit), "verdicts")
-        waiting = _contested(waiting.join(decided, "request", "left"))
-        verdicts.append(decided)
+
+    def settle(waiting: DataFrame, decided: DataFrame) -> DataFrame:
+        verdicts.append(materialize(decided, "verdicts"))
+        return _contested(waiting.join(verdicts[-1], "request", "left"))
+
+    undecided = {"granted": F.lit(None).cast("boolean"), "group": F.lit(0)}
+    waiting = _contested(claims.withColumns(undecided))
+    if waiting.count() > replay_limit:
+        waiting = settle(waiting, _certain(waiting))
+        if waiting.count() > replay_limit:
+            waiting = _grouped(waiting)
+        while waiting.count() > replay_limit:
+            replayed = _replay(_earliest(waiting, replay_limit))
+            waiting = settle(waiting, replayed.union(_certain(waiting)).distinct())
     verdicts.append(_replay(waiting))
     return materialize(union_all(verdicts).where(~F.col("granted")).select("request"), "refused")
 
@@ -72,12 +83,12 @@ def _contested(claims: DataFrame) -> DataFrame:
         .where(F.col("demand") > F.col("capacity"))
         .drop("demand")
     )
-    open_claims = claims.where(is_open).select("request", "resource", "amount")
+    open_claims = claims.where(is_open).select("group", "request", "resource", "amount")
     return materialize(join_per_key(open_claims, scarce, "resource"), "contested-claims")
 
 
-def _decide_some(waiting: DataFrame, replay_limit: int) -> DataFrame:
-    """(request, granted) for those whose outcome is certain, which includes the earliest."""
+def _certain(waiting: DataFrame) -> DataFrame:
+    """(request, granted) for those whose outcome is certain, which includes each group's first."""
     amount, capacity = F.col("amount"), F.col("capacity")
     requests = waiting.groupBy("request").agg(
         F.bool_and(amount <= capacity).alias("is_possible"),
@@ -92,37 +103,48 @@ def _decide_some(waiting: DataFrame, replay_limit: int) -> DataFrame:
     never_fits = F.col("singles") - F.col("single_unit") + amount > capacity
     always_fits = F.col("demand") <= capacity
     verdict = F.when(F.bool_or(never_fits), False).when(F.bool_and(always_fits), True)
-    certain = queue.groupBy("request").agg(verdict.alias("granted")).where(F.isnotnull("granted"))
-    return certain.union(_replay(_earliest(waiting, replay_limit))).distinct()
+    return queue.groupBy("request").agg(verdict.alias("granted")).where(F.isnotnull("granted"))
 
 
-def _earliest(waiting: DataFrame, limit: int) -> DataFrame:
-    """All claims of the earliest requests: about `limit` / 2, judged from 100 evenly spread ones.
+def _grouped(waiting: DataFrame) -> DataFrame:
+    """Name each claim's `group` after the earliest request that it is connected with."""
+    firsts = waiting.groupBy("resource").agg(F.min("request").alias("first"))
+    rivals = join_per_key(waiting, firsts, "resource").select("request", "first")
+    rooted = waiting.join(connected_components(rivals).toDF("request", "root"), "request", "left")
+    grouped = rooted.withColumn("group", F.coalesce("root", "request")).drop("root")
+    return materialize(grouped, "grouped-claims")
 
-    The sample only places the cut. Any cut gives right verdicts.
-    """
-    stride = max(1, limit // 200)
-    marks = top_k(waiting.sample(1 / stride, seed=0), ["request"], limit // (2 * stride))
-    return waiting.where(F.col("request") < marks.agg(F.max("request")).scalar())
+
+def _earliest(waiting: DataFrame, limit: int) -> DataFrame:
+    """The claims of each group's earliest requests: as many whole requests as fit in `limit`."""
+    requests = waiting.groupBy("group", "request").count()
+    queued = with_running_totals(requests, ["request"], {"reached": F.col("count")}, per=["group"])
+    return waiting.join(queued.where(F.col("reached") <= limit).select("request"), "request")
 
 
 def _replay(claims: DataFrame) -> DataFrame:
-    """(request, granted) from going through a bounded number of claims in order, in one task."""
+    """(request, granted) from going through each group's bounded number of claims in order."""
+
+    def decide(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, group in groupby(rows, key=itemgetter(0)):
+            left = {}
+            for request, needs in groupby(group, key=itemgetter(1)):
+                after = {name: left.get(name, free) - amount for *_, name, amount, free in needs}
+                if is_granted := min(after.values()) >= 0:
+                    left.update(after)
+                yield request, is_granted
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(
             zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns))
             for batch in batches
         )
-        left, granted = {}, {}
-        for request, needs in groupby(rows, key=itemgetter(0)):
-            after = {name: left.get(name, capacity) - amount for _, name, amount, capacity in needs}
-            granted[request] = min(after.values()) >= 0
-            if granted[request]:
-                left.update(after)
-        yield pa.record_batch([list(granted), list(granted.values())], schema=arrow_schema)
+        verdicts = decide(rows)
+        while some := list(islice(verdicts, 10_000)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
 
     schema = StructType([claims.schema["request"], StructField("granted", BooleanType())])
     arrow_schema = to_arrow_schema(schema)
-    in_order = claims.repartition(1).sortWithinPartitions("request")
-    return in_order.select("request", "resource", "amount", "capacity").mapInArrow(replay, schema)
+    needed = claims.select("group", "request", "resource", "amount", "capacity")
+    in_order = needed.repartition("group").sortWithinPartitions("group", "request")
+    return in_order.mapInArrow(replay, schema)
