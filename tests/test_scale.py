@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan, frame
 from tillbook.catalog import ready_made_queries
-from tillbook.operators import joins
+from tillbook.operators import inserts, joins
 from tillbook.operators.ordering import first_per_key
 from tillbook.plans.sales.lines import best_orders
+from tillbook.plans.shop.batches import OrderBatches
+from tillbook.plans.shop.order_book import OrderBook
+from tillbook.plans.shop.tables import ORDERS, read_shop, read_waiting
 from tillbook.session import settings
 
 # Adaptive execution's thresholds, scaled down from hundreds of megabytes to these tests' tables.
@@ -20,6 +23,13 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "32",
 }
 
+ONLY_A_FEW_ROWS_ARE_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
+
+
+def initial_plan(result):
+    """The plan before anything has run. A later switch to a broadcast comes after the shuffle."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
 
 def plan_of(spark, data_dir, name):
     return executed_plan(ready_made_queries()[name](spark, data_dir))
@@ -98,6 +108,37 @@ def test_tied_best_orders_of_a_hot_customer_are_split_and_all_kept(spark):
         assert best.count() == 60_000
 
 
+def test_numbering_the_stored_lines_takes_one_shuffle(spark, sample_dir):
+    assert plan_of(spark, sample_dir, "row_number_per_group").count("Exchange") == 1
+
+
+def test_a_few_inserts_do_not_shuffle_the_stored_tables(
+    spark, awkward_dir, large_sample_dir, monkeypatch
+):
+    shop, sent = read_shop(spark, large_sample_dir), read_waiting(spark, awkward_dir, ORDERS)
+    plans = []
+
+    def note_plan(rows, _label):
+        plans.append(initial_plan(rows))
+        return rows
+
+    monkeypatch.setattr(inserts, "materialize", note_plan)
+    with settings(spark, ONLY_A_FEW_ROWS_ARE_SMALL):
+        inserts.refused_inserts(sent, ORDERS, "insert_id", shop.orders, shop._asdict())
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plans[0])) == 2
+
+
+def test_reading_a_few_orders_back_does_not_shuffle_the_stored_ones(
+    spark, awkward_dir, large_sample_dir, tmp_path
+):
+    batches = OrderBatches.read(spark, awkward_dir)
+    many = read_shop(spark, large_sample_dir).orders.withColumn("order_id", -F.col("order_id"))
+    book = OrderBook.open(read_shop(spark, awkward_dir)._replace(orders=many), str(tmp_path))
+    book = book.place(batches)
+    with settings(spark, ONLY_A_FEW_ROWS_ARE_SMALL):
+        assert re.search("BroadcastHashJoin .* LeftSemi", initial_plan(book.read_back(batches)))
+
+
 @pytest.mark.parametrize("name", ["top_customers", "rank_and_dense_rank", "row_number_preview"])
 def test_limited_rankings_sort_only_the_kept_rows(spark, awkward_dir, name):
     plan = plan_of(spark, awkward_dir, name)

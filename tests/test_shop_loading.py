@@ -1,15 +1,17 @@
 """Appending to the shop's tables and building them afresh."""
 
 from collections import Counter
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from tests import one_by_one
 from tests.made_up_tables import write_folder
 from tests.support import frame, ordered, rows_of
-from tillbook.operators.inserts import judge_inserts
+from tillbook.operators.inserts import refused_inserts
 from tillbook.plans.shop import loading, queries
 from tillbook.plans.shop.tables import (
     CUSTOMERS,
@@ -53,19 +55,27 @@ def test_reasons_are_the_same_when_conflicts_do_not_fit_one_task(spark, awkward_
     stored = read_stored(spark, awkward_dir, CUSTOMERS)
     inserts = read_waiting(spark, awkward_dir, CUSTOMERS)
 
-    judged = judge_inserts(inserts, CUSTOMERS, "insert_id", stored, replay_limit=10)
+    refusals = refused_inserts(inserts, CUSTOMERS, "insert_id", stored, replay_limit=10)
 
     expected = [(row["insert_id"], database.insert("customers", row)) for row in sent]
-    assert rows_of(judged.select("insert_id", "reason")) == expected
+    assert rows_of(refusals) == [(turn, reason) for turn, reason in expected if reason]
 
 
-def test_a_refused_customer_reserves_neither_id_nor_email(spark, tmp_path):
+@pytest.mark.parametrize("stopped", [None, (loading, "append_missing"), (TableFolder, "append")])
+def test_a_refused_customer_reserves_nothing_and_a_retry_changes_no_outcome(
+    spark, tmp_path, monkeypatch, stopped
+):
     shop = TableFolder(spark, str(tmp_path))
     shop.replace("shop_customers", frame(spark, CUSTOMERS.schema, [customer(1, "a")]))
     sent = [(2, "a"), (2, "b"), (2, "c"), (3, "c"), (1, "b"), (4, None), (4, "")]
     inserts = [(turn, *customer(*keys), False) for turn, keys in enumerate(sent)]
+    inserts = frame(spark, waiting_schema(CUSTOMERS), inserts)
 
-    loading.append_inserts(shop, CUSTOMERS, frame(spark, waiting_schema(CUSTOMERS), inserts))
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        if stopped:
+            patch.setattr(*stopped, Mock(side_effect=InterruptedError))
+        loading.append_inserts(shop, CUSTOMERS, inserts)
+    loading.append_inserts(shop, CUSTOMERS, inserts)
 
     stored = shop.read("shop_customers").select("customer_id", "email")
     assert rows_of(stored) == [(1, "a"), (2, "b"), (3, "c"), (4, "")]

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.admission import REPLAY_LIMIT, refused_requests, resource_name
-from tillbook.operators.joins import flag_matches, join_per_key
+from tillbook.operators.joins import flag_matches, having_keys_of, join_per_key
 from tillbook.operators.rules import TableSpec, any_fault
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import no_rows
 
 
-def judge_inserts(
+def refused_inserts(
     rows: DataFrame,
     spec: TableSpec,
     turn: str,
@@ -20,30 +19,32 @@ def judge_inserts(
     parents: Mapping[str, DataFrame] | None = None,
     replay_limit: int = REPLAY_LIMIT,
 ) -> DataFrame:
-    """Add the `reason` for which each row is refused, or null if it is inserted.
+    """The `turn` and the `reason` of each row that is refused. All others are inserted.
 
     The reason is the first that applies: not_null, check, primary_key, unique, foreign_key. A key
     is taken by a stored row or by an earlier inserted one; a refused row reserves nothing.
 
-    Only the key columns go through the shuffles that decide this. The full rows then meet the list
-    of refusals once, on `turn`, which cannot be skewed.
+    Only the key columns go through the shuffles that decide this. The full rows can then meet the
+    result on `turn`, which cannot be skewed. Of a table that is appended to and of its parents, only
+    the keys that the inserts mention are shuffled.
 
     Args:
         turn: A unique, non-null column that gives the order of the inserts.
         stored: The rows that the table already holds.
         parents: The tables that the spec's foreign keys refer to, by name.
     """
-    if stored is None:
-        stored = no_rows(rows.sparkSession, spec.schema)
     screened = materialize(_screen(rows, spec, turn, stored, parents or {}), f"{spec.name}-keys")
     if len(spec.keys) > 1:
         screened = _drop_outbid(screened, spec, turn, replay_limit)
-    refusals = materialize(_refusals(screened, spec, turn), f"{spec.name}-refusals")
-    return rows.join(refusals, turn, "left")
+    return _refusals(screened, spec, turn)
 
 
 def _screen(
-    rows: DataFrame, spec: TableSpec, turn: str, stored: DataFrame, parents: Mapping[str, DataFrame]
+    inserts: DataFrame,
+    spec: TableSpec,
+    turn: str,
+    stored: DataFrame | None,
+    parents: Mapping[str, DataFrame],
 ) -> DataFrame:
     """Each row's keys and the faults that do not depend on the other inserts.
 
@@ -52,17 +53,22 @@ def _screen(
     fault = F.when(any_fault(spec.null_faults()), "not_null")
     fault = fault.when(any_fault(spec.check_faults()), "check")
     kept = dict.fromkeys([turn, *spec.keys, *spec.references])
-    rows = rows.select(*kept, fault.alias("_fault"), F.lit(False).alias("_orphan"))
+    rows = inserts.select(*kept, fault.alias("_fault"), F.lit(False).alias("_orphan"))
 
     for name, parent in spec.references.items():
-        rows = flag_matches(rows, parents[parent], name, "_known")
+        known = parents[parent] if stored is None else having_keys_of(parents[parent], inserts, name)
+        rows = flag_matches(rows, known, name, "_known")
         is_orphan = F.isnotnull(name) & ~F.col("_known")
         rows = rows.withColumn("_orphan", F.col("_orphan") | is_orphan).drop("_known")
 
     is_contender = F.isnull("_fault") & ~F.col("_orphan")
     for key in spec.keys:
-        # Of the stored rows' rules, only the primary key is taken on trust.
-        rows = flag_matches(rows, stored, key, f"_stored_{key}", repeats=key != spec.primary_key)
+        if stored is None:
+            rows = rows.withColumn(f"_stored_{key}", F.lit(False))
+        else:
+            # Of the stored rows' rules, only the primary key is taken on trust.
+            taken = having_keys_of(stored, inserts, key)
+            rows = flag_matches(rows, taken, key, f"_stored_{key}", repeats=key != spec.primary_key)
         is_contender &= ~F.col(f"_stored_{key}")
     return rows.withColumn("_contender", is_contender)
 

@@ -79,15 +79,28 @@ def with_ranks(rows: DataFrame, value: str) -> DataFrame:
 def with_row_numbers(
     rows: DataFrame, name: str, order_by: Sequence[SortKey], per: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each `per` group, or of the whole table, from 1 in the given order."""
-    ones = {name: F.lit(1)}
-    if per:
-        return with_running_totals(rows, order_by, ones, per)
-    # Without groups, a row's place in its sorted slice is its number, which saves a shuffle.
-    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
-    numbered = _cut(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, place)
-    sliced = materialize(numbered, "slices")
-    return _add_carried_totals(sliced, sliced, ones, per)
+    """Number the rows of each `per` group, or of the whole table, from 1 in the given order.
+
+    Each row is shuffled once: by its group if that fits a task, or else by its slice.
+    """
+    if not per:
+        return _numbered_in_slices(rows, name, order_by)
+    rows = materialize(rows, "rows-to-number")
+    spark, group = rows.sparkSession, F.struct(*per)
+    # Fewer groups than there are partitions can each hold more than a partition's share.
+    share = rows.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(F.xxhash64(group)).count()
+    large = [digest for digest, _ in sizes.where(F.col("count") > share).collect()]
+
+    number = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by)).cast("bigint")
+    if not large:
+        return rows.withColumn(name, number)
+    is_large = F.xxhash64(group).isin(large)
+    overall = _numbered_in_slices(rows.where(is_large), name, [*per, *order_by])
+    before = overall.groupBy(*per).agg((F.min(name) - 1).alias("_before"))
+    sliced = join_per_key(overall, F.broadcast(before), per)
+    sliced = sliced.withColumn(name, F.col(name) - F.col("_before")).drop("_before")
+    return rows.where(~is_large).withColumn(name, number).unionByName(sliced)
 
 
 def with_running_totals(
@@ -112,6 +125,14 @@ def with_running_totals(
     return _add_carried_totals(local, sliced, totals, per)
 
 
+def _numbered_in_slices(rows: DataFrame, name: str, order_by: Sequence[SortKey]) -> DataFrame:
+    """Number all rows: a row's place in its sorted slice, plus the rows of the earlier slices."""
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    numbered = _cut(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, place)
+    sliced = materialize(numbered, "slices")
+    return _add_carried_totals(sliced, sliced, {name: F.lit(1)}, per=())
+
+
 def _cut(rows: DataFrame, order_by: Sequence[SortKey]) -> DataFrame:
     """Add each row's slice number.
 

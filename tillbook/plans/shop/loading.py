@@ -3,7 +3,7 @@
 Refused rows are kept beside the tables, in `rejected_<name>`, with their `reason`.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_concurrently
-from tillbook.operators.inserts import judge_inserts
+from tillbook.functions.columns import row_text
+from tillbook.operators.inserts import refused_inserts
+from tillbook.operators.joins import having_keys_of
 from tillbook.operators.reports import stack, union_all
 from tillbook.operators.rules import TableSpec
 from tillbook.plans.shop.tables import (
@@ -28,12 +30,15 @@ from tillbook.plans.shop.tables import (
     stored_name,
 )
 from tillbook.sources import files
-from tillbook.sources.scratch import scratch_scope
-from tillbook.sources.tables import TableFolder
+from tillbook.sources.scratch import materialize, scratch_scope
+from tillbook.sources.tables import TableFolder, append_missing
 
 # The tables of one step refer only to those of earlier steps.
 _LOAD_STEPS = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
 
+# Taken off the ids of stored rows, which puts them before every 64-bit insert_id.
+_HEAD_START = Decimal(2**64)
+
 
 def define_tables(shop: TableFolder) -> None:
     """Drop the four tables if they exist and create them empty, as declared."""
@@ -46,16 +51,37 @@ def append_inserts(
 ) -> DataFrame:
     """Add waiting inserts to a stored table as if one by one, in the order of their `insert_id`.
 
+    The refusals are noted first, under a digest of the inserts. If the same inserts come again, as
+    after a stop, they keep their outcomes, and only the rows that are still missing are written.
+
     Returns the completed inserts with the `reason` of each refusal, null for the inserted ones.
     """
-    judged = judge_inserts(
-        complete_inserts(inserts, spec, run_date),
-        spec,
-        turn="insert_id",
-        stored=shop.read(stored_name(spec), spec.schema),
-        parents=_parents(shop, spec),
-    )
-    _store(shop, spec, judged, keep_rejected=partial(shop.append, schema=judged.schema))
+    notes = TableFolder(shop.spark, f"{shop.root}/_refusals")
+    delivery = f"{spec.name}-{_digest(inserts)}"
+    stored = shop.read(stored_name(spec), spec.schema)
+    if is_retry := notes.is_complete(delivery):
+        refusals = notes.read(delivery)
+    else:
+        parents = {
+            parent.name: shop.read(stored_name(parent), parent.schema)
+            for parent in SPECS
+            if parent.name in spec.references.values()
+        }
+        completed = complete_inserts(inserts, spec, run_date)
+        refusals = refused_inserts(completed, spec, "insert_id", stored, parents)
+        refusals = notes.replace(delivery, refusals)
+
+    as_sent = materialize(inserts.join(refusals, "insert_id", "left"), f"{spec.name}-inserts")
+    judged = complete_inserts(as_sent, spec, run_date)
+    accepted, key = _accepted(judged), spec.primary_key
+    if is_retry:
+        accepted = accepted.join(having_keys_of(stored, accepted, key), key, "left_anti")
+    rejected_path = shop.path(rejected_name(spec))
+    writes = {
+        "table": partial(shop.append, stored_name(spec), accepted, spec.schema),
+        "rejected": partial(append_missing, rejected_path, _refused(as_sent), "insert_id"),
+    }
+    run_concurrently(shop.spark, writes)
     return judged
 
 
@@ -65,59 +91,61 @@ def build_database(
     """Build the four tables afresh in `target_dir` from a shop folder's rows and waiting inserts.
 
     Every row must pass every rule, also those that were stored before. A rerun starts over, so it
-    gives the same tables wherever an earlier run stopped. Returns (table_name, outcome, n_rows).
+    gives the same tables wherever an earlier run stopped. Returns (table_name, outcome, n_rows),
+    which is also stored, as `load_summary`.
     """
     files.require_outside(spark, input_dir, target_dir)
-    target = TableFolder(spark, target_dir)
-    define_tables(target)
-    reads = {spec.name: partial(_read_in_turn, spark, input_dir, spec, run_date) for spec in SPECS}
-    rows, outcomes = run_concurrently(spark, reads), {}
-    for step in _LOAD_STEPS:
-        loads = {spec.name: partial(_load, target, spec, rows[spec.name]) for spec in step}
-        with scratch_scope(spark):
-            outcomes |= run_concurrently(spark, loads)
-    return stack(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
-
-
-def _load(target: TableFolder, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Fill one empty table. Returns an `outcome` for each row, read from what was written."""
-    judged = judge_inserts(rows, spec, turn="turn", parents=_parents(target, spec)).drop("turn")
-    loaded, rejected = _store(target, spec, judged, keep_rejected=target.replace)
-    return loaded.select(F.lit("loaded").alias("outcome")).union(rejected.select("reason"))
+    target, judged = TableFolder(spark, target_dir), {}
+
+    def judge(spec: TableSpec) -> None:
+        judged[spec.name] = _judge(_read_in_turn(spark, input_dir, spec, run_date), spec, judged)
+
+    with scratch_scope(spark):
+        # Each step is judged while the one before it is being written.
+        writes = {"tables": partial(define_tables, target)}
+        for step in _LOAD_STEPS:
+            run_concurrently(spark, writes | {spec.name: partial(judge, spec) for spec in step})
+            writes = {}
+            for spec in step:
+                kept, refused, rows = stored_name(spec), rejected_name(spec), judged[spec.name]
+                writes[kept] = partial(target.append, kept, _accepted(rows), spec.schema)
+                writes[refused] = partial(target.replace, refused, _refused(rows))
+        summary = (
+            stack({name: rows.select("reason") for name, rows in judged.items()})
+            .groupBy("table_name", F.coalesce("reason", F.lit("loaded")).alias("outcome"))
+            .agg(F.count("*").alias("n_rows"))
+        )
+        writes["summary"] = partial(target.replace, "load_summary", summary)
+        return run_concurrently(spark, writes)["summary"]
+
+
+def _judge(rows: DataFrame, spec: TableSpec, judged: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows for an empty table with their `reason`, stored, given its parents' judged rows."""
+    parents = {name: _accepted(judged[name]) for name in spec.references.values()}
+    refusals = refused_inserts(rows, spec, "turn", parents=parents)
+    return materialize(rows.join(refusals, "turn", "left").drop("turn"), f"{spec.name}-judged")
 
 
 def _read_in_turn(
     spark: SparkSession, input_dir: str, spec: TableSpec, run_date: date | None
 ) -> DataFrame:
     """A table's rows with their `turn`: the stored ones by id, then the waiting by insert_id."""
-    stored, key = read_stored(spark, input_dir, spec), spec.primary_key
+    stored = read_stored(spark, input_dir, spec)
     waiting = complete_inserts(read_waiting(spark, input_dir, spec), spec, run_date)
-    ids = union_all([stored.select(key), waiting.select("insert_id")])
-    lowest, highest, first = ids.agg(F.min(key), F.max(key), F.min("insert_id")).fillna(0).first()
-    shift = highest - first + 1
-    if abs(lowest) + abs(shift) >= 2**63:
-        # Decimals are slower, but have room for ids that span all 64 bits.
-        shift = Decimal(shift)
-    stored = stored.withColumn("turn", F.col(key) - shift)
+    stored = stored.withColumn("turn", F.col(spec.primary_key) - _HEAD_START)
     return union_all([stored, waiting.withColumn("turn", F.col("insert_id"))])
 
 
-def _parents(shop: TableFolder, spec: TableSpec) -> dict[str, DataFrame]:
-    parents = [parent for parent in SPECS if parent.name in spec.references.values()]
-    return {parent.name: shop.read(stored_name(parent), parent.schema) for parent in parents}
+def _digest(rows: DataFrame) -> str:
+    """A name for exactly these rows, whatever their order."""
+    hashes = F.xxhash64(row_text(rows.columns)).cast("decimal(28)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"
 
 
-def _store(
-    shop: TableFolder,
-    spec: TableSpec,
-    judged: DataFrame,
-    keep_rejected: Callable[[str, DataFrame], DataFrame],
-) -> tuple[DataFrame, DataFrame]:
-    """Append the accepted rows and keep the refused ones. Returns both tables as stored."""
-    is_accepted = F.col("reason").isNull()
-    writes = {
-        "table": partial(shop.append, stored_name(spec), judged.where(is_accepted), spec.schema),
-        "rejected": partial(keep_rejected, rejected_name(spec), judged.where(~is_accepted)),
-    }
-    written = run_concurrently(shop.spark, writes)
-    return written["table"], written["rejected"]
+def _accepted(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnull("reason"))
+
+
+def _refused(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnotnull("reason"))

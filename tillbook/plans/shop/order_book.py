@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import having_keys_of
 from tillbook.plans.shop.batches import ACCEPTED, OrderBatches, decide_batches, lower_stock
 from tillbook.plans.shop.tables import ORDER_ITEMS, ORDERS, PRODUCTS, Shop, read_shop, rejected_name
 from tillbook.sources.keyed import KeyedTable
@@ -59,7 +60,7 @@ class OrderBook:
         with scratch_scope(self.version.spark):
             sent = self._unseen(sent)
             completed = sent.completed(run_date)
-            outcomes = materialize(decide_batches(self.shop(), completed), "batch-outcomes")
+            outcomes = materialize(decide_batches(self._near(sent), completed), "batch-outcomes")
             if not self.is_new() and outcomes.isEmpty():
                 return self
             accepted = completed.joined(_accepted(outcomes))
@@ -71,12 +72,30 @@ class OrderBook:
     def read_back(self, batches: OrderBatches) -> DataFrame:
         """The orders of the accepted ones among `batches`, looked up by key in the stored table."""
         keys = batches.joined(_accepted(self.outcomes())).orders
-        return keys.select("order_id", "batch_id").join(self.shop().orders, "order_id", "left")
+        stored = having_keys_of(self.shop().orders, batches.orders, "order_id")
+        return keys.select("order_id", "batch_id").join(stored, "order_id", "left")
 
     @property
     def _products(self) -> KeyedTable:
         return KeyedTable(self.version.spark, self.version.root, PRODUCTS.name, ["product_id"])
 
+    def _near(self, batches: OrderBatches) -> Shop:
+        """The shop without the orders and items whose ids lie below all those of the batches.
+
+        Ids mostly rise, so the bound lets the scans skip nearly all earlier commits.
+        """
+        shop = self.shop()
+        if self.is_new():
+            return shop
+
+        def from_lowest(stored: DataFrame, sent: DataFrame, key: str) -> DataFrame:
+            return stored.where(F.col(key) >= F.lit(sent.agg(F.min(key)).first()[0]))
+
+        return shop._replace(
+            orders=from_lowest(shop.orders, batches.orders, ORDERS.primary_key),
+            order_items=from_lowest(shop.order_items, batches.items, ORDER_ITEMS.primary_key),
+        )
+
     def _unseen(self, batches: OrderBatches) -> OrderBatches:
         if self.is_new():
             return batches

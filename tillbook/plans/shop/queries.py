@@ -14,7 +14,7 @@ from tillbook.operators import ordering, profiling, rules
 from tillbook.operators.reports import stack, union_all, with_doubles
 from tillbook.plans.shop import loading, questions, report, revenue, tables
 from tillbook.plans.shop.batches import FAULTS, OrderBatches, lower_stock, screen_batches
-from tillbook.plans.shop.order_book import place_waiting_orders
+from tillbook.plans.shop.order_book import OrderBook, place_waiting_orders
 from tillbook.plans.shop.tables import (
     CUSTOMERS,
     DELIVERED,
@@ -337,8 +337,9 @@ def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the waiting order batches, and read the accepted orders back from the new table."""
-    book = place_waiting_orders(spark, data_dir, scratch_path(spark, "book"), RUN_DATE)
-    return with_doubles(book.read_back(OrderBatches.read(spark, data_dir)))
+    book = OrderBook.open(read_shop(spark, data_dir), scratch_path(spark, "book"))
+    batches = OrderBatches.read(spark, data_dir)
+    return with_doubles(book.place(batches, RUN_DATE).read_back(batches))
 
 
 def _read(spark: SparkSession, data_dir: str, *specs: rules.TableSpec) -> list[DataFrame]:

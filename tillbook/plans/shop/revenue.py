@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import net_amount, price_tier, to_cents
+from tillbook.operators.joins import join_per_key
 from tillbook.plans.shop.tables import CANCELLED, DELIVERED
 
 
@@ -48,8 +49,8 @@ def monthly_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 def best_sellers(orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The products of each category that rank `k` or better by delivered revenue; ties all stay.
 
-    Spark applies the rank filter within each task before shuffling by category, so a category that
-    holds most products is not gathered in one place.
+    Only a category's distinct revenues are ranked, and each task passes on its `k` highest before
+    the shuffle. So neither a large category nor a mass of ties is gathered in one place.
     """
     delivered = orders.where(F.col("status") == DELIVERED).select("order_id", "customer_id")
     sold = (
@@ -57,14 +58,18 @@ def best_sellers(orders: DataFrame, items: DataFrame, products: DataFrame, k: in
         .groupBy("product_id")
         .agg(_net_revenue().alias("revenue"), F.count_distinct("customer_id").alias("n_customers"))
     )
+    shown = ["category", "product_id", "product_name", "revenue", "n_customers"]
+    sold = sold.join(products, "product_id").select(*shown)
     ranking = Window.partitionBy("category").orderBy(F.desc("revenue"))
-    return (
-        sold.join(products, "product_id")
-        .select("category", "product_id", "product_name", "revenue", "n_customers")
-        .withColumn("rank", F.rank().over(ranking))
+    ranks = (
+        sold.groupBy("category", "revenue")
+        .count()
+        .withColumn("level", F.row_number().over(ranking))
+        .where(F.col("level") <= k)
+        .withColumn("rank", F.sum("count").over(ranking) - F.col("count") + 1)
         .where(F.col("rank") <= k)
-        .withColumn("rank", F.col("rank").cast("bigint"))
     )
+    return join_per_key(sold, ranks, ["category", "revenue"]).select(*shown, "rank")
 
 
 def _net_revenue() -> Column:
