@@ -12,9 +12,14 @@ from tillbook.functions.parsing import parse_month_day_year
 from tillbook.operators.clustering import with_groups
 from tillbook.plans.sales import export, queries
 from tillbook.plans.sales.customers import customer_figures
-from tillbook.plans.sales.repeat_purchase import assess_predictions, predict_repeat_purchases
+from tillbook.plans.sales.repeat_purchase import (
+    assess_predictions,
+    predict_repeat_purchases,
+    write_predictions,
+)
 from tillbook.plans.sales.tables import LINE_COLUMNS
 from tillbook.plans.sales.value_groups import group_by_value
+from tillbook.sources.tables import TableFolder
 
 CUTOFF = date(2023, 8, 31)
 LINES = f"(SELECT DISTINCT {', '.join(LINE_COLUMNS)} FROM sales_raw WHERE customer_id IS NOT NULL)"
@@ -108,10 +113,19 @@ def test_the_model_holds_on_the_later_year_which_does_not_influence_it(spark, sa
     )
 
 
-def test_without_enough_history_the_chance_falls_with_idle_days(spark, sample_dir):
-    early = predict_repeat_purchases(export.read_loaded(spark, sample_dir), date(2021, 6, 30))
-    chances = [row.probability for row in early.orderBy("idle_days").collect()]
-    assert chances == sorted(chances, reverse=True) and chances[0] > chances[-1]
+@pytest.mark.parametrize("start", ["2022-06-01", "2022-08-01", "2022-09-01", "2023-06-01"])
+def test_a_short_history_is_enough_to_rank_and_to_be_calibrated(spark, large_sample_dir, start):
+    rows = export.read_loaded(spark, large_sample_dir)
+    recent = rows.where(parse_month_day_year(rows.order_date) >= date.fromisoformat(start))
+    quality = assess_predictions(predict_repeat_purchases(recent, CUTOFF)).first()
+    assert quality.model_auc >= quality.recency_auc
+    assert quality.mean_probability == pytest.approx(quality.true_share, abs=0.1)
+
+
+def test_the_predictions_are_stored_with_their_quality(spark, awkward_dir, tmp_path):
+    output = TableFolder(spark, str(tmp_path))
+    write_predictions(export.read_loaded(spark, awkward_dir), CUTOFF, output)
+    assert output.read("quality").first().n_customers == output.read("predictions").count() > 0
 
 
 def test_value_groups_are_nearest_to_their_own_means(spark, data_dir):

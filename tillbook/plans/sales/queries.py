@@ -13,7 +13,7 @@ from tillbook.operators import joins, profiling
 from tillbook.operators.reports import row_counts, with_doubles
 from tillbook.plans.sales import breakdowns, customers, lines, tables
 from tillbook.plans.sales.export import read_loaded
-from tillbook.plans.sales.repeat_purchase import assess_predictions, predict_repeat_purchases
+from tillbook.plans.sales.repeat_purchase import write_predictions
 from tillbook.plans.sales.value_groups import group_by_value
 from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import TableFolder
@@ -237,16 +237,16 @@ def discount_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of ordering in the year after the cutoff. Logs how well that held."""
-    predictions = predict_repeat_purchases(read_loaded(spark, data_dir), CUTOFF)
-    quality = assess_predictions(predictions).first().asDict()
-    logger.info("Repeat-purchase model on the year after %s: %s", CUTOFF, quality)
+    """Each customer's chance of ordering in the year after the cutoff, stored with its quality."""
+    output = _new_folder(spark)
+    predictions, quality = write_predictions(read_loaded(spark, data_dir), CUTOFF, output)
+    logger.info("%s holds %s", output.path("quality"), quality.first().asDict())
     return predictions
 
 
 def repeat_purchase_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the repeat-purchase model ranks and is calibrated on the year after the cutoff."""
-    return assess_predictions(predict_repeat_purchases(read_loaded(spark, data_dir), CUTOFF))
+    return write_predictions(read_loaded(spark, data_dir), CUTOFF, _new_folder(spark)).quality
 
 
 def customer_value_groups(spark: SparkSession, data_dir: str) -> DataFrame:

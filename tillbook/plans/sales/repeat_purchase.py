@@ -1,15 +1,16 @@
 """How likely each customer is to order again, learned from recency and frequency.
 
-Nothing after the cutoff may influence the model, so it is trained on the same question asked one
-horizon earlier, whose answers are known by the cutoff.
+The model is the MBG/NBD of Batislam, Denizel and Filiztekin (2007). Each customer orders at a rate
+of their own, and after each order leaves for good with a chance of their own. The spread of both
+over the customers is fitted to all history up to the cutoff. As it describes the process rather
+than one horizon, a few months of history are enough to predict a year.
 """
 
 import math
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,25 +18,51 @@ from tillbook.functions.money import ratio
 from tillbook.functions.parsing import parse_month_day_year
 from tillbook.operators.ordering import with_running_totals
 from tillbook.plans.sales.customers import ID, identified
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_scope
+from tillbook.sources.tables import TableFolder
+
+# What the model knows of a customer: days with an order after the first, and days since the first
+# and the latest order.
+_FEATURES = ("repeats", "known_days", "idle_days")
+
+# For fitting, customers whose features differ by less than about 1 part in this many are pooled.
+_RESOLUTION = 8
+
+# The parameters are searched one by one and in the two pairs that keep a mean unchanged.
+_DIRECTIONS = np.vstack([np.eye(4), [1, 1, 0, 0], [0, 0, 1, 1]])
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 class RepeatModel(NamedTuple):
-    """A logistic regression on the logarithms of idle days and of the last horizon's orders."""
+    """Orders per day are Gamma(`shape`, `days`); the chance to leave is Beta(`leave`, `stay`)."""
+
+    shape: float
+    days: float
+    leave: float
+    stay: float
+
+    def probability(self, horizon_days: int) -> Column:
+        """The chance that the customer is still there, and orders within the horizon."""
+        repeats, known_days, idle_days = map(F.col, _FEATURES)
+        shape, days = self.shape + repeats, self.days + known_days
+        odds_of_gone = self.leave / (self.stay + repeats) * (days / (days - idle_days)) ** shape
+        return (1 - (days / (days + horizon_days)) ** shape) / (1 + odds_of_gone)
+
 
-    intercept: float
-    idle_weight: float
-    orders_weight: float
+class StoredPredictions(NamedTuple):
+    """The results of `predict_repeat_purchases` and `assess_predictions`, as stored."""
 
-    def probability(self) -> Column:
-        """The chance of another order, from the columns idle_days and recent_orders."""
-        idle, orders = _features()
-        log_odds = self.intercept + self.idle_weight * idle + self.orders_weight * orders
-        return 1 / (1 + F.exp(-log_odds))
+    predictions: DataFrame
+    quality: DataFrame
 
 
-# For a history too short to learn from: even odds after 60 idle days, and falling from there.
-_UNTRAINED = RepeatModel(intercept=math.log1p(60), idle_weight=-1.0, orders_weight=0.0)
+def write_predictions(export: DataFrame, cutoff: date, output: TableFolder) -> StoredPredictions:
+    """Store the tables `predictions` and `quality` for the year after the cutoff."""
+    with scratch_scope(output.spark):
+        predictions = output.replace("predictions", predict_repeat_purchases(export, cutoff))
+        quality = output.replace("quality", assess_predictions(predictions))
+    return StoredPredictions(predictions, quality)
 
 
 def predict_repeat_purchases(export: DataFrame, cutoff: date, horizon_days: int = 365) -> DataFrame:
@@ -43,12 +70,10 @@ def predict_repeat_purchases(export: DataFrame, cutoff: date, horizon_days: int
 
     Also gives their n_orders and idle_days at the cutoff, and whether they truly ordered_again.
     """
-    training_cutoff = cutoff - timedelta(horizon_days)
-    histories = _histories(export, [training_cutoff, cutoff], horizon_days)
-    histories = materialize(histories, "order-histories")
-    model = _fit(histories.where(F.col("cutoff") == training_cutoff))
-    return histories.where(F.col("cutoff") == cutoff).select(
-        ID, "n_orders", "idle_days", "ordered_again", model.probability().alias("probability")
+    histories = materialize(_histories(export, cutoff, horizon_days), "order-histories")
+    probability = _fit(histories.select(*_FEATURES)).probability(horizon_days)
+    return histories.select(
+        ID, "n_orders", "idle_days", "ordered_again", probability.alias("probability")
     )
 
 
@@ -90,47 +115,58 @@ def assess_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _histories(export: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
-    """One row per cutoff and customer seen by then: what was known, and what came next."""
-    age = F.datediff("cutoff", "day")
-    orders = (
-        identified(export)
-        .select(ID, "order_id", parse_month_day_year(F.col("order_date")).alias("day"))
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where(age >= -horizon_days)
-        .groupBy("cutoff", ID, "order_id")
-        .agg(F.min(F.when(age >= 0, age)).alias("age"), F.bool_or(age < 0).alias("is_later"))
-    )
-    was_placed = F.col("order_id").isNotNull() & F.col("age").isNotNull()
+def _histories(export: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """One row per customer seen by the cutoff: what was known then, and what came next."""
+    age = F.datediff(F.lit(cutoff), parse_month_day_year(F.col("order_date"))).cast("bigint")
+    is_known = F.col("age") >= 0
+    known_age = F.when(is_known, F.col("age"))
     return (
-        orders.groupBy("cutoff", ID)
+        identified(export)
+        .select(ID, "order_id", age.alias("age"))
+        .groupBy(ID)
         .agg(
-            F.count_if(was_placed).alias("n_orders"),
-            F.count_if(was_placed & (F.col("age") < horizon_days)).alias("recent_orders"),
-            F.min("age").cast("bigint").alias("idle_days"),
-            F.bool_or("is_later").alias("ordered_again"),
+            F.count_distinct(F.when(is_known, F.col("order_id"))).alias("n_orders"),
+            (F.count_distinct(known_age) - 1).alias("repeats"),
+            F.max(known_age).alias("known_days"),
+            F.min(known_age).alias("idle_days"),
+            F.bool_or(F.col("age").between(-horizon_days, -1)).alias("ordered_again"),
         )
         .where(F.col("idle_days").isNotNull())
     )
 
 
-def _features() -> list[Column]:
-    # Orders are counted over one horizon: a count over all history would grow between the cutoffs.
-    return [F.log1p("idle_days"), F.log1p("recent_orders")]
-
+def _fit(features: DataFrame) -> RepeatModel:
+    """Maximise the likelihood by a pattern search on the logarithms of the parameters.
 
-def _fit(histories: DataFrame) -> RepeatModel:
-    """Train on the distinct examples, weighted by their number: far fewer rows than customers."""
-    if histories.select("ordered_again").distinct().count() < 2:
-        return _UNTRAINED
-    examples = (
-        histories.groupBy("idle_days", "recent_orders", "ordered_again")
-        .count()
-        .select(
-            array_to_vector(F.array(*_features())).alias("features"),
-            F.col("ordered_again").cast("double").alias("label"),
-            "count",
-        )
-    )
-    fitted = LogisticRegression(weightCol="count", regParam=1e-4).fit(examples)
-    return RepeatModel(fitted.intercept, *map(float, fitted.coefficients))
+    Spark pools like customers first. The calendar bounds the number of pools at a few ten thousand,
+    however many customers there are. A weak prior, worth about one customer, keeps the parameters
+    finite where the history says nothing about them.
+    """
+    pools = features.groupBy(*(F.floor(_RESOLUTION * F.log1p(name)) for name in _FEATURES))
+    pools = pools.agg(F.count("*").alias("n"), *(F.avg(name).alias(name) for name in _FEATURES))
+    rows = sorted(pools.select("n", *_FEATURES).collect())
+    n_customers, repeats, known_days, idle_days = np.array(rows, float).reshape(-1, 4).T
+    counts, count_of = np.unique(repeats := repeats.round(), return_inverse=True)
+    prior = np.log([1, 1 + n_customers @ known_days / max(n_customers.sum(), 1), 1, 1])
+
+    def log_posterior(point: np.ndarray) -> float:
+        shape, days, leave, stay = np.exp(point)
+        by_count = _log_rising(shape, counts) + _log_rising(stay, counts + 1)
+        by_count -= _log_rising(leave + stay, counts + 1)
+        if_there = -(shape + repeats) * np.log(days + known_days)
+        if_gone = -(shape + repeats) * np.log(days + (known_days - idle_days))
+        either = np.logaddexp(if_there, if_gone + np.log(leave / (stay + repeats)))
+        likelihood = n_customers @ (by_count[count_of] + shape * math.log(days) + either)
+        return likelihood - ((point - prior) ** 2).sum() / 2
+
+    best, step = prior, 1.0
+    while step > 1e-3:
+        moves = [best, *(best + step * _DIRECTIONS), *(best - step * _DIRECTIONS)]
+        found = max(moves, key=log_posterior)
+        best, step = found, step / 2 if found is best else min(2 * step, 1.0)
+    return RepeatModel(*np.exp(best).tolist())
+
+
+def _log_rising(start: float, counts: np.ndarray) -> np.ndarray:
+    """The logarithm of start * (start + 1) * ..., with each count of factors."""
+    return _log_gamma(start + counts) - math.lgamma(start)
