@@ -21,6 +21,13 @@ def test_sql_is_shown(awkward_dir, capsys):
     assert "60|" in capsys.readouterr().out
 
 
+def test_any_csv_is_saved_with_inferred_types(spark, tmp_path):
+    (tmp_path / "prices.csv").write_bytes("n,price\n1,€2\n".encode("windows-1252"))
+    saved = str(tmp_path / "typed")
+    main(["read-csv", str(tmp_path / "prices.csv"), "--encoding", "windows-1252", "--save", saved])
+    assert rows_of(spark.read.parquet(saved)) == [(1, "€2")]
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

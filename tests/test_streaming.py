@@ -13,6 +13,7 @@ from tillbook.catalog import equivalent_sql
 from tillbook.operators.reports import with_doubles
 from tillbook.plans.shop.order_book import OrderBook
 from tillbook.plans.shop.tables import SPECS, read_shop
+from tillbook.session import settings
 from tillbook.sources import files
 from tillbook.streaming import listings, orders, queries, sales
 from tillbook.streaming.runner import StreamOptions, finish
@@ -99,6 +100,20 @@ def test_a_stream_with_an_interval_keeps_picking_up_files(spark, awkward_dir, tm
     assert_matches_sql(totals, awkward_dir, equivalent_sql(queries.stream_customer_totals))
 
 
+def test_the_session_sizes_the_state_and_the_micro_batches(spark, awkward_dir, tmp_path):
+    inbox = deliver_thirds(tmp_path, "sales_raw", 0, 1, 2)
+    third = str(os.path.getsize(f"{inbox}/0.parquet") // 3)
+    sizes = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": third}
+    with settings(spark, sizes):
+        [stream] = sales.start_customer_totals(spark, inbox, str(tmp_path))
+        finish(stream)
+
+    progress = [step for step in stream.recentProgress if step.numInputRows]
+    assert [step.stateOperators[0].numShufflePartitions for step in progress] == [3, 3, 3]
+    totals = with_doubles(sales.customer_totals_table(spark, str(tmp_path)).read())
+    assert_matches_sql(totals, awkward_dir, equivalent_sql(queries.stream_customer_totals))
+
+
 def test_rows_without_a_valid_date_are_quarantined(spark, tmp_path):
     first = TABLES["sales_raw"][0]
     rows = [(*first[:2], day, *first[3:]) for day in ("1/2/2024", "2/30/2024", "1/2/24", None)]
@@ -107,24 +122,31 @@ def test_rows_without_a_valid_date_are_quarantined(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == ordered(rows[1:])
 
 
-def test_order_batches_are_placed_once_across_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("options", "n_commits"), [(StreamOptions(), 2), (ONE_FILE_AT_A_TIME, 5)])
+def test_whole_deliveries_are_placed_once_across_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch, options, n_commits
+):
     opening, book_dir = read_shop(spark, awkward_dir), str(tmp_path / "book")
 
     def deliver_batches(batch_ids):
         for table in "new_orders", "new_order_items":
             rows = [row for row in TABLES[table] if row[1] in batch_ids]
-            deliver(tmp_path / "inbox" / str(batch_ids.start) / f"{table}.parquet", table, rows)
+            deliver(tmp_path / "inbox" / f"[{batch_ids}]" / f"{table}.parquet", table, rows)
 
     def start():
-        return orders.start_placing(opening, f"{tmp_path}/inbox/*", book_dir, one_by_one.RUN_DATE)
+        inbox = f"{tmp_path}/inbox/*"
+        return orders.start_placing(opening, inbox, book_dir, one_by_one.RUN_DATE, options)
 
-    deliver_batches(range(0, 200))
+    deliver_batches(range(0, 100))
+    deliver_batches(range(100, 200))
     run_until_first_commit(monkeypatch, start)
-    deliver_batches(range(200, 500))
-    deliver_batches(range(500, 1000))
+    # A backlog whose files are older the later their batches are.
+    for batch_ids in range(500, 1000), range(350, 500), range(200, 350):
+        deliver_batches(batch_ids)
     finish(*start())
 
     book = OrderBook.open(opening, book_dir)
+    assert (book.version.number, len(book.version.folders("orders"))) == (n_commits, 2)
     database, outcomes = one_by_one.place_all(awkward_dir)
     assert rows_of(book.outcomes()) == outcomes
     for spec, table in zip(SPECS, book.shop()):

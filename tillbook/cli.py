@@ -13,12 +13,14 @@ from tillbook.plans.listings.cleanup import clean_export
 from tillbook.plans.sales import deliveries
 from tillbook.plans.sales.analysis import analyse_export
 from tillbook.plans.sales.export import read_loaded
+from tillbook.plans.sales.repeat_purchase import write_predictions
 from tillbook.plans.sales.tables import lines_of
 from tillbook.plans.shop.loading import append_inserts, build_database
 from tillbook.plans.shop.order_book import OrderBook, place_waiting_orders
 from tillbook.plans.shop.report import write_report
 from tillbook.plans.shop.tables import SPECS, read_shop, read_waiting
 from tillbook.session import session_builder
+from tillbook.sources.csv import read_csv
 from tillbook.sources.sql import run_sql
 from tillbook.sources.tables import TableFolder
 from tillbook.streaming.listings import start_cleaning
@@ -26,6 +28,8 @@ from tillbook.streaming.orders import start_placing
 from tillbook.streaming.runner import StreamOptions, finish
 from tillbook.streaming.sales import start_customer_totals, start_daily_sales
 
+logger = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _SPECS = {spec.name: spec for spec in SPECS}
@@ -37,6 +41,7 @@ _STREAMS = {
 
 # The arguments that are more than a plain path.
 _ARGUMENTS = {
+    "cutoff": {"type": date.fromisoformat, "help": "the last day to learn from"},
     "job": {"choices": _STREAMS},
     "name": {"choices": ready_made_queries(), "metavar": "name"},
     "table": {"choices": _SPECS},
@@ -44,8 +49,10 @@ _ARGUMENTS = {
     "text": {"help": "the query, in Spark SQL"},
     "--batches-dir": {"help": "where the batches wait (default: in shop_dir)"},
     "--book-dir": {"help": "an order book whose placed orders are to be included"},
+    "--encoding": {"default": "utf-8", "help": "UTF-8 (default) or a single-byte encoding"},
     "--interval": {"help": 'such as "1 minute" (default: process what has arrived, then stop)'},
     "--max-batch-bytes": {"type": int, "help": "about the most input for one micro-batch"},
+    "--quarantine-dir": {"help": "a table for the records set aside (default: count them)"},
     "--run-date": {"type": date.fromisoformat, "help": "for undated orders (default: today)"},
     "--save": {"help": "a new folder for the whole result as Parquet (default: show 20 rows)"},
     "--start-from": {"help": "a data folder whose sales export fills a new table_dir first"},
@@ -66,6 +73,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+def _read_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read any CSV files that have a header, with the types that their values allow."""
+    scan = read_csv(spark, args.csv_dir, encoding=args.encoding)
+    logger.info("Columns: %s", scan.rows.schema.simpleString())
+    if args.quarantine_dir:
+        return scan.quarantine(args.quarantine_dir)
+    logger.info("Records set aside: %d", scan.rejected.count())
+    return scan.rows
+
+
 def _clean_listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile and clean a listing CSV export, and write the cleaned CSV."""
     return clean_export(spark, args.csv_dir, args.output_dir)
@@ -114,6 +131,12 @@ def _merge_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merged.groupBy("merge_action").count().toDF("merge_action", "n_lines")
 
 
+def _predict_repeats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write each customer's chance of ordering within a year, and how well that held."""
+    output = TableFolder(spark, args.output_dir)
+    return write_predictions(read_loaded(spark, args.data_dir), args.cutoff, output).quality
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean listings, or keep sales totals current, as Parquet files arrive in a folder."""
     options = StreamOptions(args.interval, args.max_batch_bytes)
@@ -123,7 +146,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Place order batches as their delivery folders arrive in an inbox."""
     shop = read_shop(spark, args.shop_dir)
-    finish(*start_placing(shop, f"{args.inbox_dir}/*", args.book_dir, args.run_date, args.interval))
+    options = StreamOptions(args.interval, args.max_batch_bytes)
+    finish(*start_placing(shop, f"{args.inbox_dir}/*", args.book_dir, args.run_date, options))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
             subcommand.add_argument(argument, **_ARGUMENTS.get(argument, {}))
         return subcommand
 
+    pacing = "--interval --max-batch-bytes"
+    add("read-csv", _read_csv, "csv_dir --encoding --quarantine-dir --save")
     add("clean-listings", _clean_listings, "csv_dir output_dir")
     add("build-shop", _build_shop, "shop_dir target_dir --run-date")
     add("append", _append, "table inserts_dir shop_dir --run-date")
@@ -155,8 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     add("shop-report", _shop_report, "shop_dir output_dir --book-dir")
     add("analyse-sales", _analyse_sales, "csv_dir output_dir")
     add("merge-delivery", _merge_delivery, "csv_dir table_dir quarantine_dir --start-from")
-    add("stream", _stream, "job source_dir output_dir --interval --max-batch-bytes")
-    add("stream-orders", _stream_orders, "shop_dir inbox_dir book_dir --interval --run-date")
+    add("predict-repeats", _predict_repeats, "data_dir cutoff output_dir")
+    add("stream", _stream, f"job source_dir output_dir {pacing}")
+    add("stream-orders", _stream_orders, f"shop_dir inbox_dir book_dir {pacing} --run-date")
     add("sql", _sql, "data_dir text tables --save")
     query = add("query", _query, "name data_dir --save")
     query.formatter_class = argparse.RawDescriptionHelpFormatter

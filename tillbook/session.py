@@ -1,5 +1,6 @@
 """Session settings. The library works with any session; the command line builds this one."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,12 @@ def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
     )
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The bytes that a setting such as "128m" stands for."""
+    number, unit = re.fullmatch(r"\s*(\d+)([kmgtp]?)b?\s*", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

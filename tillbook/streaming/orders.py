@@ -1,8 +1,12 @@
 """Placing order batches as they arrive."""
 
+import re
+from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,6 +17,13 @@ from tillbook.plans.shop.tables import ORDER_ITEMS, ORDERS, Shop, waiting_name,
 from tillbook.streaming.runner import StreamOptions, read_arrivals, start
 
 _SPECS = (ORDERS, ORDER_ITEMS)
+_NAMES = [waiting_name(spec) for spec in _SPECS]
+
+# Both tables of a delivery as a glob pattern, and their columns together.
+_TABLES = f"{{{','.join(_NAMES)}}}.parquet"
+_SCHEMA = StructType(list({f.name: f for spec in _SPECS for f in waiting_schema(spec)}.values()))
+
+_DELIVERY_AND_TABLE = rf"(.*)/({'|'.join(_NAMES)})\.parquet"
 
 
 def start_placing(
@@ -20,41 +31,60 @@ def start_placing(
     deliveries: str,
     book_dir: str,
     run_date: date | None = None,
-    interval: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> list[StreamingQuery]:
     """Place each delivery's batches in the order book at `book_dir`.
 
     A delivery is a folder with the tables `new_orders` and `new_order_items`. It holds whole
     batches, later ones than the deliveries before it, and must appear in one step, as by a rename.
-    Both tables are read as one stream, without a limit on a micro-batch's size, so that a batch's
-    orders and items always arrive together.
+
+    Spark would cut a backlog by file, and so part orders from their items. The stream therefore
+    only finds the new deliveries. They are placed in the order of their batches, in commits of
+    whole deliveries that together stay within the options' byte limit.
 
     Args:
         deliveries: A glob pattern for the delivery folders, such as "inbox/*".
-        interval: How often to look for deliveries. Without one, place those present and stop.
     """
-    spark, options = opening.orders.sparkSession, StreamOptions(interval)
-    names = [waiting_name(spec) for spec in _SPECS]
-    fields = {field.name: field for spec in _SPECS for field in waiting_schema(spec)}
-    pattern = f"{deliveries}/{{{','.join(names)}}}.parquet"
-    table = F.regexp_extract("_metadata.file_path", rf".*/({'|'.join(names)})\.parquet", 1)
-    arrivals = read_arrivals(spark, pattern, StructType(list(fields.values())), options)
+    spark = opening.orders.sparkSession
+    commit_bytes = options.batch_bytes(spark)
+
+    def place(arrived: DataFrame, _batch_number: int) -> None:
+        for folders in _commits(arrived, commit_bytes):
+            OrderBook.open(opening, book_dir).place(_read_deliveries(spark, folders), run_date)
 
-    def place(rows: DataFrame, _batch_number: int) -> None:
-        rows.persist()
-        try:
-            OrderBook.open(opening, book_dir).place(_separate(rows), run_date)
-        finally:
-            rows.unpersist()
+    unlimited = replace(options, max_batch_bytes=2**62)
+    arrivals = read_arrivals(spark, f"{deliveries}/{_TABLES}", _SCHEMA, unlimited)
+    writer = arrivals.select("batch_id", "_metadata.file_path", "_metadata.file_size").writeStream
+    return [start(spark, writer.foreachBatch(place), f"{book_dir}/_progress", options)]
 
-    writer = arrivals.withColumn("table", table).writeStream.foreachBatch(place)
-    return [start(spark, writer, f"{book_dir}/_progress", options)]
+
+def _commits(arrived: DataFrame, commit_bytes: int) -> Iterator[list[str]]:
+    """The delivery folders of each commit. Spark already holds this list, file by file."""
+    deliveries = (
+        arrived.groupBy("file_path", "file_size")
+        .agg(F.min("batch_id").alias("first"))
+        .groupBy(_path_part(F.col("file_path"), 1).alias("folder"))
+        .agg(F.coalesce(F.min("first"), F.lit(0)).alias("first"), F.sum("file_size").alias("size"))
+    )
+    folders, n_bytes = [], 0
+    for _, folder, size in sorted(deliveries.select("first", "folder", "size").collect()):
+        if folders and n_bytes + size > commit_bytes:
+            yield folders
+            folders, n_bytes = [], 0
+        folders.append(unquote(folder))
+        n_bytes += size
+    if folders:
+        yield folders
 
 
-def _separate(rows: DataFrame) -> OrderBatches:
+def _read_deliveries(spark: SparkSession, folders: list[str]) -> OrderBatches:
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders]
+    rows = spark.read.schema(_SCHEMA).parquet(*(f"{folder}/{_TABLES}" for folder in literal))
+    table = _path_part(F.col("_metadata.file_path"), 2)
     return OrderBatches(
-        *(
-            rows.where(F.col("table") == waiting_name(spec)).select(*waiting_schema(spec).names)
-            for spec in _SPECS
-        )
+        *(rows.where(table == waiting_name(s)).select(*waiting_schema(s).names) for s in _SPECS)
     )
+
+
+def _path_part(path: Column, number: int) -> Column:
+    return F.regexp_extract(path, _DELIVERY_AND_TABLE, number)

@@ -16,7 +16,7 @@ from tillbook.plans.shop.order_book import OrderBook
 from tillbook.plans.shop.tables import read_shop
 from tillbook.sources.scratch import scratch_path
 from tillbook.streaming import listings, orders, sales
-from tillbook.streaming.runner import StreamOptions, finish
+from tillbook.streaming.runner import finish
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,12 @@ def stream_place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catch_up(
     spark: SparkSession,
-    start_stream: Callable[[SparkSession, str, str, StreamOptions], list[StreamingQuery]],
+    start_stream: Callable[[SparkSession, str, str], list[StreamingQuery]],
     data_dir: str,
     table: str,
 ) -> str:
     """Stream all of a table's files into a new output folder, and return that folder."""
     output_dir = scratch_path(spark, "stream")
-    options = StreamOptions(state_partitions=spark.sparkContext.defaultParallelism)
     # The braces make the path a glob pattern, which unlike a plain path may be a single file.
-    finish(*start_stream(spark, f"{data_dir}/{{{table}.parquet}}", output_dir, options))
+    finish(*start_stream(spark, f"{data_dir}/{{{table}.parquet}}", output_dir))
     return output_dir

@@ -1,7 +1,6 @@
 """What all streams share: reading arrivals, dropping repeats, starting and finishing."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 from dataclasses import dataclass
 from threading import Lock
 
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import column, fingerprint
+from tillbook.session import settings, size_setting
 
 # A repeat may come at any time, so state is never dropped. RocksDB keeps it off the heap, and a
 # changelog uploads only what each micro-batch has changed.
@@ -33,7 +33,8 @@ class StreamOptions:
     Attributes:
         interval: How often to look for new files, such as "1 minute". Without one, the stream
             processes what has arrived and stops.
-        max_batch_bytes: About the most input to take into one micro-batch.
+        max_batch_bytes: About the most input to take into one micro-batch. By default, one of the
+            session's file partitions for each of its shuffle partitions.
         state_partitions: By default the session's shuffle partitions. Fixed at the first start.
     """
 
@@ -41,6 +42,12 @@ class StreamOptions:
     max_batch_bytes: int | None = None
     state_partitions: int | None = None
 
+    def batch_bytes(self, spark: SparkSession) -> int:
+        """`max_batch_bytes`, or its default in this session."""
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partition_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+        return self.max_batch_bytes or n_partitions * partition_bytes
+
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, options: StreamOptions
@@ -48,9 +55,7 @@ def read_arrivals(
     """The rows of the Parquet files that appear in a folder or match a glob pattern."""
     # By default Spark ignores a file that was written over a week before the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if options.max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", options.max_batch_bytes)
-    return reader.parquet(path)
+    return reader.option("maxBytesPerTrigger", options.batch_bytes(spark)).parquet(path)
 
 
 def drop_seen_rows(stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -75,11 +80,11 @@ def start(
 ) -> StreamingQuery:
     """Start a stream, or resume it from the progress that it has kept in `progress_dir`."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+    own = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
     if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        own["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     # A stream takes its own copy of the session's settings as it starts.
-    with _START_LOCK, _session_settings(spark, settings):
+    with _START_LOCK, settings(spark, own):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
@@ -92,18 +97,3 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
