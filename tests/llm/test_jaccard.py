@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import (
     ODD_TEXTS,
@@ -21,7 +22,7 @@ from tests.llm.made_up_corpus import (
 )
 from tests.support import assert_matches_sql, ordered, rows_of
 from tillbook.catalog import equivalent_sql
-from tillbook.llm import queries
+from tillbook.llm import jaccard, queries
 from tillbook.llm.divide_skip import InvertedIndex, merge_skip
 from tillbook.llm.jaccard import drop_near_duplicates, jaccard_classes
 
@@ -67,11 +68,27 @@ def awkward_rows():
 @pytest.mark.parametrize(("threshold", "size", "tile_texts"), [(0.75, 5, 16), (0.5, 2, 256)])
 def test_links_and_classes_equal_those_of_all_pairs(spark, threshold, size, tile_texts):
     rows = awkward_rows()
-    result = jaccard_classes(documents(spark, rows), threshold, size, tile_texts)
+    result = jaccard_classes(documents(spark, rows), threshold, size, True, tile_texts)
     assert result.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
     assert rows_of(result) == by_all_pairs(rows, threshold, size)
 
 
+def test_crowded_families_give_the_same_classes_from_far_fewer_pairs(spark, monkeypatch):
+    draw, n_pairs, tiles = random.Random(3), [], jaccard._tiles
+    copied = prose(draw, 150)
+    rows = [*awkward_rows(), *((1000 + i, edited(draw, copied, 1)) for i in range(700))]
+
+    def counting_tiles(roles, tile_texts):
+        sides = roles.groupBy("family").agg(F.count_if("resides") * F.count_if("visits"))
+        n_pairs.append(sum(row[1] for row in sides.collect()))
+        return tiles(roles, tile_texts)
+
+    monkeypatch.setattr(jaccard, "_tiles", counting_tiles)
+    result = jaccard_classes(documents(spark, rows), tile_texts=16)
+    assert rows_of(result) == ordered(row[:3] for row in by_all_pairs(rows))
+    assert len(n_pairs) == 2 and sum(n_pairs) < 700**2 / 10
+
+
 def test_the_threshold_itself_links_and_one_shingle_less_does_not(spark):
     def text(stem, first, last):
         return " ".join(f"{stem}{i}" for i in range(first, last + 4))

@@ -31,6 +31,12 @@ def distinct_originals(rows: DataFrame, **derived: Column) -> DataFrame:
     return materialize(numbered, "originals", compression="zstd")
 
 
+def commonest(rows: DataFrame, label: str, per: str) -> DataFrame:
+    """For each value of `per` that has one, its `commonest` non-null `label`."""
+    counts = rows.where(F.isnotnull(label)).groupBy(per, label).count()
+    return counts.groupBy(per).agg(F.max(F.struct("count", label))[label].alias("commonest"))
+
+
 def summarise_tile(tile: pa.Table, linked: np.ndarray) -> pa.Table:
     """The `LINK_SUMMARY` rows of a tile, given the symmetric boolean matrix of its links."""
     involved = np.flatnonzero(linked.any(axis=1))
@@ -53,7 +59,7 @@ def with_classes(
     Args:
         rows: The `(id, value)` rows that `originals` was made from.
         originals: The result of `distinct_originals`.
-        summaries: The tiles' reports, which must count each link between originals once.
+        summaries: The tiles' reports. `n_links` is right if they count each link once.
         linkable: Whether an original can link at all, even with its own copies.
     """
     summaries = materialize(summaries, "links")

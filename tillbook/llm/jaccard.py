@@ -9,11 +9,12 @@
 4. A family is cut into tiles of boundedly many residents and visitors. In each tile the visitors
    search the residents' inverted index with DivideSkip.
 
-Shingles are compared by 64-bit hash. The work within a group of near copies grows with its number
-of links, as each is counted, and is spread over as many tiles as that takes.
+A crowded family is first searched against a few of its members. The texts that this connects need
+not meet each other, so a group of near copies takes work in proportion to its size, not its square.
+Shingles are compared by 64-bit hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -24,10 +25,17 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import column
 from tillbook.llm.arrays import from_binary, run_bounds, to_binary, to_numpy
 from tillbook.llm.batches import map_texts, text_slices
-from tillbook.llm.copies import LINK_SUMMARY, distinct_originals, summarise_tile, with_classes
+from tillbook.llm.copies import (
+    LINK_SUMMARY,
+    commonest,
+    distinct_originals,
+    summarise_tile,
+    with_classes,
+)
 from tillbook.llm.divide_skip import InvertedIndex
-from tillbook.llm.expressions import ceil_div, let, whole_text
+from tillbook.llm.expressions import ceil_div, let, uniform, whole_text
 from tillbook.llm.words import shingle_sets
+from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_per_key
 from tillbook.sources.scratch import materialize, materialize_job
 
@@ -47,20 +55,23 @@ def jaccard_classes(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = False,
     tile_texts: int = TILE_TEXTS,
 ) -> DataFrame:
-    """One row per row of `(doc_id, text)`: doc_id, n_shingles, component_id and n_links.
+    """One row per row of `(doc_id, text)`: doc_id, n_shingles and component_id.
 
     A document's set is its distinct shingles after lower-casing A to Z; fewer words than a shingle
     count as one. Two rows link if intersection / union >= `threshold`, in exact arithmetic.
-    `component_id` is the smallest id reachable by links, and `n_links` counts rows linked directly.
+    `component_id` is the smallest id reachable by links. `count_links` adds `n_links`, the number
+    of rows linked directly; for that, all pairs of near copies have to meet, tile by tile.
 
     A null, empty or blank text has no shingles and links with nothing. Repeated rows link with each
     other. A null id links like any other but names no component. Other columns are ignored, and an
     empty table gives no rows. `tile_texts` sizes the units of work and never changes the result.
     """
-    classes = _classes(documents, threshold, shingle_words, tile_texts)
-    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    classes = _classes(documents, threshold, shingle_words, count_links, tile_texts)
+    counts = ["n_links"] if count_links else []
+    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(
@@ -70,7 +81,7 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text one stays. A class without any id keeps each of its texts.
     """
-    classes = _classes(documents, threshold, shingle_words, TILE_TEXTS)
+    classes = _classes(documents, threshold, shingle_words, count_links=False, tile_texts=TILE_TEXTS)
     key = F.struct("id", "text_hash").alias("key")
     keepers = classes.where(F.equal_null("id", "component_id")).select(key)
     rows = documents.select(
@@ -83,7 +94,7 @@ def drop_near_duplicates(
 
 
 def _classes(
-    documents: DataFrame, threshold: float, shingle_words: int, tile_texts: int
+    documents: DataFrame, threshold: float, shingle_words: int, count_links: bool, tile_texts: int
 ) -> DataFrame:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word.")
@@ -93,21 +104,22 @@ def _classes(
     def set_sizes(texts: pa.Array) -> pa.Array:
         return pa.array(np.diff(shingle_sets(texts, shingle_words)[1]))
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, ratio, shingle_words)
-
     def job() -> DataFrame:
         texts = distinct_originals(
             rows, n_shingles=map_texts(set_sizes, "bigint", "value"), text_hash=F.xxhash64("value")
         )
-        prefixes = _prefixes(texts, _shared_tokens(texts, shingle_words), ratio)
-        summaries = (
-            _tiles(_roles(prefixes), tile_texts)
-            .join(texts.select("number", "copies", "value"), "number")
-            .select("number", "copies", "value", F.inline("tiles"))
-            .groupBy("family", "shard", "wave")
-            .applyInArrow(search, LINK_SUMMARY)
-        )
+
+        def search(roles: DataFrame) -> DataFrame:
+            return (
+                _tiles(roles, tile_texts)
+                .join(texts.select("number", "copies", "value"), "number")
+                .select("number", "copies", "value", F.inline("tiles"))
+                .groupBy("family", "shard", "wave")
+                .applyInArrow(lambda tile: _search_tile(tile, ratio, shingle_words), LINK_SUMMARY)
+            )
+
+        roles = _roles(_prefixes(texts, _shared_tokens(texts, shingle_words), ratio))
+        summaries = search(roles) if count_links else _connect(roles, search, tile_texts)
         classes = with_classes(rows, texts, summaries, linkable=F.col("n_shingles") > 0)
         return classes.select("id", "text_hash", "n_shingles", "component_id", "n_links")
 
@@ -204,6 +216,43 @@ def _roles(prefixes: DataFrame) -> DataFrame:
     return materialize(roles, "roles")
 
 
+def _connect(
+    roles: DataFrame, search: Callable[[DataFrame], DataFrame], tile_texts: int
+) -> DataFrame:
+    """Summaries that connect what `search(roles)` would, without counting every link.
+
+    The members of a crowded family first meet a random few of them. After that, the texts of each
+    family's largest class so far need not meet each other. All other pairs still do.
+    """
+    crowded = (
+        roles.groupBy("family")
+        .agg(F.least(F.count_if("resides"), F.count_if("visits")).alias("crowd"))
+        .where(F.col("crowd") > 4 * tile_texts)
+    )
+    if crowded.isEmpty():
+        return search(roles)
+    is_bystander = uniform(F.col("family"), F.col("number")) * F.col("crowd") >= tile_texts / 4
+    probes = search(_without_pairs_among(join_per_key(roles, crowded, "family"), is_bystander))
+    known = connected_components(probes.select("number", "connected_to")).toDF("number", "class")
+
+    labelled = roles.join(known, "number", "left")
+    labelled = join_per_key(labelled, commonest(labelled, "class", per="family"), "family", "left")
+    rest = _without_pairs_among(labelled, F.coalesce(F.expr("class = commonest"), F.lit(False)))
+    return search(materialize(rest, "roles")).union(known.withColumn("n_links", F.lit(0)))
+
+
+def _without_pairs_among(roles: DataFrame, exempt: Column) -> DataFrame:
+    """Split each family in two, in which every pair meets but those of two `exempt` texts."""
+
+    def role(half: int, resides: Column, visits: Column) -> Column:
+        family = F.xxhash64("family", F.lit(half)).alias("family")
+        return F.struct(family, resides.alias("resides"), visits.alias("visits"))
+
+    resides, visits = F.col("resides"), F.col("visits")
+    halves = F.array(role(0, resides & ~exempt, visits), role(1, resides & exempt, visits & ~exempt))
+    return roles.select("number", "n_shingles", F.inline(halves)).where(resides | visits)
+
+
 def _tiles(roles: DataFrame, tile_texts: int) -> DataFrame:
     """Each text's `tiles`. Every shard of a family's residents meets every wave of its visitors."""
 
@@ -232,7 +281,7 @@ def _tiles(roles: DataFrame, tile_texts: int) -> DataFrame:
     families = (
         roles.groupBy("family")
         .agg(n_parts("resides").alias("n_shards"), n_parts("visits").alias("n_waves"))
-        .where(F.col("n_waves") > 0)
+        .where(F.least("n_shards", "n_waves") > 0)
     )
     tiles = F.array_union(
         F.transform(all_parts("resides", "n_waves"), lambda wave: tile(own_shard, wave)),
