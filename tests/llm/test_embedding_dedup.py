@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.made_up_corpus import classes_by_all_pairs, with_clashing_columns
 from tests.support import frame, ordered, rows_of
-from tillbook.llm import queries
+from tillbook.llm import embedding_dedup, queries
 from tillbook.llm.embedding_dedup import embedding_classes
 from tillbook.llm.lattice import ROOTS, LatticeHash, nearest_point
 
@@ -67,6 +67,22 @@ def test_crowded_cells_are_tiled_without_losing_or_doubling_a_link(spark):
     assert rows_of(result) == [(i, n, root, i == root) for i, (n, root) in enumerate(expected)]
 
 
+def test_a_group_of_near_copies_with_a_third_of_the_rows_is_counted_as_a_whole(spark, monkeypatch):
+    random, n_sent, tiles = np.random.default_rng(4), [], embedding_dedup._tiles
+    others = unit(random.normal(size=(4000, 64)))
+    rows = list(enumerate(np.vstack([others, at_cosine(random, others[[7] * 2000], 0.995)]).tolist()))
+
+    def counting_tiles(*arguments):
+        sent = tiles(*arguments)
+        n_sent.append(sent.where("clique IS NOT NULL AND in_low AND in_high").count())
+        return sent
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting_tiles)
+    result = embedding_classes(embeddings(spark, rows), chunk_vectors=256).where("n_links > 0")
+    assert rows_of(result) == [(i, 2000, 7, i == 7) for i in [7, *range(4000, 6000)]]
+    assert n_sent[0] < 1000
+
+
 def test_odd_vectors_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [-inf, 1.0]] * 2

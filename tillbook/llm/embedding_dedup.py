@@ -4,16 +4,29 @@ Exact copies are combined first. Every other vector enters its own and the neare
 lattice cells of several tables. The vectors of a cell are verified as a matrix product; a crowded
 cell is cut into tiles, one per pair of its chunks, so nothing is capped. A pair that shares several
 cells counts only in the first of them, which makes link counts exact without listing any pairs.
+
+Vectors within half the threshold's angle of one pivot are all linked with each other. Such cliques
+are found in crowded cells first and counted as wholes, so a large group of near copies takes work
+in proportion to its size, not its square.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import from_lists, rows_to_lists, to_numpy
 from tillbook.llm.batches import map_column
-from tillbook.llm.copies import LINK_SUMMARY, distinct_originals, summarise_tile, with_classes
+from tillbook.llm.copies import (
+    LINK_SUMMARY,
+    commonest,
+    distinct_originals,
+    summarise_tile,
+    with_classes,
+)
 from tillbook.llm.expressions import ceil_div
 from tillbook.llm.lattice import LatticeHash
 from tillbook.operators.joins import join_per_key
@@ -22,6 +35,8 @@ from tillbook.sources.scratch import materialize, materialize_job
 # Unrelated vectors per cell at which verifying a vector costs about as much as shuffling it.
 _CELL_SIZE = 512
 
+_ROUNDING_MARGIN = 1e-9
+
 
 def embedding_classes(
     embeddings: DataFrame,
@@ -47,7 +62,7 @@ def embedding_classes(
         recall: The chance to find a pair right at the threshold. Closer pairs are found more often.
             The tables are sized for it, whatever the number of vectors.
         n_probes: The neighbouring cells that a vector enters in each table.
-        chunk_vectors: Half the size of a tile. It never changes the result.
+        chunk_vectors: Half the size of a tile.
         seed: Fixes the projections.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
@@ -60,14 +75,14 @@ def embedding_classes(
         originals = distinct_originals(rows, has_direction=_has_direction(F.col("value")))
         vectors = originals.where("has_direction").select("number", "copies", "value")
         lattice = LatticeHash.tuned(vectors.count(), threshold, recall, _CELL_SIZE, n_probes, seed)
-
-        def verify(tile: pa.Table) -> pa.Table:
-            return _verify_tile(tile, lattice, threshold)
-
+        own_cells = map_column(lambda v: _cells_of(v, lattice), "array<bigint>", F.col("value"))
+        entries = materialize(vectors.select("number", F.explode(own_cells).alias("cell")), "cells")
+        cliques = _cliques(vectors, entries, threshold, crowded_from=2 * chunk_vectors)
         summaries = (
-            _tiles(vectors, lattice, chunk_vectors)
+            _tiles(vectors, entries, cliques.drop("copies"), chunk_vectors)
             .groupBy("cell", "low_chunk", "high_chunk")
-            .applyInArrow(verify, LINK_SUMMARY)
+            .applyInArrow(lambda tile: _verify_tile(tile, lattice, threshold), LINK_SUMMARY)
+            .union(_summarise_cliques(cliques))
         )
         return with_classes(rows, originals, summaries, F.col("has_direction")).select(
             F.col("id").alias("vec_id"),
@@ -84,23 +99,60 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _tiles(vectors: DataFrame, lattice: LatticeHash, chunk_vectors: int) -> DataFrame:
-    """Each vector once for every tile of its cells, but for the cells in which it is alone."""
-    own_cells = map_column(lambda v: _cells_of(v, lattice), "array<bigint>", F.col("value"))
-    entries = materialize(vectors.select("number", F.explode(own_cells).alias("cell")), "cells")
-    shared = (
-        entries.groupBy("cell")
-        .count()
-        .where(F.col("count") > 1)
-        .select("cell", ceil_div(F.col("count"), chunk_vectors).alias("n_chunks"))
+def _cliques(
+    vectors: DataFrame, entries: DataFrame, threshold: float, crowded_from: int
+) -> DataFrame:
+    """(number, clique, copies) for the vectors that lie close to the pivot of a crowded cell.
+
+    Pivots are drawn, and preferred, in one random order, so that a group's cells agree on theirs.
+    """
+    drawn = F.min(F.struct(F.xxhash64("number"), "number")).alias("pivot")
+    pivots = entries.groupBy("cell").agg(drawn, F.count("*").alias("size"))
+    pairs = (
+        join_per_key(entries, pivots.where(F.col("size") >= crowded_from), "cell")
+        .select("number", "pivot", F.col("pivot.number").alias("clique"))
+        .distinct()
+        .join(vectors, "number")
+        .join(vectors.select("number", "value").toDF("clique", "centre"), "clique")
     )
+    cosine = map_column(_paired_cosines, "double", F.col("value"), F.col("centre"))
+    close = pairs.where(cosine > math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN)
+    chosen = close.groupBy("number", "copies").agg(F.min("pivot")["number"].alias("clique"))
+    return materialize(chosen, "cliques")
+
+
+def _summarise_cliques(cliques: DataFrame) -> DataFrame:
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("n_rows"))
+    others = F.col("n_rows") - F.col("copies")
+    return join_per_key(cliques, sizes, "clique").select("number", "clique", others)
+
+
+def _tiles(
+    vectors: DataFrame, entries: DataFrame, cliques: DataFrame, chunk_vectors: int
+) -> DataFrame:
+    """Each vector once for every tile of its cells, but for the cells in which it is alone.
+
+    A cell's largest clique has chunks of its own, after the loose ones, and meets only those.
+    """
+    entries = entries.join(cliques, "number", "left")
+    entries = join_per_key(entries, commonest(entries, "clique", per="cell"), "cell", "left")
+    is_loose = F.coalesce(F.col("clique") != F.col("commonest"), F.lit(True))
+    cells = entries.groupBy("cell").agg(
+        F.count("*").alias("size"),
+        ceil_div(F.count_if(is_loose), chunk_vectors).alias("n_loose"),
+        ceil_div(F.count_if(~is_loose), chunk_vectors).alias("n_tight"),
+    )
+    n_loose, n_tight, spread = F.col("n_loose"), F.col("n_tight"), F.xxhash64("number")
+    chunk = F.when(is_loose, F.pmod(spread, n_loose)).otherwise(n_loose + F.pmod(spread, n_tight))
+    n_met = F.when(is_loose, n_loose + n_tight).otherwise(n_loose)
     return (
-        join_per_key(entries, shared, "cell")
+        join_per_key(entries, cells.where((F.col("size") > 1) & (n_loose > 0)), "cell")
+        .select("number", "clique", "cell", chunk.alias("chunk"), n_met.alias("n_met"))
         .join(vectors, "number")
-        .withColumn("chunk", F.pmod(F.xxhash64("number"), "n_chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .select(
             *vectors.columns,
+            "clique",
             "cell",
             F.least("chunk", "other").alias("low_chunk"),
             F.greatest("chunk", "other").alias("high_chunk"),
@@ -119,13 +171,25 @@ def _cells_of(vectors: pa.ListArray, lattice: LatticeHash) -> pa.ListArray:
     return rows_to_lists(cells)
 
 
+def _paired_cosines(ones: pa.ListArray, others: pa.ListArray) -> pa.Array:
+    lengths, cosines = to_numpy(ones.value_lengths()), np.empty(len(ones))
+    for length in np.unique(lengths):
+        (one, norms), (other, other_norms) = (
+            _matrix_and_norms(side.filter(lengths == length)) for side in (ones, others)
+        )
+        cosines[lengths == length] = (one * other).sum(axis=1) / (norms * other_norms)
+    return pa.array(cosines)
+
+
 def _verify_tile(tile: pa.Table, lattice: LatticeHash, threshold: float) -> pa.Table:
     matrix, norms = _matrix_and_norms(tile["value"].combine_chunks())
     low, high = (np.flatnonzero(to_numpy(tile[side])) for side in ("in_low", "in_high"))
     cosines = matrix[low] @ matrix[high].T
     cosines /= np.outer(norms[low], norms[high])
     i, j = np.divmod(np.flatnonzero(cosines >= threshold), max(len(high), 1))
-    ends = np.stack([low[i], high[j]])[:, low[i] != high[j]]
+    # A vector outside all cliques is one of its own. Pairs within a clique are counted elsewhere.
+    clique = to_numpy(pc.coalesce(tile["clique"], -1 - np.arange(len(tile))))
+    ends = np.stack([low[i], high[j]])[:, clique[low][i] != clique[high][j]]
 
     is_involved = np.bincount(ends.ravel(), minlength=len(tile)) > 0
     one, other = (np.cumsum(is_involved) - 1)[ends]
