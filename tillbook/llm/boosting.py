@@ -78,7 +78,10 @@ def _grow(
         slope, curvature = (_sums_up_to(bins, node, 2**level, v) for v in (slopes, curvatures))
         gains = slope**2 / (curvature + _RIDGE)
         gains += (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _RIDGE)
-        feature, last_left_bin = np.divmod(gains.reshape(2**level, -1).argmax(axis=1), _N_BINS)
+        # Of equally good splits the earliest feature's is taken, whatever the rounding errors.
+        gains = gains.reshape(2**level, -1)
+        is_best = gains >= gains.max(axis=1, keepdims=True) * (1 - 1e-9)
+        feature, last_left_bin = np.divmod(is_best.argmax(axis=1), _N_BINS)
         features.append(feature)
         limits.append(edges[feature, last_left_bin])
         node = 2 * node + (bins[feature[node], rows] > last_left_bin[node])

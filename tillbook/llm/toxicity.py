@@ -45,6 +45,10 @@ _OBFUSCATED = "|".join([r"\pL[\pN\pS@*#!._]+\pL", *(3 * letter for letter in asc
 _STEM_LENGTHS = (4, 5, 6, 7)
 _STRENGTH_TIERS = (0.3, 0.5, 0.7, 0.85)
 _NEAR_WORDS = 5
+
+# Hits are measured in a text's densest stretch of this many words too, which length cannot dilute.
+_STRETCH_WORDS = 250
+
 _N_FOLDS = 4
 
 
@@ -142,11 +146,21 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     def over_hits(values: np.ndarray) -> np.ndarray:
         return np.bincount(hit_text, values, len(texts))
 
-    columns = [np.log1p(words.counts)]
+    stretch_ends = np.minimum(hits + _STRETCH_WORDS, words.bounds[hit_text + 1])
+
+    def counts_and_densities(values: np.ndarray) -> list[np.ndarray]:
+        before, peak, total = np.append(0, np.cumsum(values)), np.zeros(len(texts)), over_hits(values)
+        np.maximum.at(peak, hit_text, before[np.searchsorted(hits, stretch_ends)] - before[:-1])
+        return [peak, total, peak / np.minimum(n_words, _STRETCH_WORDS), total / n_words]
+
+    columns = []
     for strengths in by_word[hit_code], by_stem[hit_code]:
-        for weights in strengths**4, *(strengths >= tier for tier in _STRENGTH_TIERS):
-            columns += [over_hits(weights), over_hits(weights) / n_words]
+        for tier in reversed(_STRENGTH_TIERS):
+            columns += counts_and_densities(strengths >= tier)
+        # Whole numbers add up exactly, so no text's features depend on the texts before it.
+        columns += counts_and_densities(np.rint(1000 * strengths**4))
     columns += [
+        np.log1p(words.counts),
         words.totals(is_you) / n_words,
         over_hits(by_stem[hit_code] * is_near_you),
         words.totals(pc.count_substring_regex(raw, r"\p{Lu}")) / n_chars,
