@@ -108,8 +108,9 @@ def plan_mix(
         shard_blocks: About how many blocks a shard holds.
         seed: Fixes every random choice.
     """
-    size = F.regexp_count(whole_text("text"), F.lit(WORD_PATTERN)).cast("bigint")
-    sizes = materialize(documents.select(_row_key(documents), "source", size.alias("size")), "sizes")
+    size = F.regexp_count(whole_text("text"), F.lit(WORD_PATTERN)).cast("bigint").alias("size")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+    sizes = materialize(documents.select(_row_key(documents), "source", size, draw), "sizes")
     source_sizes = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     if source_sizes.count() > MAX_SOURCES:
         raise ValueError(f"A mix can weigh at most {MAX_SOURCES} sources; group them first.")
@@ -119,7 +120,7 @@ def plan_mix(
 
     numbered = join_per_key(sizes, F.broadcast(sources.select("source", "source_no")), "source")
     streams = with_running_totals(
-        numbered.select("key", "size", "source_no", F.xxhash64(F.lit(seed), "key").alias("draw")),
+        numbered.drop("source"),
         order_by=["draw", "key"],
         totals={"end": F.col("size"), "ordinal": F.lit(1)},
         per=["source_no"],
