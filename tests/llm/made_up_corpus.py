@@ -20,7 +20,7 @@ SYLLABLES = {
 # Names that the operators use inside, or for their results.
 CLASHING_NAMES = (
     "id value number digest copies key row size score label draw count n_links component_id "
-    "n_shingles shard epoch block kept place ids page content cell found `odd.name`"
+    "n_shingles shard epoch block kept place ids page content cell found clique class odd.name"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "123 !!", "\n\n", "é́ 中文 \U0001f600 a\x00b"]
@@ -47,12 +47,13 @@ def words_of(text: str | None) -> list[str]:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with extra columns that no operator may be confused by."""
-    return rows.withColumns({name.strip("`"): F.lit("extra") for name in CLASHING_NAMES})
+    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], more: str = "") -> DataFrame:
     """Rows of `(doc_id, text, ...)` over several partitions, with the clashing columns."""
-    return with_clashing_columns(frame(spark, f"doc_id bigint, text string{more}", rows).repartition(3))
+    table = frame(spark, f"doc_id bigint, text string{more}", rows)
+    return with_clashing_columns(table.repartition(3))
 
 
 def classes_by_all_pairs(ids: Sequence, are_linked: Callable[[int, int], bool]) -> list[tuple]:

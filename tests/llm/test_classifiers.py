@@ -61,9 +61,9 @@ def test_insults_are_learned_and_seen_through_obfuscation(spark):
 def test_style_and_proximity_features():
     lexicon = Lexicon(pa.array(["dozzard"]), np.array([1.0]))
     texts = pa.array(["YOU d0zzard!! ok ok", "dozzard a b c d e you", ""])
-    you, near_you, capitals, marks, shouts, obfuscated, hidden = dense_features(texts, lexicon).T[-7:]
+    *_, you, near_you, capitals, marks, shouts, masked, hidden = dense_features(texts, lexicon).T
     assert you == pytest.approx([1 / 4, 1 / 7, 0]) and list(near_you) == list(hidden) == [1, 0, 0]
-    assert [capitals[0], marks[0], shouts[0], obfuscated[0]] == [3 / 16, 2 / 16, 2 / 4, 1 / 4]
+    assert [capitals[0], marks[0], shouts[0], masked[0]] == [3 / 16, 2 / 16, 2 / 4, 1 / 4]
 
 
 def test_junk_of_several_kinds_is_told_from_prose(spark):
@@ -111,7 +111,7 @@ def test_training_on_nothing_or_on_one_label(spark, train, without_labels):
 def test_a_sample_is_bounded_repeatable_and_thinned_of_copies(spark):
     draw = random.Random(2)
     copied = prose(draw, 400)
-    rows = list(enumerate([prose(draw, 20) for _ in range(100)] + [edited(draw, copied, 1) for _ in range(100)]))
+    rows = [(i, prose(draw, 20) if i < 100 else edited(draw, copied, 1)) for i in range(200)]
     marks = labels(spark, [(i, 0) for i in range(5000)])
 
     def sample(given, max_rows):

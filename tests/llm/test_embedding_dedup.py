@@ -70,7 +70,8 @@ def test_crowded_cells_are_tiled_without_losing_or_doubling_a_link(spark):
 def test_a_group_of_near_copies_with_a_third_of_the_rows_is_counted_as_a_whole(spark, monkeypatch):
     random, n_sent, tiles = np.random.default_rng(4), [], embedding_dedup._tiles
     others = unit(random.normal(size=(4000, 64)))
-    rows = list(enumerate(np.vstack([others, at_cosine(random, others[[7] * 2000], 0.995)]).tolist()))
+    near_copies = at_cosine(random, others[[7] * 2000], 0.995)
+    rows = list(enumerate(np.vstack([others, near_copies]).tolist()))
 
     def counting_tiles(*arguments):
         sent = tiles(*arguments)
@@ -105,4 +106,4 @@ def test_the_query_gives_a_row_for_each_vector(spark, sample_dir):
     expected = classes_by_all_pairs(ids, lambda a, b: cosines[a, b] >= 0.9)
     result = queries.embedding_duplicates(spark, sample_dir)
     assert result.columns == ["vec_id", "n_links", "component_id", "kept"]
-    assert rows_of(result) == ordered((i, n, root, i == root) for i, (n, root) in zip(ids, expected))
+    assert rows_of(result) == ordered((i, n, low, i == low) for i, (n, low) in zip(ids, expected))

@@ -43,7 +43,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
     for start, end in pairwise(bounds):
         paths, places = list(product(range(3), repeat=end - start)), range(start, end)
         totals = [
-            sum(scores[at] for at in zip(places, path)) + sum(transitions[m] for m in pairwise(path))
+            sum([*(scores[at] for at in zip(places, path)), *map(transitions.item, pairwise(path))])
             for path in paths
         ]
         for path, chance in zip(paths, np.exp(totals) / np.exp(totals).sum()):
@@ -59,9 +59,10 @@ def test_forward_backward_equals_summing_over_all_labellings():
 def test_words_of_code_switched_text_are_labelled(spark, model):
     draw = random.Random(1)
     runs = [(draw.choice(list(SYLLABLES)), draw.randint(3, 15)) for _ in range(60)]
-    [words] = applied(spark, model.label_words, [", 42 ".join(prose(draw, n, l) for l, n in runs)])
+    text = ", 42 ".join(prose(draw, n, language) for language, n in runs)
+    [words] = applied(spark, model.label_words, [text])
     truth = [language for language, n in runs for _ in range(n)]
-    assert np.mean([word.lang == language for word, language in zip(words, truth, strict=True)]) > 0.98
+    assert np.mean([word.lang == true for word, true in zip(words, truth, strict=True)]) > 0.98
 
 
 def test_learned_transitions_give_an_unknown_word_its_neighbours_language(spark, model):

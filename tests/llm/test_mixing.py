@@ -45,7 +45,8 @@ def assert_meets_targets(report, rows, weights, share, max_epochs):
     described = Counter((row.doc_id, row.size, row.source) for row in report)
     assert described == Counter((i, len(words_of(text)), source) for i, text, source in rows)
     for row in report:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.size * len(row.shards) <= row.size * math.ceil(max_epochs)
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 for source in sizes)
@@ -95,7 +96,7 @@ def test_the_tree_deals_each_block_once_as_a_global_shuffle_would(spark):
     quotas = {1: 6000, 2: 3000, 3: 999, 4: 4, 5: 0}
     dealt = assign_blocks(frame(spark, "source_no int, quota bigint", list(quotas.items())), 100)
     rows = rows_of(dealt)
-    assert [row[:2] for row in rows] == [(s, block) for s, n in quotas.items() for block in range(n)]
+    assert [row[:2] for row in rows] == [(s, b) for s, n in quotas.items() for b in range(n)]
     shards = defaultdict(Counter)
     for source, _, shard in rows:
         shards[shard][source] += 1
@@ -110,14 +111,16 @@ def test_hypergeometric_draws_have_the_right_distribution(spark):
         return np.array(spark.range(n_draws).select(draw).collect()).ravel()
 
     exact = [math.comb(7, k) * math.comb(13, 9 - k) / math.comb(20, 9) for k in range(8)]
-    assert np.bincount(drawn(20_000, 7, 20, 9), minlength=8) / 20_000 == pytest.approx(exact, abs=0.01)
+    shares = np.bincount(drawn(20_000, 7, 20, 9), minlength=8) / 20_000
+    assert shares == pytest.approx(exact, abs=0.01)
     large = drawn(300, 10**9, 4 * 10**9, 10**6)
     assert (large.mean(), large.std()) == pytest.approx((250_000, 433), abs=80)
 
 
 @pytest.mark.parametrize("size", [1, 2, 1000])
 def test_permutations_hit_every_value_once(spark, size):
-    images = [row[0] for row in spark.range(size).select(permuted(F.col("id"), F.lit(size), F.lit(5))).collect()]
+    image = permuted(F.col("id"), F.lit(size), key=F.lit(5))
+    images = [row[0] for row in spark.range(size).select(image).collect()]
     assert sorted(images) == list(range(size))
     assert size < 1000 or abs(np.corrcoef(images, range(size))[0, 1]) < 0.1
 

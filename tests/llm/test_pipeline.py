@@ -34,7 +34,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     letterless = [(500, None, "aa", "web"), (501, "", None, None), (502, "12 34", "bb", "news")]
     copies = [(600 + i, edited(draw, row[1], i % 2), *row[2:]) for i, row in enumerate(clean[:40])]
     marks = [(doc_id, int(doc_id >= 400)) for doc_id in [*range(200), *range(400, 460)]]
-    data = data_folder(spark, tmp_path / "data", [*clean, clean[7], *toxic, *letterless, *copies], marks)
+    rows = [*clean, clean[7], *toxic, *letterless, *copies]
+    data = data_folder(spark, tmp_path / "data", rows, marks)
     output = TableFolder(spark, str(tmp_path / "output"))
 
     encoded = corpus_pipeline.run(spark, data.root, output.root)
@@ -56,7 +57,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         for (doc_id, text, lang, source), n in mixed.items()
     }
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    never_called = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", never_called)
     assert rows_of(corpus_pipeline.run(spark, data.root, output.root)) == rows_of(encoded)
 
 

@@ -81,8 +81,9 @@ def test_pages_end_to_end_equal_the_pair_rendered_in_plain_python(spark, page_tu
 
     found = defaultdict(lambda: [""] * 5)
     for page in formatted(spark, *sides, template=BRIEF, page_turns=page_turns).collect():
-        masked = ["".join(page[s][a:b] for a, b in page[f"{s}_loss_spans"]) for s in ("chosen", "rejected")]
-        parts = [page.prompt, page.chosen, page.rejected, *masked]
+        parts = [page.prompt, page.chosen, page.rejected]
+        for side in "chosen", "rejected":
+            parts.append("".join(page[side][a:b] for a, b in page[f"{side}_loss_spans"]))
         found[page.conv_id] = [a + b for a, b in zip(found[page.conv_id], parts)]
     assert found == expected
 

@@ -65,7 +65,8 @@ def test_leaves_cut_anywhere_concatenate_to_the_whole_encoding(vocabulary, libra
 def test_a_join_in_ordinary_text_encodes_only_a_small_window(monkeypatch):
     codec, lengths = Vocabulary.load().codec(), []
     halves = [prose(random.Random(seed), 5000).replace(" ", "") for seed in (0, 1)]
-    leaves, encode_one = [Encoded(half, codec.encode_one(half)) for half in halves], codec.encode_one
+    encode_one = codec.encode_one
+    leaves = [Encoded(half, encode_one(half)) for half in halves]
 
     def measured(text):
         lengths.append(len(text))
@@ -89,7 +90,8 @@ def test_decoding_skips_null_and_unknown_ids(spark, vocabulary, library):
     ids = ids_of(library, "Naïve 中文 <|endoftext|>")
     rows = frame(spark, "ids array<int>", [(ids,), ([None, -1, *ids, 10**6],), ([],), (None,)])
     text = library.decode(ids, skip_special_tokens=False)
-    assert [row[0] for row in rows.select(decode("ids", vocabulary)).collect()] == [text, text, "", ""]
+    decoded = rows.select(decode("ids", vocabulary))
+    assert [row[0] for row in decoded.collect()] == [text, text, "", ""]
 
 
 @pytest.mark.parametrize(("end_id", "dtype"), [(1, "<u2"), (70_000, "<u4")])

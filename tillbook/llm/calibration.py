@@ -1,4 +1,4 @@
-"""Turning a classifier's raw scores into probabilities, from scores of rows that it has not seen."""
+"""Turning a classifier's raw scores into probabilities, by rows that it has not seen."""
 
 from dataclasses import dataclass
 

@@ -38,7 +38,8 @@ class InvertedIndex:
         self._bounds = bounds_of(self._lengths)
         self._holders = holders[ranges(item_bounds[firsts], self._lengths)]
         # All lists end to end as one sorted array, so that one call makes many binary probes.
-        self._postings = np.repeat(np.arange(len(firsts)), self._lengths) * len(sets) + self._holders
+        list_no = np.repeat(np.arange(len(firsts)), self._lengths)
+        self._postings = list_no * self._n_sets + self._holders
 
     def search(
         self, query: np.ndarray, threshold: int, among: range

@@ -69,7 +69,7 @@ def jaccard_classes(
     other. A null id links like any other but names no component. Other columns are ignored, and an
     empty table gives no rows. `tile_texts` sizes the units of work and never changes the result.
     """
-    classes = _classes(documents, threshold, shingle_words, count_links, tile_texts)
+    classes = _classes(documents, threshold, shingle_words, tile_texts, count_links)
     counts = ["n_links"] if count_links else []
     return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", *counts)
 
@@ -81,7 +81,7 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text one stays. A class without any id keeps each of its texts.
     """
-    classes = _classes(documents, threshold, shingle_words, count_links=False, tile_texts=TILE_TEXTS)
+    classes = _classes(documents, threshold, shingle_words, TILE_TEXTS, count_links=False)
     key = F.struct("id", "text_hash").alias("key")
     keepers = classes.where(F.equal_null("id", "component_id")).select(key)
     rows = documents.select(
@@ -94,7 +94,7 @@ def drop_near_duplicates(
 
 
 def _classes(
-    documents: DataFrame, threshold: float, shingle_words: int, count_links: bool, tile_texts: int
+    documents: DataFrame, threshold: float, shingle_words: int, tile_texts: int, count_links: bool
 ) -> DataFrame:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word.")
@@ -182,7 +182,8 @@ def _prefixes(texts: DataFrame, shared: DataFrame, ratio: Fraction) -> DataFrame
 
     def rarest(overlap_share: Fraction) -> Column:
         overlap = ceil_div(F.col("n_shingles") * overlap_share.numerator, overlap_share.denominator)
-        return F.slice("tokens", 1, F.greatest(F.size("tokens") - overlap + 1, F.lit(0)).cast("int"))
+        length = F.greatest(F.size("tokens") - overlap + 1, F.lit(0))
+        return F.slice("tokens", 1, length.cast("int"))
 
     def first_of_class(length_class: Column) -> Column:
         return F.filter("offered", lambda t: F.shiftright(t, _CLASS_SHIFT) == length_class)[0]
@@ -249,17 +250,17 @@ def _without_pairs_among(roles: DataFrame, exempt: Column) -> DataFrame:
         return F.struct(family, resides.alias("resides"), visits.alias("visits"))
 
     resides, visits = F.col("resides"), F.col("visits")
-    halves = F.array(role(0, resides & ~exempt, visits), role(1, resides & exempt, visits & ~exempt))
-    return roles.select("number", "n_shingles", F.inline(halves)).where(resides | visits)
+    halves = [role(0, resides & ~exempt, visits), role(1, resides & exempt, visits & ~exempt)]
+    return roles.select("number", "n_shingles", F.inline(F.array(*halves))).where(resides | visits)
 
 
 def _tiles(roles: DataFrame, tile_texts: int) -> DataFrame:
     """Each text's `tiles`. Every shard of a family's residents meets every wave of its visitors."""
 
     def n_parts(role: str) -> Column:
-        shingles = F.sum(F.when(F.col(role), F.col("n_shingles")))
-        needed = F.greatest(ceil_div(F.count_if(role), tile_texts), ceil_div(shingles, _TASK_SHINGLES))
-        return F.least(needed, F.count_if(role))
+        n_texts, n_shingles = F.count_if(role), F.sum(F.when(F.col(role), F.col("n_shingles")))
+        needed = F.greatest(ceil_div(n_texts, tile_texts), ceil_div(n_shingles, _TASK_SHINGLES))
+        return F.least(needed, n_texts)
 
     def own_part(role: str, count: str) -> Column:
         return F.when(F.col(role), F.pmod(F.xxhash64("number"), F.col(count))).otherwise(-1)

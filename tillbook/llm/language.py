@@ -233,7 +233,8 @@ def _fit(
         starts = words.bounds[texts] + random.integers(words.counts[texts] - lengths + 1)
         chains = bounds_of(lengths)[::_CHAIN_RUNS]
         truth = np.eye(n_labels)[np.repeat(language_of[texts], lengths)]
-        features, bounds = model._features(words.distinct.take(words.codes[ranges(starts, lengths)]))
+        spliced = words.distinct.take(words.codes[ranges(starts, lengths)])
+        features, bounds = model._features(spliced)
         posterior = ChainPosterior(model._word_scores(features, bounds), chains, model.transitions)
 
         errors = np.repeat((truth - posterior.marginals()).T, np.diff(bounds), axis=1)

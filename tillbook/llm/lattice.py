@@ -66,10 +66,10 @@ class LatticeHash:
         """The 64-bit names of each unit vector's cells in all tables, one row per vector."""
         projection, shifts, mixers, table_names = _random_tables(self, units.shape[1])
         rows_at_once = max(1, 4096 // (self.n_tables * self.n_blocks))
-        names = [
-            _cell_names((part @ projection).reshape(-1, *shifts.shape) + shifts, mixers, self.n_probes)
-            for part in np.split(units, range(rows_at_once, len(units), rows_at_once))
-        ]
+        names = []
+        for part in np.split(units, range(rows_at_once, len(units), rows_at_once)):
+            points = (part @ projection).reshape(-1, *shifts.shape) + shifts
+            names.append(_cell_names(points, mixers, self.n_probes))
         return (np.concatenate(names) + table_names).reshape(len(units), -1)
 
 

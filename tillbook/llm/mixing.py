@@ -95,7 +95,7 @@ def plan_mix(
     most one block. No document is cut, or taken more than `max_epochs` times, rounded up.
 
     Null is a source like any other. A source without a positive weight gives nothing, and neither
-    does a null, empty or blank text. Repeated rows and rows with a null id each count as a document.
+    does a null, empty or blank text. Every repeated row, and every row without an id, counts.
     Other columns may have any name, and an empty table gives an empty mix.
 
     Args:
@@ -141,7 +141,7 @@ def plan_mix(
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """`(source, weight)`, where the sources by code point, null last, take these weights in turn."""
+    """`(source, weight)`: the sources by code point, null last, take these weights in turn."""
     sources = documents.select("source").distinct()
     ranked = with_row_numbers(sources, "rank", [F.asc_nulls_last("source")])
     weight = F.get(F.lit([float(w) for w in cycle]), ((F.col("rank") - 1) % len(cycle)).cast("int"))
@@ -201,7 +201,7 @@ def _targets(
     return (
         join_per_key(source_sizes, given, "source", "left")
         .withColumn("weight", F.greatest(weight, F.lit(0.0)))
-        .withColumn("cap", F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0))
+        .withColumn("cap", F.signum(weight) * F.col("source_size") * max_epochs)
         .withColumn("level", F.try_divide(budget - capped, weight_left))
         .select(
             "source",

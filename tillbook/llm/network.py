@@ -73,4 +73,5 @@ class Network:
             for values, slope, (mean, square) in zip(parameters, slopes, moments):
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
-                values -= rate * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.999**step) + 1e-12)
+                spread = np.sqrt(square / (1 - 0.999**step) + 1e-12)
+                values -= rate * mean / (1 - 0.9**step) / spread

@@ -45,7 +45,8 @@ class ChatTemplate:
         def step(so_far: Column, turn: Column) -> Column:
             start = so_far["end"] + F.length(self._head(turn))
             end = start + F.length(self._body(turn))
-            grown = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            grown = F.array_append(so_far["spans"], span)
             is_trained = turn["role"] == self.trained_role
             return state(end, F.when(is_trained, grown).otherwise(so_far["spans"]))
 

@@ -54,7 +54,7 @@ _N_FOLDS = 4
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words, and stems ending in `*`, with a strength from 0 (tells nothing) to 1 (always toxic)."""
+    """Words, and stems ending in `*`, with strengths from 0 (tells nothing) to 1 (always toxic)."""
 
     terms: pa.Array
     strengths: np.ndarray
@@ -149,7 +149,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     stretch_ends = np.minimum(hits + _STRETCH_WORDS, words.bounds[hit_text + 1])
 
     def counts_and_densities(values: np.ndarray) -> list[np.ndarray]:
-        before, peak, total = np.append(0, np.cumsum(values)), np.zeros(len(texts)), over_hits(values)
+        before = np.append(0, np.cumsum(values))
+        peak, total = np.zeros(len(texts)), over_hits(values)
         np.maximum.at(peak, hit_text, before[np.searchsorted(hits, stretch_ends)] - before[:-1])
         return [peak, total, peak / np.minimum(n_words, _STRETCH_WORDS), total / n_words]
 
