@@ -121,7 +121,8 @@ def test_loosely_written_files_are_read_alike_at_every_size(scan, content, rows)
 @pytest.mark.parametrize("quote_weight", [0.02, 0.3, 3])
 def test_any_mix_of_quotes_and_line_ends_is_read_as_python_reads_it(scan, quote_weight):
     draw = random.Random(quote_weight)
-    pieces, weights = ["x", "é", " ", ",", "\n", "\r\n", "\r", '"'], [3, 1, 1, 3, 1, 1, 1, quote_weight]
+    pieces = ["x", "é", " ", ",", "\n", "\r\n", "\r", '"']
+    weights = [3, 1, 1, 3, 1, 1, 1, quote_weight]
     # The last line closes a field if one is open.
     bodies = ["".join(draw.choices(pieces, weights, k=n)) + '\nend"' for n in (6000, 40)]
 

@@ -111,7 +111,8 @@ def test_an_export_is_read_by_title_whatever_else_it_holds(spark, tmp_path):
     rearranged = [("India", *row[::-1]) for row in rows]
     csv_dir = write_export(tmp_path / "a" / "1.csv", rearranged, ("Country", *export.HEADER[::-1]))
     assert rows_of(export.scan_files(spark, csv_dir).rows) == rows
-    assert rows_of(analyse_export(spark, csv_dir, f"{tmp_path}/out")) == [("A", 1.5, 2), ("B", 2, 1)]
+    ranking = analyse_export(spark, csv_dir, str(tmp_path / "output"))
+    assert rows_of(ranking) == [("A", 1.5, 2), ("B", 2, 1)]
 
     with pytest.raises(ValueError, match="lacks Profit"):
         export.scan_files(spark, write_export(tmp_path / "b" / "1.csv", [], export.HEADER[:-1]))

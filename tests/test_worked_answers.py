@@ -1,4 +1,4 @@
-"""Queries against answers worked out by hand, on a few made-up rows with nulls, ties and fan-out."""
+"""Queries against answers worked out by hand, on made-up rows with nulls, ties and fan-out."""
 
 from datetime import date
 from decimal import Decimal
@@ -14,7 +14,7 @@ JULY, AUGUST = date(2024, 7, 1), date(2024, 8, 1)
 
 
 def table(name, columns, *rows):
-    """Rows of a table in which the other columns are null. Decimals are given as text or integers."""
+    """A table whose other columns are null. Decimals are given as text or integers."""
 
     def cell(field, value):
         is_decimal = field.dataType.typeName() == "decimal" and value is not None
@@ -141,7 +141,10 @@ ANSWERS = {
     "discount_vs_profit": [("Phones", 0.25, 30), ("Cables", 0.1, 30), (None, 0.2, 5)],
     "regional_margin": [("East", 400, 70, 0.175), ("West", 0, -10, None), (None, None, 5, None)],
     "above_average_by_category": [("Tech", 2, 250), ("Toys", 1, 100), (None, 1, 100)],
-    "dimension_fanout_audit": [("customers", "A", 2, 2, 200, 400), ("products", "P", 2, 2, 200, 400)],
+    "dimension_fanout_audit": [
+        ("customers", "A", 2, 2, 200, 400),
+        ("products", "P", 2, 2, 200, 400),
+    ],
     "discount_margin_model": [("Phones", 2, -1.0, 0.4, 0.4), ("Cables", 1, None, None, None)],
     "retention_by_segment": [
         ("Home", "East", 3, 1, 1 / 3),

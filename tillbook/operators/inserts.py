@@ -25,8 +25,8 @@ def refused_inserts(
     is taken by a stored row or by an earlier inserted one; a refused row reserves nothing.
 
     Only the key columns go through the shuffles that decide this. The full rows can then meet the
-    result on `turn`, which cannot be skewed. Of a table that is appended to and of its parents, only
-    the keys that the inserts mention are shuffled.
+    result on `turn`, which cannot be skewed. Of a table that is appended to, and of its parents,
+    only the keys that the inserts mention are shuffled.
 
     Args:
         turn: A unique, non-null column that gives the order of the inserts.
@@ -56,7 +56,9 @@ def _screen(
     rows = inserts.select(*kept, fault.alias("_fault"), F.lit(False).alias("_orphan"))
 
     for name, parent in spec.references.items():
-        known = parents[parent] if stored is None else having_keys_of(parents[parent], inserts, name)
+        known = parents[parent]
+        if stored is not None:
+            known = having_keys_of(known, inserts, name)
         rows = flag_matches(rows, known, name, "_known")
         is_orphan = F.isnotnull(name) & ~F.col("_known")
         rows = rows.withColumn("_orphan", F.col("_orphan") | is_orphan).drop("_known")

@@ -41,7 +41,7 @@ MISSING_TOKENS = (
     "null",
 )
 
-# With `with_source`: a row's (file, block, place), which sorts as in the files, and its text as sent.
+# A row's (file, block, place), which sorts as the rows stand in the files, and its text as sent.
 POSITION, RECORD = "_position", "_record"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -107,7 +107,8 @@ def scan_csv(
         for name, place in places.items()
     ]
     if with_source:
-        columns += [F.struct("file", "block", "place").alias(POSITION), F.col("record").alias(RECORD)]
+        position = F.struct("file", "block", "place")
+        columns += [position.alias(POSITION), F.col("record").alias(RECORD)]
     reason = F.when(F.col("is_unclosed"), "unclosed_quote")
     reason = reason.when(F.size("fields") > len(titles), "too_many_fields")
     return CsvScan(
@@ -139,7 +140,8 @@ def _fields(record: Column) -> Column:
         return F.when(field.startswith('"'), opened).otherwise(field)
 
     as_sent = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), F.transform(as_sent, unquoted)).otherwise(F.split(record, ","))
+    with_quotes = F.when(record.contains('"'), F.transform(as_sent, unquoted))
+    return with_quotes.otherwise(F.split(record, ","))
 
 
 def _lower_case(fields: Column) -> Column:
@@ -157,9 +159,9 @@ def _common_header(records: DataFrame) -> list[str] | None:
         records.where(F.col("place") == 0)
         .groupBy("file")
         .agg(F.min_by("fields", "block").alias("titles"))
-        .select(F.struct(_lower_case(F.col("titles")).alias("plain"), "file", "titles").alias("own"))
     )
-    least, greatest = headers.agg(F.min("own"), F.max("own")).first()
+    header = F.struct(_lower_case(F.col("titles")).alias("plain"), "file", "titles")
+    least, greatest = headers.agg(F.min(header), F.max(header)).first()
     if least and least.plain != greatest.plain:
         raise ValueError(f"{least.file} and {greatest.file} have different headers.")
     return least and least.titles

@@ -21,8 +21,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def append_missing(path: str, rows: DataFrame, key: str) -> None:
     """Add rows to a Parquet table until it holds each of `rows` at least as often as they do.
 
-    So a repeat adds nothing, and a repeat after a stop adds the rest. Of the stored rows, only those
-    with a `key` that occurs in `rows` are compared.
+    So a repeat adds nothing, and a repeat after a stop adds the rest. Of the stored rows, only
+    those with a `key` that occurs in `rows` are compared.
     """
     spark = rows.sparkSession
     if files.holds_data(spark, path):

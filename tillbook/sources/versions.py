@@ -4,9 +4,9 @@ A commit writes its rows to new folders and then publishes one small manifest th
 folders of every table. Readers follow the newest manifest, so a job that stops half-way leaves
 the previous version in force. Nothing is ever overwritten or removed.
 
-Every fourth commit to a table takes in the three folders before it, every sixteenth the three larger
-ones before those as well, and so on. The number of a table's folders, and of the times that a row
-is written, therefore grow only with the logarithm of the commits.
+Every fourth commit to a table takes in the three folders before it, every sixteenth the three
+larger ones before those as well, and so on. A table's folders, and the times that a row is written,
+therefore grow only with the logarithm of the commits.
 """
 
 import json
