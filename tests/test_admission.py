@@ -73,7 +73,7 @@ def test_independent_chains_are_replayed_in_one_pass_by_several_tasks(spark, mon
 
     monkeypatch.setattr(admission, "_replay", counting_replay)
     assert refused_by_spark(spark, requests, {}, replay_limit=1000) == refused_by_loop(requests, {})
-    assert n_tasks == [8, 0]
+    assert n_tasks == [8]
 
 
 def test_a_request_with_more_claims_than_one_task_may_take(spark):

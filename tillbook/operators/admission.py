@@ -17,7 +17,7 @@ A task replays a bounded number of a group's earliest claims. Only a group that
 by itself makes the steps repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -32,10 +32,13 @@ from tillbook.operators.joins import join_per_key
 from tillbook.operators.ordering import with_running_totals
 from tillbook.operators.reports import union_all
 from tillbook.sources.scratch import materialize
+from tillbook.workers import prepare_workers
 
 # The most claims of a group that are replayed at once: a few seconds, less than a bulk pass takes.
 REPLAY_LIMIT = 500_000
 
+_CLAIM = ("group", "request", "resource", "amount", "capacity")
+
 
 def resource_name(kind: Column, value: Column) -> Column:
     """The `resource` that a value stands for, told apart from equal values of another kind."""
@@ -58,14 +61,14 @@ def refused_requests(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> Dat
 
     undecided = {"granted": F.lit(None).cast("boolean"), "group": F.lit(0)}
     waiting = _contested(claims.withColumns(undecided))
-    if waiting.count() > replay_limit:
+    if (n_open := waiting.count()) > replay_limit:
         waiting = settle(waiting, _certain(waiting))
         if waiting.count() > replay_limit:
             waiting = _grouped(waiting)
-        while waiting.count() > replay_limit:
+        while (n_open := waiting.count()) > replay_limit:
             replayed = _replay(_earliest(waiting, replay_limit))
             waiting = settle(waiting, replayed.union(_certain(waiting)).distinct())
-    verdicts.append(_replay(waiting))
+    verdicts.append(_replay(waiting) if n_open > replay_limit // 10 else _replay_here(waiting))
     return materialize(union_all(verdicts).where(~F.col("granted")).select("request"), "refused")
 
 
@@ -125,6 +128,30 @@ def _earliest(waiting: DataFrame, limit: int) -> DataFrame:
 def _replay(claims: DataFrame) -> DataFrame:
     """(request, granted) from going through each group's bounded number of claims in order."""
 
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decide_in_order(batches, arrow_schema)
+
+    prepare_workers(claims.sparkSession)
+    arrow_schema = to_arrow_schema(schema := _verdict_schema(claims))
+    in_order = claims.select(*_CLAIM).repartition("group").sortWithinPartitions("group", "request")
+    return in_order.mapInArrow(replay, schema)
+
+
+def _replay_here(claims: DataFrame) -> DataFrame:
+    """The same for so few claims that starting a Python worker would take far longer."""
+    in_order = claims.select(*_CLAIM).toArrow().sort_by([(k, "ascending") for k in _CLAIM[:2]])
+    arrow_schema = to_arrow_schema(_verdict_schema(claims))
+    verdicts = _decide_in_order(in_order.to_batches(), arrow_schema)
+    return claims.sparkSession.createDataFrame(pa.Table.from_batches(verdicts, arrow_schema))
+
+
+def _verdict_schema(claims: DataFrame) -> StructType:
+    return StructType([claims.schema["request"], StructField("granted", BooleanType())])
+
+
+def _decide_in_order(
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     def decide(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, group in groupby(rows, key=itemgetter(0)):
             left = {}
@@ -134,17 +161,11 @@ def _replay(claims: DataFrame) -> DataFrame:
                     left.update(after)
                 yield request, is_granted
 
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(
+    verdicts = decide(
+        chain.from_iterable(
             zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns))
             for batch in batches
         )
-        verdicts = decide(rows)
-        while some := list(islice(verdicts, 10_000)):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
-
-    schema = StructType([claims.schema["request"], StructField("granted", BooleanType())])
-    arrow_schema = to_arrow_schema(schema)
-    needed = claims.select("group", "request", "resource", "amount", "capacity")
-    in_order = needed.repartition("group").sortWithinPartitions("group", "request")
-    return in_order.mapInArrow(replay, schema)
+    )
+    while some := list(islice(verdicts, 10_000)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)

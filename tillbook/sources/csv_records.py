@@ -6,7 +6,8 @@ how the block would end if it started inside or outside a quoted field. Chaining
 block's true start. The second pass cuts the records where they are read; only the pieces of a
 record that crosses the edge of a block are shuffled.
 
-Every file goes through the same rules, so the size of a file or block never changes a record.
+If no file is large enough to be shared, a pattern that states the same rules cuts each file whole,
+which needs no Python worker. The size of a file or block never changes a record.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import settings
@@ -32,8 +33,13 @@ MAX_RECORD_BYTES = 64 * 2**20
 # Spark cuts smaller blocks than asked for to keep all cores busy, but none smaller than this.
 _LEAST_BLOCK_BYTES = 4 * 2**20
 
+_BYTES = "iso-8859-1"
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
+# Quoted stretches, then plain text. Only the end of the file may stand in for a closing quote.
+_FIELD = r'(?:"[^"]*+(?:"|\z))*+[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
 _TOO_LONG = "A record is too long to read, probably because a quote is never closed, in "
 
 # A file's path, and the offset at which a block of it starts.
@@ -48,7 +54,6 @@ def read_records(
     Columns: `file`, `block` and `place`, which sort the records as they stand in the files; the
     `record` as bytes without its line end; and whether it `is_unclosed` at the end of its file.
     """
-    prepare_workers(spark)
     # Both passes must see the same blocks, even if executors come or go between them.
     same_blocks = {
         "spark.sql.files.maxPartitionBytes": str(block_bytes),
@@ -58,6 +63,9 @@ def read_records(
     with settings(spark, same_blocks):
         text = spark.read.text(path, lineSep="\n")
         may_be_cut = F.col("_metadata.file_size") > min(block_bytes, _LEAST_BLOCK_BYTES)
+        if text.where(may_be_cut).isEmpty():
+            return materialize(_cut_whole_files(spark, path, max_record_bytes), "csv-records")
+        prepare_workers(spark)
         origins = _origins(_lines(text.where(may_be_cut)), max_record_bytes)
         pieces = _lines(text).mapInArrow(
             partial(_cut_blocks, origins=origins, max_record_bytes=max_record_bytes),
@@ -71,6 +79,28 @@ def read_records(
     return whole.unionByName(materialize(crossing, "csv-records"))
 
 
+def _cut_whole_files(spark: SparkSession, path: str, max_record_bytes: int) -> DataFrame:
+    # One character per byte. As when reading by line, a byte order mark goes and a last LF comes.
+    content = F.regexp_replace(F.decode(F.col("value").cast("binary"), _BYTES), "^\xef\xbb\xbf", "")
+    ending = F.when(F.col("value").endswith("\n"), "").otherwise("\n")
+    found = F.regexp_extract_all(F.concat(content, ending), F.lit(_RECORD), 0)
+    records = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), F.posexplode(found).alias("place", "record")
+    )
+    return records.select(
+        "file",
+        F.lit(0).cast("bigint").alias("block"),
+        F.col("place").cast("bigint"),
+        _checked(F.encode("record", _BYTES), max_record_bytes),
+        F.col("record").endswith("\n").alias("is_unclosed"),
+    )
+
+
+def _checked(record: Column, max_record_bytes: int) -> Column:
+    failure = F.raise_error(F.concat(F.lit(_TOO_LONG), "file"))
+    return F.when(F.length(record) > max_record_bytes, failure).otherwise(record).alias("record")
+
+
 def _lines(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file"),
@@ -107,7 +137,6 @@ def _joined(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "record", "is_unclosed")))
     first, last = (F.element_at("pieces", end) for end in (1, -1))
     record = F.array_join(F.col("pieces.record").cast("array<string>"), "").cast("binary")
-    failure = F.raise_error(F.concat(F.lit(_TOO_LONG), "file"))
     return (
         pieces.groupBy("file", "origin")
         .agg(in_order.alias("pieces"))
@@ -115,7 +144,7 @@ def _joined(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
             "file",
             first["block"].alias("block"),
             first["place"].alias("place"),
-            F.when(F.length(record) > max_record_bytes, failure).otherwise(record).alias("record"),
+            _checked(record, max_record_bytes),
             last["is_unclosed"].alias("is_unclosed"),
         )
     )
