@@ -158,16 +158,18 @@ def assign_blocks(quotas: DataFrame, shard_blocks: int, seed: int = 0) -> DataFr
         F.lit(n_shards).cast("bigint").alias("n_shards"),
         F.sort_array(shares).alias("shares"),
     )
+    # Few bytes stand for much work here, so the partitions are counted out lest Spark merge them.
+    n_tasks = min(n_shards, int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     children = _children(seed)
     for level in range(1, (n_shards - 1).bit_length() + 1):
         nodes = nodes.select(F.inline(children))
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("shard")
-    leaves = nodes.select("shard", F.inline("shares")).repartition("shard", "source_no")
+            nodes = nodes.repartition(min(n_tasks, 2**level), "shard")
+    leaves = nodes.select("shard", F.inline("shares")).repartition(n_tasks, "shard", "source_no")
     draws = F.sequence("first_draw", F.col("first_draw") + F.col("n_draws") - 1)
     block = permuted(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(seed), "source_no"))
     return (
-        materialize(leaves.where(F.col("n_draws") > 0), "shard-quotas")
+        leaves.where(F.col("n_draws") > 0)
         .join(F.broadcast(quotas.select("source_no", "quota")), "source_no")
         .withColumn("draw", F.explode(draws))
         .select("source_no", block.alias("block"), "shard")
