@@ -16,6 +16,7 @@ from tillbook.operators.joins import join_per_key
 from tillbook.sources.scratch import materialize
 
 LINK_SUMMARY = "number bigint, connected_to bigint, n_links bigint"
+NO_LINKS = pa.table(dict.fromkeys(["number", "connected_to", "n_links"], np.empty(0, np.int64)))
 
 
 def distinct_originals(rows: DataFrame, **derived: Column) -> DataFrame:

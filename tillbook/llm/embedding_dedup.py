@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import from_lists, rows_to_lists, to_numpy
+from tillbook.llm.arrays import rows_to_lists, run_bounds, to_numpy
 from tillbook.llm.batches import map_column
 from tillbook.llm.copies import (
     LINK_SUMMARY,
+    NO_LINKS,
     commonest,
     distinct_originals,
     summarise_tile,
@@ -80,8 +81,8 @@ def embedding_classes(
         cliques = _cliques(vectors, entries, threshold, crowded_from=2 * chunk_vectors)
         summaries = (
             _tiles(vectors, entries, cliques.drop("copies"), chunk_vectors)
-            .groupBy("cell", "low_chunk", "high_chunk")
-            .applyInArrow(lambda tile: _verify_tile(tile, lattice, threshold), LINK_SUMMARY)
+            .groupBy("pack", "low_chunk", "high_chunk", "n_dimensions")
+            .applyInArrow(lambda pack: _verify_pack(pack, lattice, threshold), LINK_SUMMARY)
             .union(_summarise_cliques(cliques))
         )
         return with_classes(rows, originals, summaries, F.col("has_direction")).select(
@@ -132,8 +133,10 @@ def _tiles(
 ) -> DataFrame:
     """Each vector once for every tile of its cells, but for the cells in which it is alone.
 
-    A cell's largest clique has chunks of its own, after the loose ones, and meets only those.
+    A cell's largest clique has chunks of its own, after the loose ones, and meets only those. Most
+    cells are tiny; those of a single chunk are dealt into packs of about a chunk's size.
     """
+    n_packs = entries.count() // chunk_vectors + 1
     entries = entries.join(cliques, "number", "left")
     entries = join_per_key(entries, commonest(entries, "clique", per="cell"), "cell", "left")
     is_loose = F.coalesce(F.col("clique") != F.col("commonest"), F.lit(True))
@@ -145,15 +148,19 @@ def _tiles(
     n_loose, n_tight, spread = F.col("n_loose"), F.col("n_tight"), F.xxhash64("number")
     chunk = F.when(is_loose, F.pmod(spread, n_loose)).otherwise(n_loose + F.pmod(spread, n_tight))
     n_met = F.when(is_loose, n_loose + n_tight).otherwise(n_loose)
+    pack = F.when(n_loose + n_tight == 1, F.pmod("cell", F.lit(n_packs))).otherwise(F.col("cell"))
     return (
         join_per_key(entries, cells.where((F.col("size") > 1) & (n_loose > 0)), "cell")
-        .select("number", "clique", "cell", chunk.alias("chunk"), n_met.alias("n_met"))
+        .withColumns({"pack": pack, "chunk": chunk, "n_met": n_met})
+        .select("number", "clique", "cell", "pack", "chunk", "n_met")
         .join(vectors, "number")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .select(
             *vectors.columns,
             "clique",
             "cell",
+            "pack",
+            F.size("value").alias("n_dimensions"),
             F.least("chunk", "other").alias("low_chunk"),
             F.greatest("chunk", "other").alias("high_chunk"),
             (F.col("chunk") <= F.col("other")).alias("in_low"),
@@ -181,24 +188,29 @@ def _paired_cosines(ones: pa.ListArray, others: pa.ListArray) -> pa.Array:
     return pa.array(cosines)
 
 
-def _verify_tile(tile: pa.Table, lattice: LatticeHash, threshold: float) -> pa.Table:
-    matrix, norms = _matrix_and_norms(tile["value"].combine_chunks())
-    low, high = (np.flatnonzero(to_numpy(tile[side])) for side in ("in_low", "in_high"))
-    cosines = matrix[low] @ matrix[high].T
-    cosines /= np.outer(norms[low], norms[high])
-    i, j = np.divmod(np.flatnonzero(cosines >= threshold), max(len(high), 1))
+def _verify_pack(pack: pa.Table, lattice: LatticeHash, threshold: float) -> pa.Table:
+    """The summaries of one tile for each of the pack's cells."""
+    pack = pack.sort_by("cell")
+    matrix, norms = _matrix_and_norms(pack["value"].combine_chunks())
+    cells, in_low, in_high = (to_numpy(pack[name]) for name in ("cell", "in_low", "in_high"))
     # A vector outside all cliques is one of its own. Pairs within a clique are counted elsewhere.
-    clique = to_numpy(pc.coalesce(tile["clique"], -1 - np.arange(len(tile))))
-    ends = np.stack([low[i], high[j]])[:, clique[low][i] != clique[high][j]]
-
-    is_involved = np.bincount(ends.ravel(), minlength=len(tile)) > 0
-    one, other = (np.cumsum(is_involved) - 1)[ends]
-    linked = np.zeros((is_involved.sum(),) * 2, bool)
-    linked[one, other] = linked[other, one] = True
-    if len(linked):
-        cells = lattice.cells(matrix[is_involved] / norms[is_involved, None])
-        linked &= ~_share_earlier_cell(cells, tile["cell"][0].as_py())
-    return summarise_tile(tile.select(["number", "copies"]).filter(is_involved), linked)
+    cliques = to_numpy(pc.coalesce(pack["clique"], -1 - np.arange(len(pack))))
+    members, summaries = pack.select(["number", "copies"]), [NO_LINKS]
+    for rows in np.split(np.arange(len(pack)), run_bounds(cells)[1:-1]):
+        low, high = rows[in_low[rows]], rows[in_high[rows]]
+        reaches = matrix[low] @ matrix[high].T / (norms[low, None] * norms[high]) >= threshold
+        reaches &= cliques[low, None] != cliques[high]
+        if not reaches.any():
+            continue
+        linked = np.zeros((len(rows), len(rows)), bool)
+        linked[np.ix_(in_low[rows], in_high[rows])] = reaches
+        linked = linked | linked.T
+        is_involved = linked.any(axis=1)
+        rows, linked = rows[is_involved], linked[np.ix_(is_involved, is_involved)]
+        own_cells = lattice.cells(matrix[rows] / norms[rows, None])
+        linked &= ~_share_earlier_cell(own_cells, cells[rows[0]])
+        summaries.append(summarise_tile(members.take(rows), linked))
+    return pa.concat_tables(summaries).combine_chunks()
 
 
 def _share_earlier_cell(cells: np.ndarray, this_cell: int) -> np.ndarray:
@@ -212,7 +224,9 @@ def _share_earlier_cell(cells: np.ndarray, this_cell: int) -> np.ndarray:
 
 
 def _matrix_and_norms(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one length as doubles, each scaled by a power of two lest its norm overflow."""
-    matrix = to_numpy(from_lists(vectors)[0]).astype(np.float64).reshape(len(vectors), -1)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.linalg.norm(matrix, axis=1)
+    """Vectors of one length as doubles, scaled by a power of two where a norm could overflow."""
+    matrix = to_numpy(vectors.flatten()).reshape(len(vectors), -1)
+    if matrix.dtype == np.float64:
+        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    matrix = matrix.astype(np.float64)
+    return matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))

@@ -18,8 +18,9 @@ ROOTS = np.array(
     + [halves for halves in product((-0.5, 0.5), repeat=8) if sum(halves) % 2 == 0]
 )
 
-# Cell widths to choose from, in standard deviations of a projected coordinate.
-_WIDTHS = (1.0, 1.5, 2.0, 2.5, 3.0, 4.0)
+# Cell widths to choose from, in standard deviations of a projected coordinate. Each step doubles a
+# block's cells. Of equally good widths the first is taken, as every cell costs a call.
+_WIDTHS = [4 / 2 ** (step / 8) for step in range(15)]
 _TRIALS = 2000
 
 
