@@ -13,6 +13,9 @@ from tillbook.llm.arrays import run_bounds, to_numpy
 from tillbook.llm.expressions import whole_text
 from tillbook.workers import BATCH_BYTES, prepare_workers
 
+# Work on words takes about sixty times the memory of their text.
+SLICE_BYTES = BATCH_BYTES // 2
+
 
 def map_column(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """The result of `function`, which takes one Arrow array per column. No other column is sent."""
@@ -24,7 +27,7 @@ def map_texts(
     function: Callable[[pa.Array], pa.Array],
     result_type: str,
     text: Column | str,
-    slice_bytes: int = 2 * BATCH_BYTES,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Like `map_column` for texts. `function` sees no nulls, and about `slice_bytes` at a time."""
 

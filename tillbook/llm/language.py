@@ -28,7 +28,7 @@ from tillbook.llm.arrays import (
     to_lists,
     to_numpy,
 )
-from tillbook.llm.batches import map_texts
+from tillbook.llm.batches import SLICE_BYTES, map_texts
 from tillbook.llm.crf import ChainPosterior
 from tillbook.llm.samples import labelled_sample
 from tillbook.llm.words import Words
@@ -48,9 +48,6 @@ _LEXICON_SHARE = 0.02
 _STEP_RUNS, _RUN_WORDS, _CHAIN_RUNS = 256, 24, 4
 _LEARNING_RATE = 0.1
 
-# A slice of texts takes memory in proportion to its bytes times the number of languages.
-_SLICE_BYTE_LABELS = 2**25
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -84,7 +81,8 @@ class LanguageModel:
 
     @property
     def _slice_bytes(self) -> int:
-        return _SLICE_BYTE_LABELS // max(len(self.languages), 4)
+        """Each word takes memory for every language, so more languages get shorter slices."""
+        return SLICE_BYTES * 4 // max(len(self.languages), 4)
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         words = _letter_words(texts)
