@@ -30,6 +30,7 @@ from tillbook.llm.batches import text_slices
 from tillbook.llm.expressions import whole_text
 from tillbook.llm.words import Words
 from tillbook.operators.ordering import top_k
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.workers import prepare_workers
 
 _BYTE_SHAPES = np.arange(256, dtype=np.uint8)
@@ -79,9 +80,7 @@ def learn_word_vectors(
     """
     prepare_workers(documents.sparkSession)
     texts = documents.select(whole_text("text").alias("text"))
-    counts = texts.mapInArrow(_count_keys, "key bigint, n bigint").groupBy("key")
-    commonest = top_k(counts.agg(F.sum("n").alias("n")), [F.desc("n"), "key"], vocabulary_size)
-    keys = np.sort(to_numpy(commonest.toArrow()["key"]))
+    keys = _commonest_keys(texts, vocabulary_size)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _context_sums(_words_in(batches), keys, n_dimensions, window, seed)
@@ -101,6 +100,24 @@ def learn_word_vectors(
     return WordVectors(keys, np.ascontiguousarray(_unit(contexts - contexts @ common.T * common).T))
 
 
+def _commonest_keys(texts: DataFrame, n_keys: int) -> np.ndarray:
+    """The sorted keys of the commonest words and shapes.
+
+    A histogram of the counts first tells which are too low to matter. Otherwise every partition
+    would send its own `n_keys` to the one task that picks the winners.
+    """
+    with scratch_scope(texts.sparkSession):
+        counts = texts.mapInArrow(_count_keys, "key bigint, n bigint").groupBy("key")
+        counts = materialize(counts.agg(F.sum("n").alias("n")), "word-counts")
+        levels = counts.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
+        least, n_above = 0, 0
+        for least, n_at_level in sorted((row[1:] for row in levels), reverse=True):
+            if (n_above := n_above + n_at_level) >= n_keys:
+                break
+        commonest = top_k(counts.where(F.col("n") >= least), [F.desc("n"), "key"], n_keys)
+        return np.sort(to_numpy(commonest.toArrow()["key"]))
+
+
 def _words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         yield from (Words.of(batch["text"][part]) for part in text_slices(batch["text"]))
