@@ -78,6 +78,13 @@ def test_a_byte_that_is_not_utf_8_is_replaced(scan):
     assert rows_of(scan(b"a,b\n1,x\xff\n").rows) == [("1", "x\N{REPLACEMENT CHARACTER}")]
 
 
+def test_headers_are_matched_in_any_case_and_quoting_but_not_as_patterns(scan):
+    first, second = "Café (€),a.*\n1,2\nCafé (€),ab\n", '"CAFÉ (€)",A.*\n3,4\ncafé (€),"a.*"\n'
+    result = scan(first.encode(), second.encode())
+    assert result.rows.columns == ["Café (€)", "a.*"]
+    assert rows_of(result.rows) == [("1", "2"), ("3", "4"), ("Café (€)", "ab")]
+
+
 def test_a_file_with_another_header_fails_the_read(scan):
     with pytest.raises(Exception, match="header"):
         scan(b"a,b\n1,2\n", b"b,a\n2,1\n", header=["a", "b"]).rows.collect()

@@ -6,6 +6,7 @@ backslash, is plain text, and nothing is trimmed. These are the rules of Python'
 they hold for files of every size.
 """
 
+import re
 from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -94,8 +95,6 @@ def scan_csv(
     """
     text = TextEncoding(encoding).decode(F.col("record"))
     records = read_records(spark, path, block_bytes, max_record_bytes).withColumn("record", text)
-    # Exploding keeps Spark from splitting a record again for each field that a filter uses.
-    records = records.withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
     titles = _common_header(records) or header
     if titles is None:
         raise ValueError(f"The CSV files under {path} have no header.")
@@ -110,9 +109,12 @@ def scan_csv(
         position = F.struct("file", "block", "place")
         columns += [position.alias(POSITION), F.col("record").alias(RECORD)]
     reason = F.when(F.col("is_unclosed"), "unclosed_quote")
-    reason = reason.when(F.size("fields") > len(titles), "too_many_fields")
+    reason = reason.when(_has_more_fields(F.col("record"), len(titles)), "too_many_fields")
+    # Exploding keeps Spark from splitting a record again for each field that a filter uses.
+    fields = F.explode(F.array(_fields(F.col("record"))))
+    closed = records.where(~F.col("is_unclosed")).withColumn("fields", fields)
     return CsvScan(
-        rows=records.where(reason.isNull() & ~_is_header(titles)).select(*columns),
+        rows=closed.where((F.size("fields") <= len(titles)) & ~_is_header(titles)).select(*columns),
         rejected=records.where(reason.isNotNull()).select("file", "record", reason.alias("reason")),
     )
 
@@ -144,27 +146,40 @@ def _fields(record: Column) -> Column:
     return with_quotes.otherwise(F.split(record, ","))
 
 
-def _lower_case(fields: Column) -> Column:
-    return F.transform(fields, lambda field: F.lower(field))
+def _has_more_fields(record: Column, n_fields: int) -> Column:
+    """Whether a comma follows each of the first `n_fields` fields. The record is not split."""
+    return record.rlike(f"^(?:{_FIELD_AND_COMMA}){{{n_fields}}}+")
 
 
 def _is_header(titles: Sequence[str]) -> Column:
-    starts_alike = F.lower(F.get("fields", 0)) == F.lower(F.lit(titles[0]))
-    return starts_alike & (_lower_case(F.col("fields")) == _lower_case(F.lit(list(titles))))
+    # A pattern, because the first use of `lower` in a JVM spends seconds on loading case tables.
+    def spells(text: Column, wanted: str) -> Column:
+        return text.rlike(rf"(?iu)^{re.escape(wanted)}\z")
+
+    return (
+        spells(F.get("fields", 0), titles[0])
+        & (F.size("fields") == len(titles))
+        & spells(F.array_join("fields", "\0"), "\0".join(titles))
+    )
 
 
 def _common_header(records: DataFrame) -> list[str] | None:
     """The first file's titles, or None if no file has a record. Other titles fail the read."""
-    headers = (
+    spellings = (
         records.where(F.col("place") == 0)
         .groupBy("file")
-        .agg(F.min_by("fields", "block").alias("titles"))
+        .agg(F.min_by("record", "block").alias("record"))
+        .groupBy("record")
+        .agg(F.min("file").alias("file"))
+        .select("file", _fields(F.col("record")).alias("titles"))
+        .toLocalIterator()
     )
-    header = F.struct(_lower_case(F.col("titles")).alias("plain"), "file", "titles")
-    least, greatest = headers.agg(F.min(header), F.max(header)).first()
-    if least and least.plain != greatest.plain:
-        raise ValueError(f"{least.file} and {greatest.file} have different headers.")
-    return least and least.titles
+    first = next(spellings, None)
+    for other in spellings:
+        if list(map(str.lower, other.titles)) != list(map(str.lower, first.titles)):
+            raise ValueError(f"{first.file} and {other.file} have different headers.")
+        first = min(first, other)
+    return first and first.titles
 
 
 def _places_by_name(titles: Sequence[str]) -> dict[str, int]:
