@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import MANY_PARTITIONS, frame, in_order, rows_of
+from tests.support import MANY_PARTITIONS, executed_plan, frame, in_order, rows_of
 from tillbook.operators import cleaning, joins, ordering, profiling, rules
 from tillbook.operators.averages import exceeds_mean
 from tillbook.operators.components import connected_components
@@ -54,6 +54,25 @@ def test_ranks_equal_the_plain_window(skewed):
     assert in_order(best) == in_order(plain.orderBy(F.desc("value"), "id"))[:25]
 
 
+@pytest.mark.parametrize("condition", ["true", "value = 5", "value IS NULL", "id < 3", "id < 0"])
+def test_rows_come_in_rank_order_however_ties_span_the_slices(skewed, condition):
+    rows = skewed.where(condition)
+    plain = rows.select("*", F.rank().over(Window.orderBy(F.desc("value"))))
+
+    ranked = ordering.in_rank_order(rows, "value", ["id"])
+
+    assert ranked.columns == [*rows.columns, "rank"]
+    assert in_order(ranked) == in_order(plain.orderBy(F.desc("value"), "id"))
+
+
+def test_ranks_and_order_share_a_shuffle_and_split_a_common_value(skewed):
+    ranked = ordering.in_rank_order(skewed, "value", ["id"])
+    plan = executed_plan(ranked)
+    assert plan.count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan
+    placed = ranked.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.value == 5}) > 1
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(2).sample(range(100, 300), 200)
     edges = [*zip(path, path[1:]), *((99, leaf) for leaf in range(10, 60)), (5, 5), (4, None)]

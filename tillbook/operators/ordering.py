@@ -76,6 +76,38 @@ def with_ranks(rows: DataFrame, value: str) -> DataFrame:
     return join_per_key(rows, ranks, value)
 
 
+def in_rank_order(rows: DataFrame, value: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """Sort the rows by descending `value`, and add their `rank`; nulls tie last.
+
+    The tie breakers order the rows of one rank, and let any number of them be shared among tasks.
+    The stored slices are shuffled once, for both the ranks and the order.
+    """
+    order_by = [F.desc(value), *tie_breakers]
+    sliced = _sorted_slices(rows, "_place", order_by)
+    edges = sliced.groupBy(_SLICE).agg(
+        F.count("*").alias("size"),
+        F.min(F.struct(F.col(value).alias("value"), "_place")).alias("last"),
+    )
+    in_turn = Window.orderBy(_SLICE)
+    n_before = F.sum("size").over(in_turn) - F.col("size")
+    edges = edges.withColumns({"_before": n_before, "_open": F.lag("last").over(in_turn)})
+    # A slice's last value may go on in later slices, with the rank from the one where it began.
+    goes_on = F.isnotnull("_open") & F.equal_null("last.value", "_open.value")
+    last_rank = F.when(~goes_on, F.col("_before") + F.col("last._place"))
+    open_rank = F.max(last_rank).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    carried = edges.select(_SLICE, "_before", "_open", open_rank.alias("_open_rank"))
+
+    own_rank = F.col("_before") + F.rank().over(Window.partitionBy(_SLICE).orderBy(F.desc(value)))
+    is_open = F.isnotnull("_open") & F.equal_null(value, "_open.value")
+    return (
+        sliced.repartitionByRange(_SLICE)
+        .join(F.broadcast(carried), _SLICE)
+        .withColumn("rank", F.when(is_open, F.col("_open_rank")).otherwise(own_rank))
+        .orderBy(_SLICE, *order_by)
+        .drop("_place", *carried.columns)
+    )
+
+
 def with_row_numbers(
     rows: DataFrame, name: str, order_by: Sequence[SortKey], per: Sequence[str] = ()
 ) -> DataFrame:
@@ -127,10 +159,15 @@ def with_running_totals(
 
 def _numbered_in_slices(rows: DataFrame, name: str, order_by: Sequence[SortKey]) -> DataFrame:
     """Number all rows: a row's place in its sorted slice, plus the rows of the earlier slices."""
+    sliced = _sorted_slices(rows, name, order_by)
+    return _add_carried_totals(sliced, sliced, {name: F.lit(1)}, per=())
+
+
+def _sorted_slices(rows: DataFrame, name: str, order_by: Sequence[SortKey]) -> DataFrame:
+    """Store the rows with their slice and, under `name`, their place in it from 1."""
     place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
     numbered = _cut(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, place)
-    sliced = materialize(numbered, "slices")
-    return _add_carried_totals(sliced, sliced, {name: F.lit(1)}, per=())
+    return materialize(numbered, "slices")
 
 
 def _cut(rows: DataFrame, order_by: Sequence[SortKey]) -> DataFrame:

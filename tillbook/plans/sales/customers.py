@@ -18,6 +18,7 @@ from tillbook.operators.averages import exceeds_mean
 from tillbook.operators.joins import join_distinct_lookup, join_per_key
 from tillbook.operators.ordering import (
     first_per_key,
+    in_rank_order,
     top_k,
     top_ranked,
     with_ranks,
@@ -72,8 +73,8 @@ def ranking(figures: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer row with its id's rounded total sales, in the order of their rank."""
     # The last sort key lets the rows of an id with very many addresses be shared among tasks.
     names = identified(customers).select(ID, "customer_name", F.xxhash64("*").alias("variant"))
-    rows = materialize(join_per_key(names, _rounded_totals(figures), ID), "customer-rows")
-    ranked = with_ranks(rows, "total_sales").orderBy("rank", "customer_name", "variant")
+    rows = join_per_key(names, _rounded_totals(figures), ID)
+    ranked = in_rank_order(rows.drop(ID), "total_sales", ["customer_name", "variant"])
     return ranked.select("customer_name", "total_sales", "rank")
 
 
