@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import floor_div, whole_text
 from tillbook.operators.joins import join_per_key
+from tillbook.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
 
@@ -130,14 +131,21 @@ def _both_sides(content: Column) -> list[Column]:
 
 
 def _pages_after_fork(turns: DataFrame) -> DataFrame:
-    """The pages that follow one on which the sides differ. Only digests are shuffled for this."""
-    digest = F.unhex(F.sha2(F.to_json("content"), 256))
-    pages = turns.groupBy("key").agg(*_both_sides(digest)).select("*", "key.*")
+    """The pages that follow one on which the sides differ.
+
+    Only conversations of several pages can have any, and only their digests are shuffled for this.
+    """
+    keys = turns.select("key").distinct().select("key", "key.*")
+    long = keys.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id")
+    keys = materialize(join_per_key(keys, long, "conv_id"), "pages")
+    digests = turns.withColumn("content", F.unhex(F.sha2(F.to_json("content"), 256)))
     forks = (
-        pages.where(F.col("chosen") != F.col("rejected"))
+        digests.join(keys, "key")
+        .groupBy(*keys.columns)
+        .agg(*_both_sides(F.col("content")))
+        .where(F.col("chosen") != F.col("rejected"))
         .groupBy("conv_id")
         .agg(F.min("page").alias("fork_page"))
     )
-    keys = turns.select("key").distinct().select("key", "key.*")
     later = join_per_key(keys, forks, "conv_id").where(F.col("page") > F.col("fork_page"))
     return later.select("key", F.lit(True).alias("after_fork"))
