@@ -9,19 +9,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import ready_made_queries
+from tillbook.operators.profiling import column_info
+from tillbook.operators.reports import row_counts
 from tillbook.plans.listings.cleanup import clean_export
 from tillbook.plans.sales import deliveries
 from tillbook.plans.sales.analysis import analyse_export
 from tillbook.plans.sales.export import read_loaded
+from tillbook.plans.sales.refresh import SalesBook
 from tillbook.plans.sales.repeat_purchase import write_predictions
-from tillbook.plans.sales.tables import lines_of
+from tillbook.plans.sales.tables import lines_of, load_files
 from tillbook.plans.shop.loading import append_inserts, build_database
 from tillbook.plans.shop.order_book import OrderBook, place_waiting_orders
 from tillbook.plans.shop.report import write_report
 from tillbook.plans.shop.tables import SPECS, read_shop, read_waiting
 from tillbook.session import session_builder
-from tillbook.sources.csv import read_csv
-from tillbook.sources.sql import run_sql
+from tillbook.sources.csv import load_csv, read_csv
+from tillbook.sources.sql import query_folder, run_sql
 from tillbook.sources.tables import TableFolder
 from tillbook.streaming.listings import start_cleaning
 from tillbook.streaming.orders import start_placing
@@ -45,7 +48,7 @@ _ARGUMENTS = {
     "job": {"choices": _STREAMS},
     "name": {"choices": ready_made_queries(), "metavar": "name"},
     "table": {"choices": _SPECS},
-    "tables": {"nargs": "+", "help": "the tables that the query reads"},
+    "tables": {"nargs": "*", "help": "the tables that the query may read (default: all)"},
     "text": {"help": "the query, in Spark SQL"},
     "--batches-dir": {"help": "where the batches wait (default: in shop_dir)"},
     "--book-dir": {"help": "an order book whose placed orders are to be included"},
@@ -83,6 +86,12 @@ def _read_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scan.rows
 
 
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store any CSV files that have a header as a typed table, which `sql` can then query."""
+    folder = TableFolder(spark, args.data_dir)
+    return column_info(load_csv(folder, args.table_name, args.csv_dir, encoding=args.encoding))
+
+
 def _clean_listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile and clean a listing CSV export, and write the cleaned CSV."""
     return clean_export(spark, args.csv_dir, args.output_dir)
@@ -117,6 +126,11 @@ def _shop_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_report(shop, args.output_dir)
 
 
+def _load_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage sales CSV exports of any layouts, and split them into tables."""
+    return row_counts(load_files(TableFolder(spark, args.tables_dir), args.csv_dir)._asdict())
+
+
 def _analyse_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split a sales CSV export into tables and write the customer analyses."""
     return analyse_export(spark, args.csv_dir, args.output_dir).orderBy("rank")
@@ -131,6 +145,14 @@ def _merge_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merged.groupBy("merge_action").count().toDF("merge_action", "n_lines")
 
 
+def _refresh_ranking(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the stored sales tables and the customer ranking up to date with a CSV delivery."""
+    book = SalesBook(spark, args.table_dir)
+    if args.start_from:
+        book.create_if_absent(read_loaded(spark, args.start_from))
+    return book.refresh(args.csv_dir, args.quarantine_dir).orderBy("new_rank", "customer_id")
+
+
 def _predict_repeats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write each customer's chance of ordering within a year, and how well that held."""
     output = TableFolder(spark, args.output_dir)
@@ -158,6 +180,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL query over named tables of a folder."""
     folder = TableFolder(spark, args.data_dir)
+    if not args.tables:
+        return query_folder(folder, args.text)
     return run_sql(spark, args.text, {name: folder.read(name) for name in args.tables})
 
 
@@ -174,13 +198,16 @@ def _parser() -> argparse.ArgumentParser:
 
     pacing = "--interval --max-batch-bytes"
     add("read-csv", _read_csv, "csv_dir --encoding --quarantine-dir --save")
+    add("load-csv", _load_csv, "csv_dir data_dir table_name --encoding")
     add("clean-listings", _clean_listings, "csv_dir output_dir")
     add("build-shop", _build_shop, "shop_dir target_dir --run-date")
     add("append", _append, "table inserts_dir shop_dir --run-date")
     add("place-orders", _place_orders, "shop_dir book_dir --batches-dir --run-date")
     add("shop-report", _shop_report, "shop_dir output_dir --book-dir")
+    add("load-sales", _load_sales, "csv_dir tables_dir")
     add("analyse-sales", _analyse_sales, "csv_dir output_dir")
     add("merge-delivery", _merge_delivery, "csv_dir table_dir quarantine_dir --start-from")
+    add("refresh-ranking", _refresh_ranking, "csv_dir table_dir quarantine_dir --start-from --save")
     add("predict-repeats", _predict_repeats, "data_dir cutoff output_dir")
     add("stream", _stream, f"job source_dir output_dir {pacing}")
     add("stream-orders", _stream_orders, f"shop_dir inbox_dir book_dir {pacing} --run-date")

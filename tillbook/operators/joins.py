@@ -58,6 +58,12 @@ def having_keys_of(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return stored.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")
 
 
+def rows_missing_from(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` that equal no stored row; null equals null. A few do not shuffle the table."""
+    present = join_per_key(stored, rows, rows.columns, "left_semi")
+    return join_per_key(rows, present, rows.columns, "left_anti")
+
+
 def flag_matches(
     rows: DataFrame, other: DataFrame, key: str, flag: str, *, repeats: bool = False
 ) -> DataFrame:

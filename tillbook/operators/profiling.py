@@ -1,12 +1,14 @@
 """A first look at a table. Each profile is one pass over it, however many columns there are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import fingerprint, quoted
+from tillbook.functions.columns import column, fingerprint, quoted
 from tillbook.functions.parsing import is_bigint, is_number
 from tillbook.operators.sketches import estimate_distinct
 
+_INFERRED_TYPES = ("bigint", "double", "string")
+
 
 def table_shape(rows: DataFrame) -> DataFrame:
     """One row: n_rows and n_columns."""
@@ -61,6 +63,28 @@ def infer_types(text_rows: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(rows: DataFrame) -> DataFrame:
+    """For each column_name, data_type and distinct value, null included: the n_rows that hold it.
+
+    The value stands in bigint_value or double_value if it has that type, and else in string_value.
+    """
+
+    def cell(name: str, data_type: str) -> Column:
+        own = data_type if data_type in _INFERRED_TYPES else "string"
+        values = {kind: column(name) if kind == own else F.lit(None) for kind in _INFERRED_TYPES}
+        return F.struct(*(one.cast(kind).alias(f"{kind}_value") for kind, one in values.items()))
+
+    names, types = map(list, zip(*rows.dtypes))
+    cells = rows.select(F.posexplode(F.array(*map(cell, names, types))).alias("index", "cell"))
+    counted = cells.groupBy("index", "cell").agg(F.count("*").alias("n_rows"))
+    return counted.select(
+        F.get(F.lit(names), "index").alias("column_name"),
+        F.get(F.lit(types), "index").alias("data_type"),
+        "cell.*",
+        "n_rows",
+    )
+
+
 def approx_distinct_profile(rows: DataFrame) -> DataFrame:
     """For each column, its exact non_null count and an estimate of its distinct values."""
     return _per_column(estimate_distinct(rows, rows.columns), rows.columns)

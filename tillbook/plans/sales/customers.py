@@ -78,6 +78,12 @@ def ranking(figures: DataFrame, customers: DataFrame) -> DataFrame:
     return ranked.select("customer_name", "total_sales", "rank")
 
 
+def ranking_by_id(figures: DataFrame) -> DataFrame:
+    """Every customer id with its rounded total_sales and its rank, in that order."""
+    ranked = in_rank_order(_rounded_totals(identified(figures)), "total_sales", [ID])
+    return ranked.select(ID, "total_sales", "rank")
+
+
 def regional_summary(figures: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best groups of id, name, segment and region: their sales, profit and orders."""
     labels = ["customer_name", "segment", "region"]

@@ -1,5 +1,6 @@
 """Merging a delivery of new, late and corrected lines into the stored order lines."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,7 @@ def merge_delivery(table: KeyedTable, csv_dir: str, quarantine_dir: str) -> Data
 
     Returns the lines after the merge, each with its merge_action: kept, updated or inserted.
     """
-    scan = export.scan_files(table.spark, csv_dir, with_source=True)
-    has_id = F.col("row_id").isNotNull()
-    delivered = scan.rows.where(has_id).select(*LINE_COLUMNS, POSITION)
-    latest = first_per_key(delivered, ["row_id"], [F.desc(POSITION)]).drop(POSITION)
-    without_id = scan.rows.where(~has_id).select(f"{POSITION}.file", RECORD, F.lit("no_row_id"))
-    scan = scan._replace(rejected=scan.rejected.union(without_id))
-    reads = {
-        "changes": partial(materialize, latest, "delivered-lines"),
-        "quarantine": partial(scan.quarantine, quarantine_dir),
-    }
-    changes = run_concurrently(table.spark, reads)["changes"]
-
+    changes = latest_records(table.spark, csv_dir, quarantine_dir, LINE_COLUMNS)
     before = table.read() if table.exists() else changes.limit(0)
     table.upsert(changes)
 
@@ -51,3 +41,23 @@ def merge_delivery(table: KeyedTable, csv_dir: str, quarantine_dir: str) -> Data
         *LINE_COLUMNS, action.alias("merge_action")
     )
     return upsert(before.withColumn("merge_action", F.lit("kept")), labelled, table.key)
+
+
+def latest_records(
+    spark: SparkSession, csv_dir: str, quarantine_dir: str, columns: Sequence[str]
+) -> DataFrame:
+    """These columns of a delivery's last record for each Row ID, stored in scratch space.
+
+    Records with too many fields or without a Row ID go to the quarantine, unless it has them.
+    """
+    scan = export.scan_files(spark, csv_dir, with_source=True)
+    has_id = F.col("row_id").isNotNull()
+    delivered = scan.rows.where(has_id).select(*columns, POSITION)
+    latest = first_per_key(delivered, ["row_id"], [F.desc(POSITION)]).drop(POSITION)
+    without_id = scan.rows.where(~has_id).select(f"{POSITION}.file", RECORD, F.lit("no_row_id"))
+    scan = scan._replace(rejected=scan.rejected.union(without_id))
+    reads = {
+        "latest": partial(materialize, latest, "delivered-lines"),
+        "quarantine": partial(scan.quarantine, quarantine_dir),
+    }
+    return run_concurrently(spark, reads)["latest"]

@@ -71,6 +71,12 @@ def scan_files(spark: SparkSession, csv_dir: str, with_source: bool = False) ->
     return scan._replace(rows=type_numbers(rename_columns(scan.rows)))
 
 
+def scan_by_header(spark: SparkSession, csv_dir: str) -> CsvScan:
+    """CSV files of any layouts in the shape of `SCHEMA`, and their other columns as text."""
+    scan = scan_csv(spark, csv_dir, HEADER, encoding=ENCODING, mixed_headers=True)
+    return scan._replace(rows=type_numbers(rename_columns(scan.rows)))
+
+
 def type_numbers(rows: DataFrame) -> DataFrame:
     """Turn the row id and the four measures from text into numbers; other text gives null."""
     return cast_columns(rows, {name: parser for name, (_, parser) in _NUMBERS.items()})

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillbook.concurrency import run_concurrently
 from tillbook.operators.cleaning import drop_duplicate_rows
 from tillbook.operators.reports import row_counts, stack, union_all
-from tillbook.sources.scratch import materialize
+from tillbook.plans.sales.export import scan_by_header
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import TableFolder
 
 CUSTOMER_COLUMNS = ("customer_id", "customer_name", "segment", "city", "state", "region")
@@ -83,6 +84,22 @@ def load_tables(folder: TableFolder, export: DataFrame) -> SalesTables:
     return SalesTables(staging, **derive_tables(folder, staging))
 
 
+def load_files(folder: TableFolder, csv_dir: str) -> SalesTables:
+    """Like `load_tables`, from CSV files that may each order and add columns in their own way.
+
+    Staging keeps the added columns, which are null for the files that lack them. A file without
+    one of the export's columns raises ValueError before any table is touched. Records with more
+    fields than their own file's header replace the table `quarantine`.
+    """
+    with scratch_scope(folder.spark):
+        scan = scan_by_header(folder.spark, csv_dir)
+        loads = {
+            "tables": partial(load_tables, folder, scan.rows),
+            "quarantine": partial(folder.replace, "quarantine", scan.rejected),
+        }
+        return run_concurrently(folder.spark, loads)["tables"]
+
+
 def load_in_turn(folder: TableFolder, exports: Iterable[DataFrame]) -> DataFrame:
     """Load one export after another. Returns each table's n_rows after each run_no, from 1."""
     # Each count is stored at once, because the next run replaces the staging table.

@@ -8,7 +8,7 @@ they hold for files of every size.
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import sql_string
 from tillbook.operators.cleaning import with_inferred_types
+from tillbook.operators.joins import join_per_key
+from tillbook.sources import files
 from tillbook.sources.csv_records import BLOCK_BYTES, MAX_RECORD_BYTES, read_records
 from tillbook.sources.encodings import TextEncoding
-from tillbook.sources.tables import append_missing
+from tillbook.sources.scratch import scratch_scope
+from tillbook.sources.tables import TableFolder, append_missing
 
 # The spellings of "no value" that spreadsheets and data tools write; the same set as in pandas.
 MISSING_TOKENS = (
@@ -45,6 +48,9 @@ MISSING_TOKENS = (
 # A row's (file, block, place), which sorts as the rows stand in the files, and its text as sent.
 POSITION, RECORD = "_position", "_record"
 
+# The most different header lines in one read. Each becomes a branch of the plan.
+MAX_HEADERS = 1000
+
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
@@ -68,6 +74,13 @@ class CsvScan(NamedTuple):
         return self.rows
 
 
+class _Layout(NamedTuple):
+    """A header's titles, as the first file that has them spells them."""
+
+    file: str
+    titles: list[str]
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
@@ -75,46 +88,58 @@ def scan_csv(
     *,
     encoding: str = "utf-8",
     missing_tokens: Collection[str] = MISSING_TOKENS,
+    mixed_headers: bool = False,
     with_source: bool = False,
     block_bytes: int = BLOCK_BYTES,
     max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> CsvScan:
     """Read the CSV files under `path` once, every column as text.
 
-    Each file's first record is its header, and all must have the same, apart from case. Empty
-    records and repeats of the header are skipped, and short ones are padded with nulls. A record
-    with too many fields, or whose quote the file never closes, is set aside. Empty fields and
-    `missing_tokens` become null.
+    Each file's first record is its header. By default all must have the same, apart from case.
+    Empty records and repeats of the header are skipped, and short ones are padded with nulls. A
+    record with more fields than its file's header, or whose quote the file never closes, is set
+    aside. Empty fields and `missing_tokens` become null.
 
     Args:
         header: The columns to return, picked by title in any case and order; by default all.
         encoding: UTF-8, or a single-byte encoding such as windows-1252.
+        mixed_headers: Read each file by its own header, and return the columns of all files, those
+            in `header` first. Every file must have these; any other is null where a file lacks it.
         with_source: Whether to add the columns `POSITION` and `RECORD`.
         block_bytes: The most of a file that one task reads. It never changes the result.
         max_record_bytes: A longer record fails the read.
     """
     text = TextEncoding(encoding).decode(F.col("record"))
     records = read_records(spark, path, block_bytes, max_record_bytes).withColumn("record", text)
-    titles = _common_header(records) or header
-    if titles is None:
+    records, layouts = _with_layouts(records)
+    if not layouts and header is None:
         raise ValueError(f"The CSV files under {path} have no header.")
-    places = _places_by_name(titles) if header is None else _places_of(header, titles, path)
+    if len(layouts) > 1 and not mixed_headers:
+        raise ValueError(f"{layouts[0].file} and {layouts[1].file} have different headers.")
+    layouts = layouts or [_Layout(path, list(header))]
+
+    def by_layout(test: Callable[[Sequence[str]], Column]) -> Column:
+        own = (F.when(F.col("layout") == i, test(one.titles)) for i, one in enumerate(layouts))
+        return F.coalesce(*own)
+
+    def value_at(places: Sequence[int]) -> Column:
+        field = f"get(fields, array({', '.join(map(str, places))})[layout])"
+        return F.expr(f"if({field} IN ({listed}), NULL, {field})")
 
     listed = ", ".join(map(sql_string, ["", *missing_tokens]))
-    columns = [
-        F.expr(f"if(get(fields, {place}) IN ({listed}), NULL, get(fields, {place}))").alias(name)
-        for name, place in places.items()
-    ]
+    wanted = _column_places(layouts, header or (), with_others=mixed_headers or header is None)
+    columns = [value_at(places).alias(name) for name, places in wanted.items()]
     if with_source:
         position = F.struct("file", "block", "place")
         columns += [position.alias(POSITION), F.col("record").alias(RECORD)]
-    reason = F.when(F.col("is_unclosed"), "unclosed_quote")
-    reason = reason.when(_has_more_fields(F.col("record"), len(titles)), "too_many_fields")
+    is_wide = by_layout(lambda titles: _has_more_fields(F.col("record"), len(titles)))
+    is_row = by_layout(lambda titles: (F.size("fields") <= len(titles)) & ~_is_header(titles))
+    reason = F.when(F.col("is_unclosed"), "unclosed_quote").when(is_wide, "too_many_fields")
     # Exploding keeps Spark from splitting a record again for each field that a filter uses.
-    fields = F.explode(F.array(_fields(F.col("record"))))
+    fields = F.explode(F.array(split_fields(F.col("record"))))
     closed = records.where(~F.col("is_unclosed")).withColumn("fields", fields)
     return CsvScan(
-        rows=closed.where((F.size("fields") <= len(titles)) & ~_is_header(titles)).select(*columns),
+        rows=closed.where(is_row).select(*columns),
         rejected=records.where(reason.isNotNull()).select("file", "record", reason.alias("reason")),
     )
 
@@ -125,6 +150,21 @@ def read_csv(spark: SparkSession, path: str, *, encoding: str = "utf-8") -> CsvS
     return scan._replace(rows=with_inferred_types(scan.rows))
 
 
+def load_csv(folder: TableFolder, name: str, path: str, *, encoding: str = "utf-8") -> DataFrame:
+    """Store the typed rows of `read_csv` as the table `name`, and return it.
+
+    The records set aside become the table `<name>_quarantine`. Both replace any earlier ones, but
+    only once the files have been read.
+    """
+    quarantine = f"{name}_quarantine"
+    for table in name, quarantine:
+        files.require_outside(folder.spark, path, folder.path(table))
+    with scratch_scope(folder.spark):
+        scan = read_csv(folder.spark, path, encoding=encoding)
+        folder.replace(quarantine, scan.rejected)
+        return folder.replace(name, scan.rows)
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as UTF-8 CSV files in place of what the folder held, and read them back.
 
@@ -136,7 +176,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return reader.csv(path, rows.schema, mode="FAILFAST")
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The fields of one whole record, without their quoting."""
+
     def unquoted(field: Column) -> Column:
         opened = F.regexp_replace(field, _QUOTED_STRETCH, "$1$2")
         return F.when(field.startswith('"'), opened).otherwise(field)
@@ -163,23 +205,48 @@ def _is_header(titles: Sequence[str]) -> Column:
     )
 
 
-def _common_header(records: DataFrame) -> list[str] | None:
-    """The first file's titles, or None if no file has a record. Other titles fail the read."""
+def _with_layouts(records: DataFrame) -> tuple[DataFrame, list[_Layout]]:
+    """The records with the number of their file's `layout`, and the layouts in the files' order.
+
+    Headers that differ only in case or quoting are one layout. A single one needs no join.
+    """
+    first_records = records.where(F.col("place") == 0).groupBy("file")
+    headers = first_records.agg(F.min_by("record", "block").alias("header"))
     spellings = (
-        records.where(F.col("place") == 0)
-        .groupBy("file")
-        .agg(F.min_by("record", "block").alias("record"))
-        .groupBy("record")
+        headers.groupBy("header")
         .agg(F.min("file").alias("file"))
-        .select("file", _fields(F.col("record")).alias("titles"))
-        .toLocalIterator()
+        .select("file", "header", split_fields(F.col("header")))
+        .orderBy("file")
+        .take(MAX_HEADERS + 1)
     )
-    first = next(spellings, None)
-    for other in spellings:
-        if list(map(str.lower, other.titles)) != list(map(str.lower, first.titles)):
-            raise ValueError(f"{first.file} and {other.file} have different headers.")
-        first = min(first, other)
-    return first and first.titles
+    if len(spellings) > MAX_HEADERS:
+        raise ValueError(f"The CSV files have over {MAX_HEADERS} different headers.")
+    layouts, number_of, numbers = [], {}, []
+    for file, _, titles in spellings:
+        numbers.append(number_of.setdefault(tuple(map(str.lower, titles)), len(layouts)))
+        if numbers[-1] == len(layouts):
+            layouts.append(_Layout(file, titles))
+    if len(layouts) < 2:
+        return records.withColumn("layout", F.lit(0)), layouts
+    spelling = F.array_position(F.lit([row.header for row in spellings]), F.col("header"))
+    layout = F.element_at(F.lit(numbers), spelling.cast("int"))
+    return join_per_key(records, headers.select("file", layout.alias("layout")), "file"), layouts
+
+
+def _column_places(
+    layouts: Sequence[_Layout], required: Sequence[str], with_others: bool
+) -> dict[str, list[int]]:
+    """Each column's place in each layout, or -1. Names are matched in any case."""
+    spelled, places = {}, {}
+    for number, layout in enumerate(layouts):
+        own = _places_of(required, layout)
+        if with_others:
+            named = _places_by_name(layout.titles)
+            own |= {name: place for name, place in named.items() if place not in own.values()}
+        for name, place in own.items():
+            name = spelled.setdefault(name.lower(), name)
+            places.setdefault(name, [-1] * len(layouts))[number] = place
+    return places
 
 
 def _places_by_name(titles: Sequence[str]) -> dict[str, int]:
@@ -191,8 +258,8 @@ def _places_by_name(titles: Sequence[str]) -> dict[str, int]:
     }
 
 
-def _places_of(wanted: Sequence[str], titles: Sequence[str], path: str) -> dict[str, int]:
-    plain = [title.lower() for title in titles]
+def _places_of(wanted: Sequence[str], layout: _Layout) -> dict[str, int]:
+    plain = [title.lower() for title in layout.titles]
     if missing := [name for name in wanted if name.lower() not in plain]:
-        raise ValueError(f"The header of the CSV files under {path} lacks {', '.join(missing)}.")
+        raise ValueError(f"The header of {layout.file} lacks {', '.join(missing)}.")
     return {name: plain.index(name.lower()) for name in wanted}

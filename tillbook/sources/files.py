@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can read."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -28,11 +29,14 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, or a folder with anything in it that Spark would read."""
+    return any(not name.startswith(("_", ".")) for name in names_in(spark, path))
+
+
+def names_in(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of what lies directly in a folder. A file gives its own, a missing path none."""
     file_system, target = _resolve(spark, path)
-    if not file_system.exists(target):
-        return False
-    entries = file_system.listStatus(target)
-    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+    entries = file_system.listStatus(target) if file_system.exists(target) else []
+    return (entry.getPath().getName() for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,10 +1,13 @@
-"""A caller's own SQL over named DataFrames."""
+"""A caller's own SQL over named DataFrames or stored tables."""
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.tables import TableFolder
+
 
 def run_sql(
     spark: SparkSession,
@@ -27,3 +30,13 @@ def run_sql(
         args=dict(parameters or {}),
         **{f"table_{name}": rows for name, rows in tables.items()},
     )
+
+
+def query_folder(
+    folder: TableFolder, text: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Like `run_sql`, over the folder's complete tables. Only those in the text are opened."""
+    words = set(re.findall(r"\w+", text.lower()))
+    named = [name for name in folder.names() if name.isidentifier() and name.lower() in words]
+    tables = {name: folder.read(name) for name in named if folder.is_complete(name)}
+    return run_sql(folder.spark, text, tables, parameters)

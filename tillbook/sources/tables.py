@@ -46,6 +46,11 @@ class TableFolder:
         """Where the table lies."""
         return f"{self.root}/{name}.parquet"
 
+    def names(self) -> list[str]:
+        """The names of the tables, complete or not."""
+        entries = files.names_in(self.spark, self.root)
+        return sorted(one.removesuffix(".parquet") for one in entries if one.endswith(".parquet"))
+
     def is_complete(self, name: str) -> bool:
         """Whether the table is there, whoever wrote it, unless `replace` left it half-written."""
         state = self._state_path(name)
